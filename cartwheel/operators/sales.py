@@ -12,7 +12,7 @@ also collapsed before the final shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import exact_sum, to_units
@@ -179,3 +179,34 @@ def revenue_reconcile(purchases: DataFrame) -> DataFrame:
         (F.col("purchase_revenue") == F.col("product_revenue")) & \
         (F.col("purchase_revenue") == F.col("user_revenue"))
     return row.withColumn("consistent", same)
+
+
+def late_purchases(silver: DataFrame, width: str = WINDOW_WIDTH, delay_minutes: int = 10) -> DataFrame:
+    """Purchases the Gold stream's watermark drops: their window had closed.
+
+    Silver's ``processed_at`` marks the micro-batch that wrote a row. Read in
+    those micro-batches, the watermark in force for a batch is the greatest
+    purchase time of all earlier batches minus the delay; a purchase is
+    dropped when its window ends at or before that watermark.
+
+    The running maximum over batches is computed in two distributed levels:
+    per day (one row per day, ordered in a tiny window) and then within each
+    day's batches, so no single task sees the whole stream history.
+    """
+    timed = purchases_only(silver).where(F.col("event_timestamp").isNotNull())
+    per_batch = timed.groupBy("processed_at").agg(F.max("event_timestamp").alias("batch_max")) \
+        .withColumn("day", F.date_trunc("day", "processed_at"))
+    per_day = per_batch.groupBy("day").agg(F.max("batch_max").alias("day_max"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    day_prefix = per_day.select("day", F.max("day_max").over(earlier_days).alias("before_day"))
+    earlier_batches = Window.partitionBy("day").orderBy("processed_at") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.join(day_prefix, "day").select(
+        "processed_at",
+        (F.greatest(F.col("before_day"), F.max("batch_max").over(earlier_batches))
+         - F.make_dt_interval(mins=F.lit(delay_minutes))).alias("watermark"))
+    window = F.window("event_timestamp", width)
+    return timed.join(marks, "processed_at").select(
+        "event_id", "processed_at", "event_timestamp", "user_id", "category", "price",
+        window.start.alias("window_start"), window.end.alias("window_end"), "watermark",
+    ).where(F.col("window_end") <= F.col("watermark"))
