@@ -22,7 +22,9 @@ ISO_EVENT_TIME = (
 # A date at the start of the text: alone, or followed by T or a space and anything.
 LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})(?:[T ].*)?$"
 
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Strict parse of the accepted shapes once the date-time separator is a T and
+# a zone is always present; fractions of 1 to 6 digits are accepted.
+_STRICT_FORMAT = "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSS]]]XXX"
 
 
 def _trimmed(text: Column | str) -> Column:
@@ -30,30 +32,19 @@ def _trimmed(text: Column | str) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def _part(text: Column, group: int, default: str) -> Column:
-    value = F.regexp_extract(text, ISO_EVENT_TIME, group)
-    return F.when(value == "", F.lit(default)).otherwise(value)
-
-
 def parse_event_time(text: Column | str) -> Column:
     """ISO-8601 event-time text -> UTC ``TIMESTAMP``; null when not valid.
 
     No zone means UTC, an offset is converted to UTC, a date alone is
     midnight. Impossible dates or times (April 31, month 13, hour 24), epoch
-    digits and any other form give null instead of failing the query. The text
-    is first rewritten into one canonical form and then parsed strictly.
+    digits and any other form give null instead of failing the query. The
+    shape is checked with one regular expression; the separator is then
+    written as ``T``, a missing zone as ``Z``, and the text parsed strictly.
     """
     t = _trimmed(text)
-    fraction = F.rpad(F.regexp_extract(t, ISO_EVENT_TIME, 5), 6, "0")
-    zone = F.regexp_extract(t, ISO_EVENT_TIME, 6)
-    zone = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone)
-    canonical = F.concat(
-        F.regexp_extract(t, ISO_EVENT_TIME, 1), F.lit("T"),
-        _part(t, 2, "00"), F.lit(":"), _part(t, 3, "00"), F.lit(":"), _part(t, 4, "00"),
-        F.lit("."), fraction, zone,
-    )
-    return F.when(t.rlike(ISO_EVENT_TIME),
-                  F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
+    with_t = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2})[T ]", "$1T")
+    zoned = F.when(with_t.rlike(r"(Z|[+-]\d{2}:\d{2})$"), with_t).otherwise(F.concat(with_t, F.lit("Z")))
+    return F.when(t.rlike(ISO_EVENT_TIME), F.try_to_timestamp(zoned, F.lit(_STRICT_FORMAT)))
 
 
 def event_date_from_text(text: Column | str) -> Column:

@@ -47,10 +47,10 @@ def latest_bronze_events(bronze: DataFrame, k: int = 5) -> DataFrame:
     Rows without a parseable time come last; ties go to event id and then the
     other columns' text, nulls first.
     """
-    order = [parse_event_time("event_timestamp").desc_nulls_last(),
-             F.col("event_id").asc_nulls_first()]
+    keyed = bronze.select(*EVENT_FIELDS, parse_event_time("event_timestamp").alias("_time"))
+    order = [F.col("_time").desc_nulls_last(), F.col("event_id").asc_nulls_first()]
     order += [F.col(c).cast("string").asc_nulls_first() for c in EVENT_FIELDS if c != "event_id"]
-    return rank_top(bronze.select(*EVENT_FIELDS), order, k)
+    return rank_top(keyed, order, k).drop("_time")
 
 
 def bronze_profile(bronze: DataFrame) -> DataFrame:
