@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,45 +71,44 @@ def expired_files(snapshots: DataFrame, snapshot_files: DataFrame, cutoff: dt.da
         .select("file_path", "table_name", "file_size_bytes")
 
 
-def _extract(text: Column, pattern: Column, group: int) -> Column:
-    """``regexp_extract`` with a pattern computed per row."""
-    return F.call_function("regexp_extract", text, pattern, F.lit(group))
+def warehouse_root(snapshots: DataFrame, snapshot_files: DataFrame) -> str | None:
+    """The storage folder that holds the table folders ``<ns>/<table>/``.
 
-
-def warehouse_root(snapshots: DataFrame, snapshot_files: DataFrame) -> Column:
-    """Scalar: the storage folder holding the table folders ``<ns>/<table>/``.
-
-    Read off the referenced paths: a file of table ``ns.t`` lies under
-    ``<root>/ns/t/``.
+    Read off one referenced file: a file of table ``ns.t`` lies under
+    ``<root>/ns/t/``. Only that one row reaches the driver (``first()``
+    reads as few splits as it needs). None when no file is referenced.
     """
-    folder = F.concat(F.lit(r"^(.*)/\Q"), F.regexp_replace("table_name", r"\.", "/"), F.lit(r"\E/"))
-    roots = snapshot_files.select("snapshot_id", "file_path") \
+    row = snapshot_files.select("snapshot_id", "file_path") \
         .join(snapshots.select("snapshot_id", "table_name"), "snapshot_id") \
-        .select(_extract(F.col("file_path"), folder, 1).alias("root")) \
-        .where(F.col("root") != "")
-    return roots.agg(F.min("root")).scalar()
+        .where(F.col("table_name").contains(".")).select("file_path", "table_name").first()
+    if row is None:
+        return None
+    folder = "/" + row.table_name.replace(".", "/", 1) + "/"
+    cut = row.file_path.find(folder)
+    return row.file_path[:cut] if cut >= 0 else None
 
 
-def _locate(path: Column, root: Column) -> tuple[Column, Column]:
+def _locate(path: Column, root: str | None) -> tuple[Column, Column]:
     """(table name, path inside the table folder) of a stored file."""
-    pattern = F.concat(F.lit(r"^\Q"), root, F.lit(r"\E/([^/]+)/([^/]+)/(.*)$"))
-    ns = _extract(path, pattern, 1)
-    table = F.when(ns != "", F.concat(ns, F.lit("."), _extract(path, pattern, 2)))
-    inside = F.when(ns != "", _extract(path, pattern, 3)).otherwise(path)
+    if root is None:
+        return F.lit(None).cast("string"), path
+    pattern = "^" + re.escape(root) + r"/([^/]+)/([^/]+)/(.*)$"
+    ns = F.regexp_extract(path, pattern, 1)
+    table = F.when(ns != "", F.concat(ns, F.lit("."), F.regexp_extract(path, pattern, 2)))
+    inside = F.when(ns != "", F.regexp_extract(path, pattern, 3)).otherwise(path)
     return table, inside
 
 
 def orphan_files(listing: DataFrame, snapshot_files: DataFrame, older_than: dt.datetime | str,
-                 root: Column | str, with_table: bool = False) -> DataFrame:
+                 root: str | None, with_table: bool = False) -> DataFrame:
     """Stored files no snapshot references, modified before ``older_than``.
 
     Files in hidden folders or with hidden names inside a table folder
     (a segment starting with ``_`` or ``.``, such as ``_temporary``) are
     skipped: they belong to writers still at work.
     """
-    root_col = F.lit(root) if isinstance(root, str) else root
     referenced = snapshot_files.select("file_path").distinct()
-    table, inside = _locate(F.col("file_path"), root_col)
+    table, inside = _locate(F.col("file_path"), root)
     candidates = listing.where(F.col("modified_at") < _ts(older_than)) \
         .join(referenced, "file_path", "left_anti") \
         .where(~inside.rlike(r"(^|/)[_.]"))
@@ -156,7 +156,7 @@ def compaction_plan(snapshots: DataFrame, snapshot_files: DataFrame,
 
 def table_maintenance(snapshots: DataFrame, snapshot_files: DataFrame, listing: DataFrame,
                       cutoff: dt.datetime | str, older_than: dt.datetime | str,
-                      root: Column | str | None = None,
+                      root: str | None = None,
                       target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """One row per table: snapshots and files expiry would remove, orphans in
     its folder, and file counts before and after compaction.
