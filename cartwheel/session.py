@@ -44,8 +44,15 @@ def build_session(master: str | None = None, app_name: str = "cartwheel",
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime-settable defaults to a session made elsewhere."""
-    for key, value in SESSION_DEFAULTS.items():
+    """Apply the runtime-settable defaults to a session made elsewhere.
+
+    Listing a table with many partition folders (the feed has one per
+    micro-batch) runs as a Spark job; it gets a few tasks per core rather
+    than one task per folder.
+    """
+    listing = str(max(32, 4 * spark.sparkContext.defaultParallelism))
+    for key, value in {**SESSION_DEFAULTS,
+                       "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing}.items():
         try:
             spark.conf.set(key, value)
         except Exception:
