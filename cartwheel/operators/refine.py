@@ -15,6 +15,14 @@ from cartwheel.functions.times import event_date_from_text, parse_event_time
 from cartwheel.sources.schemas import BRONZE_SCHEMA, EVENT_FIELDS
 
 
+def _not_a_price(text: Column, price: Column) -> Column:
+    # The JSON reader also turns a quoted "Infinity" into a double; only a
+    # JSON number (or the quoted "NaN") is a price. The raw token is looked at
+    # only for the rare infinite value.
+    return (F.abs(price) == F.lit(float("inf"))) & ~F.get_json_object(
+        text, "$.price").rlike(r"^\s*[-+]?[0-9]")
+
+
 def decode_payload(payload: Column) -> Column:
     """UTF-8 JSON payload -> struct of the nine Bronze fields.
 
@@ -27,16 +35,7 @@ def decode_payload(payload: Column) -> Column:
     text = payload.cast("string")
     decoded = F.from_json(text, BRONZE_SCHEMA)
     price = decoded.getField("price")
-    # The JSON reader also turns quoted "Infinity" into a double; only a JSON
-    # number (or the quoted "NaN") is a price. The raw token is looked at only
-    # for the rare infinite value.
-    quoted_infinity = (F.abs(price) == F.lit(float("inf"))) & ~F.get_json_object(
-        text, "$.price").rlike(r"^\s*[-+]?[0-9]")
-    return F.struct(*[
-        (F.when(quoted_infinity, F.lit(None).cast("double")).otherwise(price) if name == "price"
-         else decoded.getField(name)).alias(name)
-        for name in EVENT_FIELDS
-    ])
+    return decoded.withField("price", F.when(~_not_a_price(text, price), price))
 
 
 def decode_events(messages: DataFrame, value_col: str = "msg_value",
@@ -44,11 +43,18 @@ def decode_events(messages: DataFrame, value_col: str = "msg_value",
     """Broker messages -> Bronze rows, one per message, nothing filtered.
 
     ``keep`` names message columns carried in front of the nine fields (for
-    example the partition and offset that identify a message).
+    example the partition and offset that identify a message). The payload
+    is parsed once per message: the decoded struct is expanded by a
+    generator, which keeps the optimizer from splitting the parse into one
+    parse per field.
     """
     keep = keep or []
-    return messages.select(*keep, decode_payload(F.col(value_col)).alias("_e")) \
-        .select(*keep, *[F.col("_e").getField(n).alias(n) for n in EVENT_FIELDS])
+    text = F.col(value_col).cast("string")
+    decoded = messages.select(*keep, text.alias("_payload"),
+                              F.inline(F.array(F.from_json(text, BRONZE_SCHEMA))))
+    fixed = F.when(~F.coalesce(_not_a_price(F.col("_payload"), F.col("price")), F.lit(False)),
+                   F.col("price"))
+    return decoded.select(*keep, *[fixed.alias(n) if n == "price" else F.col(n) for n in EVENT_FIELDS])
 
 
 def drop_null_event_ids(bronze: DataFrame) -> DataFrame:

@@ -19,14 +19,11 @@ from cartwheel.operators import live, profile, quality, refine, sales
 from cartwheel.operators.maintenance import TARGET_FILE_BYTES, compaction_file_count
 from cartwheel.operators.quality import QualityGateError
 from cartwheel.sources.csv_io import read_extract, read_feed, write_extract, write_feed
-from cartwheel.sources.lake import file_count, read_first_existing
+from cartwheel.sources.lake import file_count, is_path, read_any, read_first_existing, replace_table
 
 
-def _replace(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path)
+def _replace(df: DataFrame, target: str) -> None:
+    replace_table(df, target)
 
 
 # --- Silver -----------------------------------------------------------------
@@ -38,31 +35,44 @@ def silver_rebuild(spark: SparkSession, bronze: DataFrame, silver_path: str) ->
     rows apart from ``processed_at``.
     """
     _replace(refine.clean_events(bronze), silver_path)
-    return spark.read.parquet(silver_path)
+    return read_any(spark, silver_path)
 
 
 # --- Gold -------------------------------------------------------------------
 
 @dataclass(frozen=True)
 class GoldPaths:
-    """Where the Gold tables and their CSV extracts live."""
+    """Where the Gold tables and their CSV extracts live.
+
+    ``root`` is a storage folder (tables are folders under it) or a catalog
+    namespace (tables are ``namespace.table``); the CSV extracts go to
+    ``exports_dir``, by default ``<root>/exports`` for a folder.
+    """
 
     root: str
+    exports_dir: str | None = None
+
+    def _table(self, name: str) -> str:
+        return f"{self.root}/{name}" if is_path(self.root) else f"{self.root}.{name}"
 
     @property
     def hourly(self) -> str:
-        return f"{self.root}/gold_category_sales"
+        return self._table("gold_category_sales")
 
     @property
     def products(self) -> str:
-        return f"{self.root}/gold_top_products"
+        return self._table("gold_top_products")
 
     @property
     def users(self) -> str:
-        return f"{self.root}/gold_user_stats"
+        return self._table("gold_user_stats")
 
     @property
     def exports(self) -> str:
+        if self.exports_dir:
+            return self.exports_dir
+        if not is_path(self.root):
+            raise ValueError("give exports_dir when the Gold tables live in a catalog")
         return f"{self.root}/exports"
 
 
@@ -105,8 +115,8 @@ def gold_rebuild(spark: SparkSession, silver: DataFrame, gold: GoldPaths) -> Dat
     _replace(sales.hourly_category_sales(purchases), gold.hourly)
     _replace(sales.product_sales(purchases), gold.products)
     _replace(sales.user_stats(purchases), gold.users)
-    hourly = spark.read.parquet(gold.hourly)
-    export_gold(spark, hourly, spark.read.parquet(gold.products), spark.read.parquet(gold.users),
+    hourly = read_any(spark, gold.hourly)
+    export_gold(spark, hourly, read_any(spark, gold.products), read_any(spark, gold.users),
                 gold.exports)
     return hourly
 
@@ -144,7 +154,7 @@ def check_quality(spark: SparkSession, silver: DataFrame, report_path: str,
 def quarantine_violations(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
     """Write every rule-breaking Silver row to a quarantine table; return it."""
     _replace(quality.quality_violations(silver), path)
-    return spark.read.parquet(path)
+    return read_any(spark, path)
 
 
 def gated_refresh(spark: SparkSession, bronze: DataFrame, silver_path: str, gold: GoldPaths,

@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: event times are UTC everywhere, adaptive
 # execution re-plans shuffles at run time (partition coalescing and skew-join
-# splitting), and Arrow is used whenever rows cross to Python.
+# splitting), Arrow is used whenever rows cross to Python, and stream state
+# (the Silver stream remembers every event id) lives in RocksDB, which spills
+# to local disk and checkpoints incrementally instead of holding it all on
+# the JVM heap.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -71,3 +71,33 @@ def file_count(spark: SparkSession, path: str) -> int:
         if not any(part.startswith(("_", ".")) for part in parts if part):
             count += 1
     return count
+
+
+def is_path(target: str) -> bool:
+    """True for a storage path, false for a catalog table name."""
+    return "/" in target or ":" in target
+
+
+def replace_table(df: DataFrame, target: str) -> None:
+    """Replace a table as a whole with the rows of ``df``.
+
+    ``target`` is a storage path (Parquet, overwritten) or a catalog name
+    ``[catalog.]namespace.table``; the namespace is created when missing, and
+    catalogs that support it replace the table in one commit
+    (``CREATE OR REPLACE``). Other catalogs get an overwrite.
+    """
+    if is_path(target):
+        df.write.mode("overwrite").parquet(target)
+        return
+    spark = df.sparkSession
+    if "." in target:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {target.rsplit('.', 1)[0]}")
+    try:
+        df.writeTo(target).createOrReplace()
+    except Exception:
+        df.write.mode("overwrite").saveAsTable(target)
+
+
+def read_any(spark: SparkSession, target: str) -> DataFrame:
+    """Read a table given as a storage path or a catalog name."""
+    return spark.read.parquet(target) if is_path(target) else spark.table(target)
