@@ -19,7 +19,9 @@ def data_root() -> str:
 def spark(tmp_path_factory):
     from cartwheel.session import build_session
 
-    session = build_session("local[8]", app_name="cartwheel-tests", shuffle_partitions=8)
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("local[8]", app_name="cartwheel-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import maintenance
 from cartwheel.plans import batch
 from cartwheel.sources.csv_io import read_feed, write_feed
+from cartwheel.sources.lake import read_first_existing
 from cartwheel.sources.schemas import BRONZE_SCHEMA, FEED_WITH_BATCH_SCHEMA
 
 NOW = dt.datetime(2026, 4, 29)
@@ -129,3 +130,16 @@ def test_gold_rebuild_is_idempotent(spark, tmp_path, sf001):
     second = sorted(batch.gold_rebuild(spark, silver, gold).collect(), key=str)
     assert first == second
     assert spark.read.csv(gold.exports + "/gold_top_products", header=True).count() == 20
+
+
+def test_jobs_write_catalog_tables(spark, tmp_path, sf001):
+    bronze = spark.read.parquet(os.path.join(sf001, "bronze_events.parquet"))
+    silver = batch.silver_rebuild(spark, bronze, "shoptest.silver_events")
+    assert spark.catalog.tableExists("shoptest.silver_events")
+    first = silver.count()
+    silver = batch.silver_rebuild(spark, bronze, "shoptest.silver_events")
+    assert silver.count() == first
+    hourly = batch.gold_rebuild(spark, silver, batch.GoldPaths("shoptest", str(tmp_path / "exports")))
+    assert hourly.count() == spark.table("shoptest.gold_category_sales").count() > 0
+    found, df = read_first_existing(spark, ["shoptest.bronze_missing", "shoptest.silver_events"])
+    assert found == "shoptest.silver_events" and df.count() == first
