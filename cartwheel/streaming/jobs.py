@@ -98,16 +98,36 @@ def silver_batch_writer(silver_path: str, feed_path: str | None, counts_path: st
     return process
 
 
+BATCH_METRIC = "silver_batch"
+
+
 def silver_stream(spark: SparkSession, bronze: DataFrame, silver_path: str, checkpoint: str,
                   feed_path: str | None = None, counts_path: str | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Start the Silver stream over a Bronze stream."""
-    writer = clean_stream(bronze).writeStream \
+    """Start the Silver stream over a Bronze stream.
+
+    Each micro-batch's row and purchase counts are also reported as the
+    observed metric ``silver_batch`` in the query's progress.
+    """
+    observed = clean_stream(bronze).observe(
+        BATCH_METRIC, F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"))
+    writer = observed.writeStream \
         .foreachBatch(silver_batch_writer(silver_path, feed_path, counts_path)) \
         .option("checkpointLocation", checkpoint)
     return run(writer, trigger)
 
 
+def batch_metrics(query: StreamingQuery) -> list[dict]:
+    """Per-micro-batch ``silver_batch`` metrics from the query's recent progress."""
+    out = []
+    for progress in query.recentProgress:
+        metric = (progress.observedMetrics or {}).get(BATCH_METRIC)
+        if metric is not None:
+            out.append({"batch_id": progress.batchId, **metric.asDict()})
+    return out
+
+
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Silver as written by the stream, without the batch-id folder column."""
     return spark.read.parquet(silver_path).drop(SILVER_BATCH_COL)
