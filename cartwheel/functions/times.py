@@ -32,15 +32,30 @@ def _trimmed(text: Column | str) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
+# The form clients normally send, 27 characters: 2026-04-03T10:11:12.123456Z.
+_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_CANONICAL_LENGTH = 27
+
+
 def parse_event_time(text: Column | str) -> Column:
     """ISO-8601 event-time text -> UTC ``TIMESTAMP``; null when not valid.
 
     No zone means UTC, an offset is converted to UTC, a date alone is
     midnight. Impossible dates or times (April 31, month 13, hour 24), epoch
-    digits and any other form give null instead of failing the query. The
-    shape is checked with one regular expression; the separator is then
-    written as ``T``, a missing zone as ``Z``, and the text parsed strictly.
+    digits and any other form give null instead of failing the query.
+
+    Text in the usual form (UTC with six fraction digits) is parsed strictly
+    in one step. Anything else takes the general path: the shape is checked
+    with one regular expression, the separator is written as ``T``, a
+    missing zone as ``Z``, and the text parsed strictly.
     """
+    raw = F.col(text) if isinstance(text, str) else text
+    fast = F.when(F.length(raw) == _CANONICAL_LENGTH,
+                  F.try_to_timestamp(raw, F.lit(_CANONICAL_FORMAT)))
+    return F.coalesce(fast, _parse_general(raw))
+
+
+def _parse_general(text: Column) -> Column:
     t = _trimmed(text)
     with_t = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2})[T ]", "$1T")
     zoned = F.when(with_t.rlike(r"(Z|[+-]\d{2}:\d{2})$"), with_t).otherwise(F.concat(with_t, F.lit("Z")))
@@ -53,9 +68,13 @@ def event_date_from_text(text: Column | str) -> Column:
     Any zone is ignored (``2026-04-01T23:30:00-05:00`` is on 2026-04-01);
     text that does not start with a valid date gives null.
     """
-    t = _trimmed(text)
-    return F.when(t.rlike(LEADING_DATE),
-                  F.try_to_date(F.regexp_extract(t, LEADING_DATE, 1), "yyyy-MM-dd"))
+    raw = F.col(text) if isinstance(text, str) else text
+    fast = F.when(F.substring(raw, 11, 1) == F.lit("T"),
+                  F.try_to_date(F.substring(raw, 1, 10), "yyyy-MM-dd"))
+    t = _trimmed(raw)
+    general = F.when(t.rlike(LEADING_DATE),
+                     F.try_to_date(F.regexp_extract(t, LEADING_DATE, 1), "yyyy-MM-dd"))
+    return F.coalesce(fast, general)
 
 
 def feed_time_text(ts: Column | str) -> Column:

@@ -66,6 +66,9 @@ TIME_CASES = [
     ("2026-04-01 10:11:12", dt.datetime(2026, 4, 1, 10, 11, 12)),
     ("  2026-04-01T10:00:00Z\t", dt.datetime(2026, 4, 1, 10)),
     ("2026-04-31T10:00:00Z", None),
+    ("2026-04-31T10:00:00.000000Z", None),
+    ("2026-04-03 10:11:12.123456Z", dt.datetime(2026, 4, 3, 10, 11, 12, 123456)),
+    ("+2026-04-03T10:11:12.12345Z", None),
     ("2026-13-01T00:00:00Z", None),
     ("2026-04-01T24:00:00", None),
     ("2026-02-29", None),
@@ -87,7 +90,8 @@ def test_event_time_parsing(spark):
 def test_event_date_is_the_written_date(spark):
     cases = [("2026-04-15T23:30:00-05:00", dt.date(2026, 4, 15)), ("2026-04-15", dt.date(2026, 4, 15)),
              ("2026-04-15 01:00", dt.date(2026, 4, 15)), (" 2026-04-15T00:00:00Z ", dt.date(2026, 4, 15)),
-             ("2026-04-31T10:00:00Z", None), ("2026-04-15X", None), ("junk", None), (None, None)]
+             ("2026-04-31T10:00:00Z", None), ("2026-04-15X", None), ("junk", None), (None, None),
+             ("+202-04-15T00:00:00Z", None), ("2026-4-151T00:00:00Z", None)]
     df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
     got = [r.d for r in df.select(event_date_from_text("t").alias("d")).collect()]
     assert got == [want for _, want in cases]
