@@ -22,19 +22,32 @@ from cartwheel.sources.csv_io import read_extract, read_feed, write_extract, wri
 from cartwheel.sources.lake import file_count, is_path, read_any, read_first_existing, replace_table
 
 
-def _replace(df: DataFrame, target: str) -> None:
-    replace_table(df, target)
+def _replace(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
+    replace_table(df, target, partition_by)
 
 
 # --- Silver -----------------------------------------------------------------
 
-def silver_rebuild(spark: SparkSession, bronze: DataFrame, silver_path: str) -> DataFrame:
+# Partition column of a Silver table laid out by event date.
+EVENT_DATE = "event_date"
+
+
+def silver_rebuild(spark: SparkSession, bronze: DataFrame, silver_path: str,
+                   partition_by_date: bool = False) -> DataFrame:
     """Rebuild Silver from all of Bronze and replace the table.
 
     Returns the table as written. A rerun on the same Bronze gives the same
-    rows apart from ``processed_at``.
+    rows apart from ``processed_at``. With ``partition_by_date`` the table
+    is laid out in one folder per UTC event date (an extra ``event_date``
+    column, null for unparseable times), so jobs filtering on a day range
+    read only those folders.
     """
-    _replace(refine.clean_events(bronze), silver_path)
+    silver = refine.clean_events(bronze)
+    if partition_by_date:
+        silver = silver.withColumn(EVENT_DATE, F.to_date("event_timestamp"))
+        _replace(silver, silver_path, [EVENT_DATE])
+    else:
+        _replace(silver, silver_path)
     return read_any(spark, silver_path)
 
 

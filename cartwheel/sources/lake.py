@@ -9,6 +9,7 @@ on a laptop folder and on object storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -78,24 +79,29 @@ def is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
-def replace_table(df: DataFrame, target: str) -> None:
+def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Replace a table as a whole with the rows of ``df``.
 
     ``target`` is a storage path (Parquet, overwritten) or a catalog name
     ``[catalog.]namespace.table``; the namespace is created when missing, and
     catalogs that support it replace the table in one commit
-    (``CREATE OR REPLACE``). Other catalogs get an overwrite.
+    (``CREATE OR REPLACE``). Other catalogs get an overwrite. A whole-table
+    replacement also replaces every partition folder (static overwrite).
     """
+    cols = partition_by or []
     if is_path(target):
-        df.write.mode("overwrite").parquet(target)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(*cols) if cols else writer).parquet(target)
         return
     spark = df.sparkSession
     if "." in target:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {target.rsplit('.', 1)[0]}")
     try:
-        df.writeTo(target).createOrReplace()
+        v2 = df.writeTo(target)
+        (v2.partitionedBy(*[F.col(c) for c in cols]) if cols else v2).createOrReplace()
     except Exception:
-        df.write.mode("overwrite").saveAsTable(target)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(*cols) if cols else writer).saveAsTable(target)
 
 
 def read_any(spark: SparkSession, target: str) -> DataFrame:

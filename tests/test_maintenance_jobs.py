@@ -143,3 +143,15 @@ def test_jobs_write_catalog_tables(spark, tmp_path, sf001):
     assert hourly.count() == spark.table("shoptest.gold_category_sales").count() > 0
     found, df = read_first_existing(spark, ["shoptest.bronze_missing", "shoptest.silver_events"])
     assert found == "shoptest.silver_events" and df.count() == first
+
+
+def test_silver_by_date_prunes_folders(spark, tmp_path, sf001):
+    bronze = spark.read.parquet(os.path.join(sf001, "bronze_events.parquet"))
+    path = str(tmp_path / "silver")
+    silver = batch.silver_rebuild(spark, bronze, path, partition_by_date=True)
+    plain = batch.silver_rebuild(spark, bronze, str(tmp_path / "plain"))
+    assert silver.drop("event_date", "processed_at").exceptAll(plain.drop("processed_at")).count() == 0
+    day = silver.where(F.col("event_date") == "2026-04-15")
+    text = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in text
+    assert day.count() == plain.where(F.to_date("event_timestamp") == "2026-04-15").count()
