@@ -34,7 +34,7 @@ WATERMARK_DELAY = "10 minutes"
 
 # --- Bronze -----------------------------------------------------------------
 
-def bronze_ingest(spark: SparkSession, messages: DataFrame, bronze_path: str, checkpoint: str,
+def bronze_ingest(spark: SparkSession, messages: DataFrame, bronze_path: str | None, checkpoint: str,
                   trigger: dict | None = None, table_name: str | None = None) -> StreamingQuery:
     """Decode a stream of broker messages into the Bronze table.
 
