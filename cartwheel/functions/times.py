@@ -50,8 +50,10 @@ def parse_event_time(text: Column | str) -> Column:
     missing zone as ``Z``, and the text parsed strictly.
     """
     raw = F.col(text) if isinstance(text, str) else text
-    fast = F.when(F.length(raw) == _CANONICAL_LENGTH,
-                  F.try_to_timestamp(raw, F.lit(_CANONICAL_FORMAT)))
+    # The formatter matches letters in any case; the rule takes only T and Z.
+    usual = (F.length(raw) == _CANONICAL_LENGTH) & (F.substring(raw, 11, 1) == F.lit("T")) \
+        & (F.substring(raw, _CANONICAL_LENGTH, 1) == F.lit("Z"))
+    fast = F.when(usual, F.try_to_timestamp(raw, F.lit(_CANONICAL_FORMAT)))
     return F.coalesce(fast, _parse_general(raw))
 
 
