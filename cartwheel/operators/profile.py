@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.ranking import rank_top
@@ -54,9 +54,19 @@ def latest_bronze_events(bronze: DataFrame, k: int = 5) -> DataFrame:
 
 
 def bronze_profile(bronze: DataFrame) -> DataFrame:
-    """Per-day volume, each row also carrying the table's latest event time."""
-    latest = bronze_freshness(bronze).scalar()
-    return daily_volume(bronze).withColumn("latest_event", latest)
+    """Per-day volume, each row also carrying the table's latest event time.
+
+    One scan: each day's row also keeps its latest parsed time, and the
+    table's latest is the maximum over the day rows -- one row per calendar
+    day, so that last step is small however large Bronze is.
+    """
+    per_day = bronze.groupBy(event_date_from_text("event_timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.max(parse_event_time("event_timestamp")).alias("day_latest"))
+    return per_day.select(
+        "event_date", "event_count",
+        F.max("day_latest").over(Window.partitionBy()).alias("latest_event"),
+    ).orderBy(F.col("event_date").asc_nulls_first())
 
 
 def bronze_verify(bronze: DataFrame, k: int = 5) -> DataFrame:

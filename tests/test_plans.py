@@ -48,3 +48,7 @@ def test_gold_stream_equals_preview_on_closed_windows(spark, sf01):
                            <= F.lit(latest - dt.timedelta(minutes=10)))
     a = streamed.select("hour_start", "category", "total_revenue", "total_transactions")
     assert a.exceptAll(closed).count() == 0 and closed.exceptAll(a).count() == 0
+
+
+def test_bronze_profile_scans_once(spark, sf01):
+    assert plan(lake.bronze_profile(spark, sf01)).count("FileScan parquet") == 1
