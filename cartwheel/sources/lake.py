@@ -107,3 +107,19 @@ def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = N
 def read_any(spark: SparkSession, target: str) -> DataFrame:
     """Read a table given as a storage path or a catalog name."""
     return spark.read.parquet(target) if is_path(target) else spark.table(target)
+
+
+def storage_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Files under a storage folder: ``file_path``, ``file_size_bytes``, ``modified_at``.
+
+    The listing is a Spark job (``binaryFile`` with only path, length and
+    modification time selected, so no file content is read); it has the
+    shape of the lake's file inventory and feeds the orphan audit. Spark's
+    listing leaves out hidden files and folders (names starting with ``_`` or
+    ``.``), which the orphan audit skips anyway, and its file scan leaves out
+    zero-byte files. For a complete audit of a large lake, feed the audit the
+    storage service's own inventory instead.
+    """
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root) \
+        .select(F.col("path").alias("file_path"), F.col("length").alias("file_size_bytes"),
+                F.col("modificationTime").alias("modified_at"))

@@ -155,3 +155,17 @@ def test_silver_by_date_prunes_folders(spark, tmp_path, sf001):
     text = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in text
     assert day.count() == plain.where(F.to_date("event_timestamp") == "2026-04-15").count()
+
+
+def test_storage_listing_reads_sizes_not_contents(spark, tmp_path):
+    from cartwheel.sources.lake import storage_listing
+    for rel, size in [("ns/t/data/a.parquet", 10), ("ns/t/data/b.parquet", 0), ("ns/u/x.bin", 3),
+                      ("ns/t/_temporary/0/c.parquet", 5)]:
+        path = tmp_path / "lake" / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"x" * size)
+    listing = storage_listing(spark, str(tmp_path / "lake"))
+    got = sorted((r.file_path.rsplit("/lake/", 1)[1], r.file_size_bytes) for r in listing.collect())
+    # Hidden folders and zero-byte files are not part of Spark's file scan.
+    assert got == [("ns/t/data/a.parquet", 10), ("ns/u/x.bin", 3)]
+    assert "content" not in listing._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[1][:80]
