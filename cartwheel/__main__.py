@@ -70,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
             batch.check_quality(spark, spark.read.parquet(args.silver), args.report)
         elif args.job == "maintenance":
             now = dt.datetime.fromisoformat(args.now) if args.now else dt.datetime.now(dt.timezone.utc)
-            now = now.replace(tzinfo=None)
+            if now.tzinfo is None:
+                now = now.replace(tzinfo=dt.timezone.utc)
             lake.table_maintenance(spark, args.inventory, now=now).write.mode("overwrite").parquet(args.out)
         elif args.job == "compact":
             result = batch.compact_table(spark, args.source, args.dest,

@@ -18,7 +18,7 @@ from cartwheel.sources.lake import read_table
 
 # Defaults of the maintenance audits: the inventory time, 24 hours of snapshot
 # retention, and 72 hours before a stray file counts as an orphan.
-INVENTORY_TIME = dt.datetime(2026, 4, 29)
+INVENTORY_TIME = dt.datetime(2026, 4, 29, tzinfo=dt.timezone.utc)
 RETENTION = dt.timedelta(hours=24)
 ORPHAN_GRACE = dt.timedelta(hours=72)
 # Default day for the one-day profiles.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.session import configure
+
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -29,7 +31,12 @@ def table_path(lake_dir: str, name: str, spark: SparkSession | None = None) -> s
 
 
 def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a lake folder."""
+    """Read table ``name`` from a lake folder.
+
+    The session gets the library's defaults first (UTC above all), since every
+    time bucket and cutoff of the jobs is defined in UTC.
+    """
+    configure(spark)
     return spark.read.parquet(table_path(lake_dir, name, spark))
 
 
