@@ -23,6 +23,13 @@ def _not_a_price(text: Column, price: Column) -> Column:
         text, "$.price").rlike(r"^\s*[-+]?[0-9]")
 
 
+def _ends_as_object(text: Column) -> Column:
+    # The JSON reader stops after the first complete value and ignores what
+    # follows; a payload is one object only if nothing but white space follows
+    # its closing brace.
+    return text.rlike(r"\}[ \t\r\n]*$")
+
+
 def decode_payload(payload: Column) -> Column:
     """UTF-8 JSON payload -> struct of the nine Bronze fields.
 
@@ -33,7 +40,7 @@ def decode_payload(payload: Column) -> Column:
     a JSON number gives null, except the quoted ``"NaN"``, which gives NaN.
     """
     text = payload.cast("string")
-    decoded = F.from_json(text, BRONZE_SCHEMA)
+    decoded = F.when(_ends_as_object(text), F.from_json(text, BRONZE_SCHEMA))
     price = decoded.getField("price")
     return decoded.withField("price", F.when(~_not_a_price(text, price), price))
 
@@ -50,8 +57,8 @@ def decode_events(messages: DataFrame, value_col: str = "msg_value",
     """
     keep = keep or []
     text = F.col(value_col).cast("string")
-    decoded = messages.select(*keep, text.alias("_payload"),
-                              F.inline(F.array(F.from_json(text, BRONZE_SCHEMA))))
+    parsed = F.when(_ends_as_object(text), F.from_json(text, BRONZE_SCHEMA))
+    decoded = messages.select(*keep, text.alias("_payload"), F.inline(F.array(parsed)))
     fixed = F.when(~F.coalesce(_not_a_price(F.col("_payload"), F.col("price")), F.lit(False)),
                    F.col("price"))
     return decoded.select(*keep, *[fixed.alias(n) if n == "price" else F.col(n) for n in EVENT_FIELDS])

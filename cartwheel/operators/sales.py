@@ -210,3 +210,41 @@ def late_purchases(silver: DataFrame, width: str = WINDOW_WIDTH, delay_minutes:
         "event_id", "processed_at", "event_timestamp", "user_id", "category", "price",
         window.start.alias("window_start"), window.end.alias("window_end"), "watermark",
     ).where(F.col("window_end") <= F.col("watermark"))
+
+
+def category_funnel(silver: DataFrame) -> DataFrame:
+    """Shopping funnel per UTC event day and category: view, cart, purchase.
+
+    Counts events of each type and the distinct sessions that reached each
+    step, with step-to-step rates (null when the earlier step is empty).
+    Rows without a time form a null day; a null category is its own group.
+
+    Planned as two aggregation levels -- per session, then per day and
+    category -- so the three distinct-session counts need no row expansion
+    and a session with very many events is collapsed inside each task first.
+    """
+    kind = F.col("event_type")
+    per_session = silver.groupBy(
+        F.to_date("event_timestamp").alias("event_date"), "category", "session_id",
+    ).agg(
+        F.count_if(kind == "view_item").alias("v"),
+        F.count_if(kind == "add_to_cart").alias("c"),
+        F.count_if(kind == PURCHASE).alias("p"),
+    )
+    has_session = F.col("session_id").isNotNull()
+    funnel = per_session.groupBy("event_date", "category").agg(
+        F.sum("v").alias("views"), F.sum("c").alias("carts"), F.sum("p").alias("purchases"),
+        F.count_if(has_session & (F.col("v") > 0)).alias("viewing_sessions"),
+        F.count_if(has_session & (F.col("c") > 0)).alias("carting_sessions"),
+        F.count_if(has_session & (F.col("p") > 0)).alias("buying_sessions"),
+    )
+
+    def rate(num: str, den: str) -> Column:
+        return F.when(F.col(den) > 0, F.col(num) / F.col(den))
+
+    return funnel.select(
+        "event_date", "category", "views", "carts", "purchases",
+        "viewing_sessions", "carting_sessions", "buying_sessions",
+        rate("carts", "views").alias("view_to_cart"),
+        rate("purchases", "carts").alias("cart_to_purchase"),
+    )

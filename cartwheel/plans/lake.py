@@ -274,3 +274,8 @@ def table_maintenance(spark: SparkSession, lake_dir: str,
     snapshots, files, listing = _inventories(spark, lake_dir)
     return maintenance.table_maintenance(snapshots, files, listing,
                                          now - RETENTION, now - ORPHAN_GRACE)
+
+
+def category_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """View, cart and purchase funnel per event day and category."""
+    return sales.category_funnel(_silver(spark, lake_dir))

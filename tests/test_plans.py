@@ -52,3 +52,8 @@ def test_gold_stream_equals_preview_on_closed_windows(spark, sf01):
 
 def test_bronze_profile_scans_once(spark, sf01):
     assert plan(lake.bronze_profile(spark, sf01)).count("FileScan parquet") == 1
+
+
+def test_funnel_counts_distinct_sessions_without_expanding_rows(spark, sf01):
+    text = plan(lake.category_funnel(spark, sf01))
+    assert "Expand" not in text and text.count("HashAggregate") >= 4

@@ -121,7 +121,7 @@ def test_decoding_follows_the_fixed_schema(spark):
         '{"Event_ID":"g","price":2}',
         '[{"event_id":"h"}]',
         '{"event_id":"i","price":',
-        '', '{}', 'null', None,
+        '', '{}', 'null', None, '{"event_id":"j"} trailing', '{"event_id":"k"}\n',
     ]
     msgs = spark.createDataFrame([(i, p.encode() if p is not None else None) for i, p in enumerate(payloads)],
                                  "n int, msg_value binary")
@@ -134,8 +134,9 @@ def test_decoding_follows_the_fixed_schema(spark):
     assert (out[5].event_id, out[5].user_id, out[5].price) == ("e", "u", None)
     assert (out[6].event_id, out[6].price) == ("f", None)
     assert out[7].event_id is None and out[7].price == 2.0
-    for n in range(8, 14):
+    for n in range(8, 15):
         assert all(getattr(out[n], f) is None for f in EVENT_FIELDS), n
+    assert out[15].event_id == "k"
 
 
 def test_stamp_is_one_time_for_the_run(spark):

@@ -134,3 +134,20 @@ def test_approx_buyers_within_bound(spark, sf01):
     from cartwheel.plans import lake
     rows = lake.approx_buyers(spark, sf01).collect()
     assert rows and all(r.within_bound for r in rows)
+
+
+def test_category_funnel(spark):
+    rows = [("1", at(1), "u1", "s1", "view_item", "P1", "Books", 0.0),
+            ("2", at(2), "u1", "s1", "add_to_cart", "P1", "Books", 5.0),
+            ("3", at(3), "u1", "s1", "purchase", "P1", "Books", 5.0),
+            ("4", at(4), "u2", "s2", "view_item", "P1", "Books", 0.0),
+            ("5", at(5), "u2", None, "view_item", "P1", "Books", 0.0),
+            ("6", at(6), "u3", "s3", "refund", "P1", "Books", -5.0),
+            ("7", None, "u3", "s3", "view_item", "P1", "Books", 0.0)]
+    out = {(r.event_date, r.category): r for r in sales.category_funnel(silver(spark, rows)).collect()}
+    books = out[(T0.date(), "Books")]
+    assert (books.views, books.carts, books.purchases) == (3, 1, 1)
+    assert (books.viewing_sessions, books.carting_sessions, books.buying_sessions) == (2, 1, 1)
+    assert books.view_to_cart == 1 / 3 and books.cart_to_purchase == 1.0
+    no_day = out[(None, "Books")]
+    assert (no_day.views, no_day.carts, no_day.view_to_cart, no_day.cart_to_purchase) == (1, 0, 0.0, None)
