@@ -154,6 +154,13 @@ def gold_windows(silver: DataFrame, width: str = sales.WINDOW_WIDTH, delay: str
                 "total_revenue", "total_transactions", "unique_buyers")
 
 
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Input rows the query's stateful operators dropped as too late, over its
+    recent progress (Spark counts them per micro-batch)."""
+    return sum(op.numRowsDroppedByWatermark for progress in query.recentProgress
+               for op in progress.stateOperators)
+
+
 def gold_stream(spark: SparkSession, silver: DataFrame, gold_path: str, checkpoint: str,
                 exact: bool = False, trigger: dict | None = None) -> StreamingQuery:
     """Start the Gold window stream into a Parquet file sink."""
