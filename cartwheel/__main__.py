@@ -9,6 +9,7 @@
     python -m cartwheel bronze-ingest --servers HOST:PORT --topic T --bronze PATH --checkpoint PATH
     python -m cartwheel silver-stream --bronze PATH --silver PATH --feed PATH --checkpoint PATH
     python -m cartwheel gold-stream --silver PATH --gold PATH --checkpoint PATH
+    python -m cartwheel dashboard --feed PATH --silver PATH --out PATH [--once]
 
 Batch jobs exit with status 1 when the quality suite fails or the job
 errors, so a scheduler sees the failure. Stream jobs run until stopped;
@@ -37,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
         "bronze-ingest": ["servers", "bronze", "checkpoint"],
         "silver-stream": ["bronze", "silver", "feed", "checkpoint"],
         "gold-stream": ["silver", "gold", "checkpoint"],
+        "dashboard": ["feed", "silver", "out"],
     }.items():
         job = sub.add_parser(name)
         for arg in args:
@@ -89,6 +91,9 @@ def main(argv: list[str] | None = None) -> int:
             silver = sources.table_stream(spark, args.silver, SILVER_SCHEMA)
             jobs.gold_stream(spark, silver, args.gold, args.checkpoint,
                              trigger=trigger or sources.GOLD_TRIGGER).awaitTermination()
+        elif args.job == "dashboard":
+            batch.refresh_dashboard(spark, args.feed, args.silver, args.out,
+                                    refreshes=1 if args.once else None)
     except QualityGateError as failed:
         failed.report.show(truncate=False)
         print(str(failed), file=sys.stderr)

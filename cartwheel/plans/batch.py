@@ -9,6 +9,7 @@ only small verdicts reach the driver.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -270,3 +271,28 @@ def dashboard_refresh(spark: SparkSession, feed: DataFrame, purchases: DataFrame
         F.col("total_spend").alias("value"),
         F.col("purchase_count").cast("string").alias("detail"))
     return kpi_rows.unionByName(categories).unionByName(latest).unionByName(top_p).unionByName(top_u)
+
+
+# Seconds between dashboard refreshes.
+DASHBOARD_REFRESH_SECONDS = 10
+
+
+def refresh_dashboard(spark: SparkSession, feed_path: str, silver: str, out_path: str,
+                      interval: float = DASHBOARD_REFRESH_SECONDS, refreshes: int | None = None,
+                      k: int = 10) -> int:
+    """Re-read the feed and Silver every ``interval`` seconds and replace the
+    dashboard's panel table at ``out_path`` (one small table, written by the
+    executors). Stops after ``refreshes`` rounds when given; returns the
+    number of refreshes done.
+    """
+    done = 0
+    while refreshes is None or done < refreshes:
+        started = time.monotonic()
+        feed = read_feed(spark, feed_path)
+        purchases = sales.purchases_only(read_any(spark, silver))
+        dashboard_refresh(spark, feed, purchases, k).coalesce(1).write.mode("overwrite").parquet(out_path)
+        done += 1
+        if refreshes is not None and done >= refreshes:
+            break
+        time.sleep(max(0.0, interval - (time.monotonic() - started)))
+    return done

@@ -7,6 +7,8 @@ return what they wrote, read back. The input folder is never written.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import sales
@@ -19,6 +21,8 @@ from cartwheel.session import new_run_dir
 # is the fallback.
 BRONZE_TABLE_NAME = "lake.bronze_events"
 
+log = logging.getLogger(__name__)
+
 
 def silver_rebuild(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Rebuild Silver from the lake's Bronze into a new table; return it."""
@@ -80,6 +84,7 @@ def compact_table(spark: SparkSession, lake_dir: str) -> DataFrame:
     out = new_run_dir(spark, "compaction")
     result = batch.compact_table(spark, table_path(lake_dir, "bronze_events", spark),
                                  f"{out}/bronze_events")
+    log.info("compacted %s files into %s", result.files_before, result.files_after)
     return result.table
 
 

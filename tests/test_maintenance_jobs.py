@@ -169,3 +169,13 @@ def test_storage_listing_reads_sizes_not_contents(spark, tmp_path):
     # Hidden folders and zero-byte files are not part of Spark's file scan.
     assert got == [("ns/t/data/a.parquet", 10), ("ns/u/x.bin", 3)]
     assert "content" not in listing._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[1][:80]
+
+
+def test_dashboard_refresh_rounds(spark, tmp_path, sf001):
+    feed = spark.read.parquet(os.path.join(sf001, "purchase_feed.parquet"))
+    write_feed(feed, str(tmp_path / "feed"))
+    silver = os.path.join(sf001, "silver_events.parquet")
+    done = batch.refresh_dashboard(spark, str(tmp_path / "feed"), silver, str(tmp_path / "dash"),
+                                   interval=0.1, refreshes=2)
+    panels = {r.panel for r in spark.read.parquet(str(tmp_path / "dash")).collect()}
+    assert done == 2 and panels == {"kpi", "category", "latest", "top_product", "top_user"}
