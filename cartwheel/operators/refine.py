@@ -26,8 +26,12 @@ def _not_a_price(text: Column, price: Column) -> Column:
 def _ends_as_object(text: Column) -> Column:
     # The JSON reader stops after the first complete value and ignores what
     # follows; a payload is one object only if nothing but white space follows
-    # its closing brace.
-    return text.rlike(r"\}[ \t\r\n]*$")
+    # its closing brace. The last character settles almost every payload; only
+    # text ending in white space needs the pattern.
+    last = F.substring(text, -1, 1)
+    return F.when(last == F.lit("}"), F.lit(True)) \
+        .when(last.isin(" ", "\t", "\r", "\n"), text.rlike(r"\}[ \t\r\n]*$")) \
+        .otherwise(F.lit(False))
 
 
 def decode_payload(payload: Column) -> Column:
