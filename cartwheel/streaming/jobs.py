@@ -78,7 +78,8 @@ def silver_batch_writer(silver_path: str, feed_path: str | None, counts_path: st
 
     It persists the micro-batch, replaces its batch-id folder in Silver,
     replaces its batch-id folder of the purchase feed (skipped when the
-    batch has no purchases), and records the batch's row count.
+    batch has no purchases), and records the batch's row and purchase counts
+    in the batch-id folder of a counts table.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -91,8 +92,7 @@ def silver_batch_writer(silver_path: str, feed_path: str | None, counts_path: st
             if counts_path:
                 counts = batch.agg(F.count(F.lit(1)).alias("row_count"),
                                    F.count_if(F.col("event_type") == "purchase").alias("purchases"))
-                _overwrite_batch(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                                 counts_path, batch_id)
+                _overwrite_batch(counts, counts_path, batch_id)
         finally:
             batch.unpersist()
     return process
