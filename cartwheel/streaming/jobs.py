@@ -2,8 +2,8 @@
 
 * :func:`bronze_ingest` -- broker messages -> Bronze, decoded, nothing filtered.
 * :func:`silver_stream` -- Bronze -> Silver with exact stream deduplication;
-  each micro-batch is written once per batch id and its purchases are
-  appended to the dashboard feed.
+  each micro-batch is written once into the folder of its batch id and its
+  purchases are appended to the dashboard feed the same way.
 * :func:`gold_stream`  -- Silver purchases -> 10-minute category sales,
   appended once a window closes behind the watermark.
 * :func:`dedup_stream`, :func:`dedup_within_watermark_stream` -- stream
@@ -11,8 +11,8 @@
 * :func:`live_kpis_stream` -- running dashboard totals over the feed.
 
 All sinks are idempotent per micro-batch: file sinks commit through their
-own log, and ``foreachBatch`` writers overwrite the folder of their batch id,
-so a micro-batch run again after a failure is stored once.
+own log, and ``foreachBatch`` writers keep one folder per batch id, written
+once, so a micro-batch run again after a failure is stored once.
 """
 
 from __future__ import annotations
@@ -68,9 +68,27 @@ def clean_stream(bronze: DataFrame) -> DataFrame:
     return cleaned.dropDuplicates(["event_id"])
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _batch_folder_exists(spark: SparkSession, path: str, column: str, batch_id: int) -> bool:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={batch_id}")
+    return bool(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder))
+
+
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> bool:
+    """Write a micro-batch's rows into the folder of its batch id, once.
+
+    A batch id's folder appears only when its write job commits (dynamic
+    partition overwrite moves it into place), and a micro-batch run again
+    after a failure has the same input, state and batch time, so the same
+    rows. An existing folder is therefore complete and is left alone: its
+    files are never rewritten under new names, which keeps a file stream
+    reading this table downstream from seeing them twice.
+    """
+    if _batch_folder_exists(df.sparkSession, path, SILVER_BATCH_COL, batch_id):
+        return False
     df.withColumn(SILVER_BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(SILVER_BATCH_COL).parquet(path)
+    return True
 
 
 def silver_batch_writer(silver_path: str, feed_path: str | None, counts_path: str | None):
@@ -84,8 +102,11 @@ def silver_batch_writer(silver_path: str, feed_path: str | None, counts_path: st
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _overwrite_batch(batch, silver_path, batch_id)
-            if feed_path:
+            if not _overwrite_batch(batch, silver_path, batch_id):
+                # Already stored; the batch still has to run so that its
+                # deduplication state is committed.
+                batch.write.format("noop").mode("overwrite").save()
+            if feed_path and not _batch_folder_exists(batch.sparkSession, feed_path, "batch_id", batch_id):
                 feed = sales.purchase_feed_rows(sales.purchases_only(batch))
                 if not feed.isEmpty():
                     write_feed(feed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), feed_path)
