@@ -1,7 +1,7 @@
 """Command-line runner for the lakehouse jobs.
 
     python -m cartwheel silver-rebuild --bronze PATH --silver PATH
-    python -m cartwheel gold-rebuild --silver PATH --gold DIR
+    python -m cartwheel gold-rebuild --silver PATH --gold DIR [--days 2026-04-10,2026-04-11|all]
     python -m cartwheel gated-refresh --bronze PATH --silver PATH --gold DIR --report PATH
     python -m cartwheel quality-check --silver PATH --report PATH
     python -m cartwheel maintenance --inventory DIR --out PATH [--now ISO]
@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--now", default=None)
         job.add_argument("--target-bytes", type=int, default=None)
         job.add_argument("--once", action="store_true")
+        job.add_argument("--days", default=None)
     return p
 
 
@@ -63,6 +64,9 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.job == "silver-rebuild":
             batch.silver_rebuild(spark, spark.read.parquet(args.bronze), args.silver)
+        elif args.job == "gold-rebuild" and args.days:
+            days = None if args.days == "all" else args.days.split(",")
+            batch.gold_rebuild_days(spark, spark.read.parquet(args.silver), batch.GoldPaths(args.gold), days)
         elif args.job == "gold-rebuild":
             batch.gold_rebuild(spark, spark.read.parquet(args.silver), batch.GoldPaths(args.gold))
         elif args.job == "gated-refresh":

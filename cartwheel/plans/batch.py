@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.functions.money import has_non_finite, to_units
 from cartwheel.operators import live, profile, quality, refine, sales
 from cartwheel.operators.maintenance import TARGET_FILE_BYTES, compaction_file_count
 from cartwheel.operators.quality import QualityGateError
@@ -135,6 +136,65 @@ def gold_rebuild(spark: SparkSession, silver: DataFrame, gold: GoldPaths) -> Dat
     return hourly
 
 
+def _money_partials(price: str = "price") -> list:
+    return [F.sum(to_units(price)).alias("cents"), F.sum(price).alias("double_sum"),
+            F.coalesce(has_non_finite(price), F.lit(False)).alias("non_finite"),
+            F.count(F.lit(1)).alias("n")]
+
+
+def _money_total(alias: str):
+    merged = F.sum("cents").cast("double") / F.lit(100.0)
+    return F.when(F.bool_or("non_finite"), F.sum("double_sum")).otherwise(merged).alias(alias)
+
+
+def _replace_days(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(EVENT_DATE).parquet(path)
+
+
+def gold_rebuild_days(spark: SparkSession, silver: DataFrame, gold: GoldPaths,
+                      days: list[str] | None = None) -> DataFrame:
+    """Refresh Gold from the Silver days that changed, not from all of Silver.
+
+    ``silver`` is a Silver table laid out by event date (``silver_rebuild``
+    with ``partition_by_date``); ``days`` are the event dates to refresh
+    (all when None; a ``None`` among them stands for rows whose time did not
+    parse). Only those days' folders are read and only those days' folders
+    of the day-partitioned Gold tables are replaced:
+
+    * hourly category sales, by day (an hour lies in one day);
+    * per-day product partials (exact cents, a non-finite flag, units);
+    * per-day user partials with a mergeable HyperLogLog sketch of sessions.
+
+    The all-time product and user tables are then re-aggregated from the
+    partials, which are far smaller than Silver, and replaced.
+    Returns the hourly table.
+    """
+    purchases = sales.purchases_only(silver)
+    if days is not None:
+        dated = [d for d in days if d is not None]
+        wanted = F.col(EVENT_DATE).isin([F.lit(d).cast("date") for d in dated]) if dated else F.lit(False)
+        if len(dated) < len(days):
+            wanted = wanted | F.col(EVENT_DATE).isNull()
+        purchases = purchases.where(wanted)
+    hourly_path, product_days, user_days = (f"{gold.root}/{n}" for n in (
+        "gold_category_sales_by_day", "product_sales_by_day", "user_sales_by_day"))
+    hourly = sales.hourly_category_sales(purchases).withColumn(EVENT_DATE, F.to_date("hour_start"))
+    _replace_days(hourly, hourly_path)
+    _replace_days(purchases.groupBy(EVENT_DATE, "product_id", "category").agg(*_money_partials()),
+                  product_days)
+    _replace_days(purchases.groupBy(EVENT_DATE, "user_id").agg(
+        *_money_partials(), F.hll_sketch_agg("session_id").alias("sessions")), user_days)
+    products = spark.read.parquet(product_days).groupBy("product_id", "category").agg(
+        _money_total("total_revenue"), F.sum("n").alias("units_sold"))
+    users = spark.read.parquet(user_days).groupBy("user_id").agg(
+        _money_total("total_spend"), F.sum("n").alias("purchase_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sessions")).alias("session_count"))
+    _replace(products, gold.products)
+    _replace(users, gold.users)
+    return spark.read.parquet(hourly_path)
+
+
 def gold_csv_export(spark: SparkSession, silver: DataFrame, exports_dir: str) -> DataFrame:
     """Write the Gold extracts from Silver; returns the product extract read back."""
     purchases = sales.purchases_only(silver)

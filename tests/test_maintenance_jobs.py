@@ -179,3 +179,27 @@ def test_dashboard_refresh_rounds(spark, tmp_path, sf001):
                                    interval=0.1, refreshes=2)
     panels = {r.panel for r in spark.read.parquet(str(tmp_path / "dash")).collect()}
     assert done == 2 and panels == {"kpi", "category", "latest", "top_product", "top_user"}
+
+
+def test_gold_refresh_by_day_matches_a_full_rebuild(spark, tmp_path, sf01):
+    from cartwheel.operators import sales
+    bronze = spark.read.parquet(os.path.join(sf01, "bronze_events.parquet"))
+    early = bronze.where(F.col("event_timestamp") < "2026-04-10")
+    silver_path, gold = str(tmp_path / "silver"), batch.GoldPaths(str(tmp_path / "gold"))
+    batch.gold_rebuild_days(spark, batch.silver_rebuild(spark, early, silver_path, partition_by_date=True), gold)
+    silver = batch.silver_rebuild(spark, bronze, silver_path, partition_by_date=True)
+    changed = [r.d for r in silver.select(F.col("event_date").cast("string").alias("d")).distinct().collect()
+               if r.d is not None and r.d >= "2026-04-09"]
+    hourly = batch.gold_rebuild_days(spark, silver, gold, changed + [None])
+    full = sales.purchases_only(silver)
+
+    def same(a, b):
+        return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    cols = ["hour_start", "category", "total_revenue", "total_transactions"]
+    assert same(hourly.select(*cols), sales.hourly_category_sales(full).select(*cols))
+    assert same(spark.read.parquet(gold.products), sales.product_sales(full))
+    users = spark.read.parquet(gold.users)
+    assert same(users.drop("session_count"), sales.user_stats(full).drop("session_count"))
+    exact = {r.user_id: r.session_count for r in sales.user_stats(full, exact=True).collect()}
+    assert all(abs(r.session_count - exact[r.user_id]) <= max(2, 0.15 * exact[r.user_id])
+               for r in users.collect())
