@@ -16,7 +16,7 @@ def _text(value):
     return json.dumps(value, separators=(",", ":"))
 
 
-def reference_decode(payload: bytes | None):
+def brute_force_decode(payload: bytes | None):
     """Nine fields of one payload: a JSON object, exact names, typed price."""
     nothing = dict.fromkeys(EVENT_FIELDS)
     if payload is None:
@@ -45,7 +45,7 @@ def same(a, b):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decode_matches_reference_on_every_message(spark, folder):
+def test_decode_matches_brute_force_on_every_message(spark, folder):
     from tests.conftest import data_root
     messages = spark.read.parquet(os.path.join(data_root(), folder, "event_messages.parquet"))
     raw = {(r.topic_partition, r.msg_offset): r.msg_value for r in messages.collect()}
@@ -56,7 +56,7 @@ def test_decode_matches_reference_on_every_message(spark, folder):
         payload = raw[(row.topic_partition, row.msg_offset)]
         if payload is not None and payload.startswith(b"\xef\xbb\xbf"):
             continue  # a leading byte-order mark is not pinned down either way
-        want = reference_decode(payload)
+        want = brute_force_decode(payload)
         for name in EVENT_FIELDS:
             assert same(getattr(row, name), want[name]), (payload[:200] if payload else None, name)
         checked += 1

@@ -1,4 +1,4 @@
-"""Event-time parsing against a plain-Python reference on random text."""
+"""Event-time parsing against a plain-Python brute-force version on random text."""
 
 import datetime as dt
 import random
@@ -9,7 +9,7 @@ from cartwheel.functions.times import event_date_from_text, parse_event_time
 SHAPE = re.compile(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?")
 
 
-def reference_time(text):
+def brute_force_time(text):
     if text is None:
         return None
     m = SHAPE.fullmatch(text.strip(" \t\n\r\f\v"))
@@ -30,7 +30,7 @@ def reference_time(text):
     return value
 
 
-def reference_date(text):
+def brute_force_date(text):
     if text is None:
         return None
     m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?:[T ].*)?", text.strip(" \t\n\r\f\v"), re.S)
@@ -60,14 +60,14 @@ def random_text(rng: random.Random) -> str:
     return text
 
 
-def test_parsing_matches_reference_on_random_text(spark):
+def test_parsing_matches_brute_force_on_random_text(spark):
     rng = random.Random(20260401)
     texts = [random_text(rng) for _ in range(3000)] + [None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", parse_event_time("t").alias("ts"), event_date_from_text("t").alias("d")).collect()
     parsed = 0
     for row in got:
-        assert row.ts == reference_time(row.t), row.t
-        assert row.d == reference_date(row.t), row.t
+        assert row.ts == brute_force_time(row.t), row.t
+        assert row.d == brute_force_date(row.t), row.t
         parsed += row.ts is not None
     assert 300 < parsed < 2900
