@@ -1,6 +1,6 @@
 """Command-line runner for the lakehouse jobs.
 
-    python -m cartwheel silver-rebuild --bronze PATH --silver PATH
+    python -m cartwheel silver-rebuild --bronze PATH --silver PATH [--by-date]
     python -m cartwheel gold-rebuild --silver PATH --gold DIR [--days 2026-04-10,2026-04-11|all]
     python -m cartwheel gated-refresh --bronze PATH --silver PATH --gold DIR --report PATH
     python -m cartwheel quality-check --silver PATH --report PATH
@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--target-bytes", type=int, default=None)
         job.add_argument("--once", action="store_true")
         job.add_argument("--days", default=None)
+        job.add_argument("--by-date", action="store_true")
     return p
 
 
@@ -63,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
     trigger = sources.AVAILABLE_NOW if args.once else None
     try:
         if args.job == "silver-rebuild":
-            batch.silver_rebuild(spark, spark.read.parquet(args.bronze), args.silver)
+            batch.silver_rebuild(spark, spark.read.parquet(args.bronze), args.silver,
+                                 partition_by_date=args.by_date)
         elif args.job == "gold-rebuild" and args.days:
             days = None if args.days == "all" else args.days.split(",")
             batch.gold_rebuild_days(spark, spark.read.parquet(args.silver), batch.GoldPaths(args.gold), days)

@@ -170,6 +170,9 @@ def gold_rebuild_days(spark: SparkSession, silver: DataFrame, gold: GoldPaths,
     partials, which are far smaller than Silver, and replaced.
     Returns the hourly table.
     """
+    if EVENT_DATE not in silver.columns:
+        raise ValueError("refreshing by day needs a Silver laid out by event date "
+                         "(silver_rebuild with partition_by_date=True)")
     purchases = sales.purchases_only(silver)
     if days is not None:
         dated = [d for d in days if d is not None]
