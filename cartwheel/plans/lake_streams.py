@@ -91,9 +91,13 @@ def stream_dedup_within_watermark(spark: SparkSession, lake_dir: str) -> DataFra
 def live_kpis_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Running dashboard totals over the feed as a stream; return the last totals."""
     out = new_run_dir(spark, "live-kpis")
-    feed = table_stream(spark, table_path(lake_dir, "purchase_feed", spark), FEED_TABLE_SCHEMA)
-    run_to_end(jobs.live_kpis_stream(spark, feed, f"{out}/live_kpis", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/live_kpis")
+    path = table_path(lake_dir, "purchase_feed", spark)
+    queries = jobs.live_kpis_stream(spark, table_stream(spark, path, FEED_TABLE_SCHEMA),
+                                    table_stream(spark, path, FEED_TABLE_SCHEMA),
+                                    f"{out}/live_kpis", f"{out}/_checkpoint")
+    for query in queries:
+        run_to_end(query)
+    return jobs.read_live_kpis(spark, f"{out}/live_kpis")
 
 
 def late_purchase_drop(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@
   appended once a window closes behind the watermark.
 * :func:`dedup_stream`, :func:`dedup_within_watermark_stream` -- stream
   deduplication on its own (unbounded or watermark-bounded state).
-* :func:`live_kpis_stream` -- running dashboard totals over the feed.
+* :func:`live_kpis_stream` -- running dashboard totals and distinct buyers
+  over the feed.
 
 All sinks are idempotent per micro-batch: file sinks commit through their
 own log, and ``foreachBatch`` writers keep one folder per batch id, written
@@ -222,33 +223,62 @@ def dedup_within_watermark_stream(spark: SparkSession, bronze: DataFrame, out_pa
 
 # --- Live dashboard totals --------------------------------------------------
 
-def live_totals(feed: DataFrame) -> DataFrame:
-    """Running revenue, rows and distinct buyers over a feed stream.
+def _buyer(feed: DataFrame) -> DataFrame:
+    # A CSV feed reads empty text back as null, so empty ids are not buyers.
+    return feed.where(F.col("user_id").isNotNull() & (F.col("user_id") != F.lit("")))
 
-    Two branches meet in one global aggregate: every row contributes its
-    price (in whole cents, NaN ignored) and a count of one; the buyer branch
-    deduplicates user ids in the state store, so each buyer contributes once.
-    State is one aggregate row plus the set of buyers seen, spread over the
-    shuffle partitions by user id.
+
+def running_totals(feed: DataFrame) -> DataFrame:
+    """Running revenue (whole cents, NaN ignored) and rows over a feed stream.
+
+    A key-less streaming aggregate: each task adds up its rows before the
+    single-row state is updated.
     """
-    rows = feed.select(to_units("price").alias("cents"), F.lit(1).alias("n"),
-                       F.lit(None).cast("string").alias("buyer"))
-    buyers = feed.where(F.col("user_id").isNotNull() & (F.col("user_id") != F.lit(""))) \
-        .select("user_id").dropDuplicates(["user_id"]) \
-        .select(F.lit(None).cast("bigint").alias("cents"), F.lit(0).alias("n"),
-                F.col("user_id").alias("buyer"))
-    return rows.unionByName(buyers).agg(
-        (F.coalesce(F.sum("cents"), F.lit(0)).cast("double") / F.lit(100.0)).alias("total_revenue"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("transactions"),
-        F.count("buyer").alias("active_users"))
-
-
-def live_kpis_stream(spark: SparkSession, feed: DataFrame, out_path: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Keep the live totals in a one-row table, replaced every micro-batch."""
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
-
-    writer = live_totals(feed).writeStream.outputMode("complete").foreachBatch(replace) \
-        .option("checkpointLocation", checkpoint)
-    return run(writer, trigger)
+    return feed.agg(F.sum(to_units("price")).alias("cents"), F.count(F.lit(1)).alias("transactions"))
+
+
+def buyer_first_seen(feed: DataFrame) -> DataFrame:
+    """Per buyer, the first and the latest micro-batch time it appeared in.
+
+    A streaming aggregate keyed by buyer, so each task collapses a buyer's
+    rows (however many a hot buyer has) to one before the shuffle. In
+    update mode a micro-batch emits the buyers it saw; those whose first and
+    latest time are this batch's time are new.
+    """
+    seen = _buyer(feed).select("user_id", F.current_timestamp().alias("seen_at"))
+    return seen.groupBy("user_id").agg(F.min("seen_at").alias("first_seen"),
+                                       F.max("seen_at").alias("last_seen"))
+
+
+def live_kpis_stream(spark: SparkSession, feed: DataFrame, buyers_feed: DataFrame, out_path: str,
+                     checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the live dashboard totals up to date; returns the two queries.
+
+    ``feed`` and ``buyers_feed`` are two streams over the same feed source
+    (one per query). The totals query replaces a one-row ``totals`` table
+    each micro-batch; the buyers query records each micro-batch's count of
+    new buyers once, in the folder of its batch id. :func:`read_live_kpis`
+    combines them.
+    """
+    def replace_totals(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/totals")
+
+    def record_new_buyers(batch: DataFrame, batch_id: int) -> None:
+        new = batch.agg(F.count_if(F.col("first_seen") == F.col("last_seen")).alias("new_buyers"))
+        if not _overwrite_batch(new, f"{out_path}/new_buyers", batch_id):
+            batch.write.format("noop").mode("overwrite").save()
+
+    totals = running_totals(feed).writeStream.outputMode("complete").foreachBatch(replace_totals) \
+        .option("checkpointLocation", f"{checkpoint}/totals")
+    buyers = buyer_first_seen(buyers_feed).writeStream.outputMode("update") \
+        .foreachBatch(record_new_buyers).option("checkpointLocation", f"{checkpoint}/buyers")
+    return [run(totals, trigger), run(buyers, trigger)]
+
+
+def read_live_kpis(spark: SparkSession, out_path: str) -> DataFrame:
+    """One row: revenue, transactions and distinct buyers seen so far."""
+    buyers = spark.read.parquet(f"{out_path}/new_buyers").agg(F.sum("new_buyers")).scalar()
+    return spark.read.parquet(f"{out_path}/totals").select(
+        (F.coalesce(F.col("cents"), F.lit(0)).cast("double") / F.lit(100.0)).alias("total_revenue"),
+        F.col("transactions").cast("bigint").alias("transactions"),
+        F.coalesce(buyers, F.lit(0)).cast("bigint").alias("active_users"))
