@@ -71,21 +71,26 @@ def expired_files(snapshots: DataFrame, snapshot_files: DataFrame, cutoff: dt.da
         .select("file_path", "table_name", "file_size_bytes")
 
 
-def warehouse_root(snapshots: DataFrame, snapshot_files: DataFrame) -> str | None:
+def warehouse_root(snapshots: DataFrame, snapshot_files: DataFrame, sample: int = 50) -> str | None:
     """The storage folder that holds the table folders ``<ns>/<table>/``.
 
-    Read off one referenced file: a file of table ``ns.t`` lies under
-    ``<root>/ns/t/``. Only that one row reaches the driver (``first()``
-    reads as few splits as it needs). None when no file is referenced.
+    Read off referenced files: a file of table ``ns.t`` lies under
+    ``<root>/ns/t/``. A few referenced files are taken with ``limit`` (no
+    shuffle), their snapshots' table names are looked up with a filter, and
+    at most ``sample`` rows reach the driver. None when no file can be placed.
     """
-    row = snapshot_files.select("snapshot_id", "file_path") \
-        .join(snapshots.select("snapshot_id", "table_name"), "snapshot_id") \
-        .where(F.col("table_name").contains(".")).select("file_path", "table_name").first()
-    if row is None:
-        return None
-    folder = "/" + row.table_name.replace(".", "/", 1) + "/"
-    cut = row.file_path.find(folder)
-    return row.file_path[:cut] if cut >= 0 else None
+    files = snapshot_files.select("snapshot_id", "file_path").limit(sample).collect()
+    ids = sorted({r.snapshot_id for r in files})
+    names = {r.snapshot_id: r.table_name for r in
+             snapshots.where(F.col("snapshot_id").isin(ids)).select("snapshot_id", "table_name").collect()}
+    for row in files:
+        table = names.get(row.snapshot_id)
+        if table and "." in table:
+            folder = "/" + table.replace(".", "/", 1) + "/"
+            cut = row.file_path.find(folder)
+            if cut >= 0:
+                return row.file_path[:cut]
+    return None
 
 
 def _locate(path: Column, root: str | None) -> tuple[Column, Column]:
