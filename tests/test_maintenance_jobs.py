@@ -203,3 +203,17 @@ def test_gold_refresh_by_day_matches_a_full_rebuild(spark, tmp_path, sf01):
     exact = {r.user_id: r.session_count for r in sales.user_stats(full, exact=True).collect()}
     assert all(abs(r.session_count - exact[r.user_id]) <= max(2, 0.15 * exact[r.user_id])
                for r in users.collect())
+
+
+def test_gated_refresh_rerun_gives_the_same_report_and_gold(spark, tmp_path, sf001):
+    bronze = spark.read.parquet(os.path.join(sf001, "bronze_events.parquet"))
+    clean = bronze.where(F.col("event_type").isin("view_item", "add_to_cart", "purchase")
+                         & (F.coalesce(F.col("price"), F.lit(0.0)) >= 0)
+                         & F.col("event_timestamp").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$"))
+    gold = batch.GoldPaths(str(tmp_path / "gold"))
+    runs = []
+    for _ in range(2):
+        report = batch.gated_refresh(spark, clean, str(tmp_path / "silver"), gold, str(tmp_path / "report"))
+        runs.append((sorted(map(tuple, report.collect())),
+                     sorted(map(tuple, spark.read.parquet(gold.hourly).drop("unique_buyers").collect()))))
+    assert runs[0] == runs[1] and all(r[-1] for r in runs[0][0])
