@@ -8,7 +8,7 @@
     python -m cartwheel compact --source PATH --dest PATH [--target-bytes N]
     python -m cartwheel bronze-ingest --servers HOST:PORT --topic T --bronze PATH --checkpoint PATH
     python -m cartwheel silver-stream --bronze PATH --silver PATH --feed PATH --checkpoint PATH
-    python -m cartwheel gold-stream --silver PATH --gold PATH --checkpoint PATH
+    python -m cartwheel gold-stream --silver PATH --gold PATH --checkpoint PATH [--exact]
     python -m cartwheel dashboard --feed PATH --silver PATH --out PATH [--once]
 
 Batch jobs exit with status 1 when the quality suite fails or the job
@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--once", action="store_true")
         job.add_argument("--days", default=None)
         job.add_argument("--by-date", action="store_true")
+        job.add_argument("--exact", action="store_true")
     return p
 
 
@@ -95,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
                                trigger=trigger or sources.SILVER_TRIGGER).awaitTermination()
         elif args.job == "gold-stream":
             silver = sources.table_stream(spark, args.silver, SILVER_SCHEMA)
-            jobs.gold_stream(spark, silver, args.gold, args.checkpoint,
+            jobs.gold_stream(spark, silver, args.gold, args.checkpoint, exact=args.exact,
                              trigger=trigger or sources.GOLD_TRIGGER).awaitTermination()
         elif args.job == "dashboard":
             batch.refresh_dashboard(spark, args.feed, args.silver, args.out,
