@@ -217,3 +217,15 @@ def test_gated_refresh_rerun_gives_the_same_report_and_gold(spark, tmp_path, sf0
         runs.append((sorted(map(tuple, report.collect())),
                      sorted(map(tuple, spark.read.parquet(gold.hourly).drop("unique_buyers").collect()))))
     assert runs[0] == runs[1] and all(r[-1] for r in runs[0][0])
+
+
+def test_lake_folders_of_either_layout(spark, tmp_path, sf001):
+    from cartwheel.plans import lake
+    for name in ("bronze_events", "silver_events"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3) \
+            .write.parquet(str(tmp_path / "lake" / name))
+    folder_lake = str(tmp_path / "lake")
+    assert lake.bronze_row_count(spark, folder_lake).collect() == lake.bronze_row_count(spark, sf001).collect()
+    a = lake.product_sales(spark, folder_lake)
+    b = lake.product_sales(spark, sf001)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
