@@ -51,3 +51,20 @@ def exact_sum(price: Column | str, scale: int = MONEY_SCALE, skip_nan: bool = Fa
         return cents
     return F.when(F.coalesce(has_non_finite(p), F.lit(False)), F.sum(p)).otherwise(cents)
 
+
+
+def money_parts(price: Column | str, scale: int = MONEY_SCALE, prefix: str = "") -> list[Column]:
+    """Aggregates that two-level plans merge into an exact sum later.
+
+    Whole units, the double sum and a non-finite flag; :func:`merge_money`
+    turns a group of such rows into the same value :func:`exact_sum` gives.
+    """
+    p = _col(price)
+    return [F.sum(to_units(p, scale)).alias(f"{prefix}units"), F.sum(p).alias(f"{prefix}double_sum"),
+            F.coalesce(has_non_finite(p), F.lit(False)).alias(f"{prefix}non_finite")]
+
+
+def merge_money(scale: int = MONEY_SCALE, prefix: str = "") -> Column:
+    """Aggregate over rows of :func:`money_parts`: the exact sum as a double."""
+    exact = F.sum(f"{prefix}units").cast("double") / F.lit(float(10 ** scale))
+    return F.when(F.bool_or(f"{prefix}non_finite"), F.sum(f"{prefix}double_sum")).otherwise(exact)

@@ -62,9 +62,16 @@ def expired_files(snapshots: DataFrame, snapshot_files: DataFrame, cutoff: dt.da
     """
     listed = snapshot_files.select("snapshot_id", "file_path", "file_size_bytes") \
         .join(_flag_expiring(snapshots, cutoff), "snapshot_id")
-    per_path = listed.groupBy("file_path").agg(
+    # Hash-aggregate the listings per (path, table) first; the smallest table
+    # name (a string, which needs a sort-based aggregate) is then taken over
+    # one row per pair instead of one per listing.
+    per_pair = listed.groupBy("file_path", "table_name").agg(
         F.bool_or("expiring").alias("by_expiring"),
         F.bool_or(~F.col("expiring")).alias("by_kept"),
+        F.max("file_size_bytes").alias("file_size_bytes"))
+    per_path = per_pair.groupBy("file_path").agg(
+        F.bool_or("by_expiring").alias("by_expiring"),
+        F.bool_or("by_kept").alias("by_kept"),
         F.min("table_name").alias("table_name"),
         F.max("file_size_bytes").alias("file_size_bytes"))
     return per_path.where(F.col("by_expiring") & ~F.col("by_kept")) \

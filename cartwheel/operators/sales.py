@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.money import exact_sum, to_units
+from cartwheel.functions.money import exact_sum, merge_money, money_parts, to_units
 from cartwheel.functions.ranking import rank_top
 from cartwheel.functions.times import feed_time_text
 from cartwheel.sources.schemas import PURCHASE
@@ -139,17 +139,29 @@ def latest_windows(purchases: DataFrame, k: int = 20, width: str = WINDOW_WIDTH)
 
 
 def session_summary(silver: DataFrame) -> DataFrame:
-    """Per-session events, purchases, revenue and first and last event time."""
+    """Per-session events, purchases, revenue and first and last event time.
+
+    Two aggregation levels: per (session, user), where every aggregate has a
+    fixed-width buffer so Spark hash-aggregates all of Silver, then per
+    session over those few rows, where the smallest user id is taken.
+    """
     is_purchase = F.col("event_type") == F.lit(PURCHASE)
     purchase_price = F.when(is_purchase, F.col("price"))
-    return silver.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
+    per_user = silver.where(F.col("session_id").isNotNull()).groupBy("session_id", "user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.coalesce(is_purchase, F.lit(False))).alias("purchases"),
-        F.coalesce(exact_sum(purchase_price), F.lit(0.0)).alias("revenue"),
+        *money_parts(purchase_price),
         F.min("event_timestamp").alias("first_event_at"),
         F.max("event_timestamp").alias("last_event_at"),
     )
+    return per_user.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.sum("events").alias("events"),
+        F.sum("purchases").alias("purchases"),
+        F.coalesce(merge_money(), F.lit(0.0)).alias("revenue"),
+        F.min("first_event_at").alias("first_event_at"),
+        F.max("last_event_at").alias("last_event_at"),
+    )
 
 
 def revenue_reconcile(purchases: DataFrame) -> DataFrame:

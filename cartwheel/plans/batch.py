@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions.money import has_non_finite, to_units
+from cartwheel.functions.money import merge_money, money_parts
 from cartwheel.operators import live, profile, quality, refine, sales
 from cartwheel.operators.maintenance import TARGET_FILE_BYTES, compaction_file_count
 from cartwheel.operators.quality import QualityGateError
@@ -137,14 +137,11 @@ def gold_rebuild(spark: SparkSession, silver: DataFrame, gold: GoldPaths) -> Dat
 
 
 def _money_partials(price: str = "price") -> list:
-    return [F.sum(to_units(price)).alias("cents"), F.sum(price).alias("double_sum"),
-            F.coalesce(has_non_finite(price), F.lit(False)).alias("non_finite"),
-            F.count(F.lit(1)).alias("n")]
+    return [*money_parts(price), F.count(F.lit(1)).alias("n")]
 
 
 def _money_total(alias: str):
-    merged = F.sum("cents").cast("double") / F.lit(100.0)
-    return F.when(F.bool_or("non_finite"), F.sum("double_sum")).otherwise(merged).alias(alias)
+    return merge_money().alias(alias)
 
 
 def _replace_days(df: DataFrame, path: str) -> None:

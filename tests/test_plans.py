@@ -57,3 +57,11 @@ def test_bronze_profile_scans_once(spark, sf01):
 def test_funnel_counts_distinct_sessions_without_expanding_rows(spark, sf01):
     text = plan(lake.category_funnel(spark, sf01))
     assert "Expand" not in text and text.count("HashAggregate") >= 4
+
+
+def test_session_summary_hash_aggregates_the_events(spark, sf01):
+    text = plan(lake.session_summary(spark, sf01))
+    # The scan feeds a hash aggregate; the sort-based step only sees one row
+    # per session and user.
+    below_scan = text.split("FileScan parquet")[0].rsplit("Exchange", 1)[-1]
+    assert "HashAggregate" in below_scan and "SortAggregate" not in below_scan
