@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import live, maintenance, profile, quality, refine, sales
 from cartwheel.sources.lake import read_table
 
-# Defaults of the maintenance audits: the inventory time, 24 hours of snapshot
-# retention, and 72 hours before a stray file counts as an orphan.
+# Defaults of the maintenance audits: the time the lake's inventories were
+# taken (audits are computed as of that time; pass ``now=`` for inventories
+# taken at another time, as the command-line job does with the current time),
+# 24 hours of snapshot retention, and 72 hours before a stray file counts as
+# an orphan.
 INVENTORY_TIME = dt.datetime(2026, 4, 29, tzinfo=dt.timezone.utc)
 RETENTION = dt.timedelta(hours=24)
 ORPHAN_GRACE = dt.timedelta(hours=72)
-# Default day for the one-day profiles.
+# Default day for the one-day profiles (pass ``day=`` for another).
 PROFILE_DAY = "2026-04-15"
 
 
