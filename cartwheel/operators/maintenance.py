@@ -35,9 +35,17 @@ def _ts(value: dt.datetime | str) -> Column:
 
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Per table, the snapshot with the latest commit (ties: largest id)."""
-    latest = F.max(F.struct("committed_at", "snapshot_id"))
-    return snapshots.groupBy("table_name").agg(latest.getField("snapshot_id").alias("current_snapshot_id"))
+    """Per table, the snapshot with the latest commit (ties: largest id).
+
+    Two hash aggregates around a join on (table, commit time): the latest
+    commit time per table, then the largest id among the snapshots committed
+    at that time. The join key includes the time, so a table with very many
+    snapshots is spread over many tasks.
+    """
+    latest = snapshots.groupBy("table_name").agg(F.max("committed_at").alias("committed_at"))
+    return snapshots.select("table_name", "committed_at", "snapshot_id") \
+        .join(latest, ["table_name", "committed_at"]) \
+        .groupBy("table_name").agg(F.max("snapshot_id").alias("current_snapshot_id"))
 
 
 def expired_snapshots(snapshots: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
