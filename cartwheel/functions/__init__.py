@@ -1,6 +1,6 @@
 """Column expressions used by the operators: time text, money, ranking."""
 
-from cartwheel.functions.money import exact_sum, has_non_finite, to_units
+from cartwheel.functions.money import exact_sum, has_non_finite, merge_money, money_parts, to_units
 from cartwheel.functions.ranking import rank_top
 from cartwheel.functions.times import event_date_from_text, feed_time_text, parse_event_time
 
@@ -9,6 +9,8 @@ __all__ = [
     "exact_sum",
     "feed_time_text",
     "has_non_finite",
+    "merge_money",
+    "money_parts",
     "parse_event_time",
     "rank_top",
     "to_units",
