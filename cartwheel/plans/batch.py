@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -232,15 +232,22 @@ def quarantine_violations(spark: SparkSession, silver: DataFrame, path: str) ->
 
 
 def gated_refresh(spark: SparkSession, bronze: DataFrame, silver_path: str, gold: GoldPaths,
-                  report_path: str) -> DataFrame:
+                  report_path: str, rules=quality.SILVER_RULES) -> DataFrame:
     """Rebuild Silver, gate on the quality suite, then rebuild Gold.
 
-    Silver is replaced first. Gold is rebuilt only when every rule passes;
-    otherwise it is left as it was and :class:`QualityGateError` is raised
-    after the report is recorded. Returns the report.
+    Silver is replaced first; the suite's counts are observed on the rows as
+    they are written (``Observation``), so the gate costs no second scan of
+    Silver. Gold is rebuilt only when every rule passes; otherwise it is
+    left as it was and :class:`QualityGateError` is raised after the report
+    is recorded. Returns the report.
     """
-    silver = silver_rebuild(spark, bronze, silver_path)
-    report = check_quality(spark, silver, report_path)
+    observed = Observation("silver_quality")
+    _replace(refine.clean_events(bronze).observe(observed, *quality.rule_counts(rules)), silver_path)
+    silver = read_any(spark, silver_path)
+    report = record_report(spark, quality.report_from_counts(spark, observed.get, rules), report_path)
+    failed = report.where(~F.col("success")).count()
+    if failed:
+        raise QualityGateError(report, failed)
     gold_rebuild(spark, silver, gold)
     return report
 

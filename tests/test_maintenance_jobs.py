@@ -229,3 +229,16 @@ def test_lake_folders_of_either_layout(spark, tmp_path, sf001):
     a = lake.product_sales(spark, folder_lake)
     b = lake.product_sales(spark, sf001)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_observed_report_equals_a_report_over_written_silver(spark, tmp_path, odd):
+    from cartwheel.operators import quality
+    bronze = spark.read.parquet(os.path.join(odd, "bronze_events.parquet"))
+    try:
+        batch.gated_refresh(spark, bronze, str(tmp_path / "silver"), batch.GoldPaths(str(tmp_path / "gold")),
+                            str(tmp_path / "report"))
+        observed = None
+    except batch.QualityGateError as failed:
+        observed = sorted(map(tuple, failed.report.collect()))
+    written = sorted(map(tuple, quality.quality_report(spark.read.parquet(str(tmp_path / "silver"))).collect()))
+    assert observed == written
