@@ -35,17 +35,19 @@ def distinct_count(col: str, exact: bool, rsd: float = DEFAULT_RSD) -> Column:
     return F.count_distinct(F.col(col)) if exact else F.approx_count_distinct(col, rsd)
 
 
-def hourly_category_sales(purchases: DataFrame, exact: bool = False) -> DataFrame:
+def hourly_category_sales(purchases: DataFrame, exact: bool = False,
+                          rsd: float = DEFAULT_RSD) -> DataFrame:
     """Revenue, transactions and distinct buyers per UTC hour and category.
 
-    Purchases without a time form one group with null hour bounds.
+    Purchases without a time form one group with null hour bounds. ``rsd``
+    is the relative standard error of the buyer estimate.
     """
     return purchases.groupBy(
         F.date_trunc("hour", "event_timestamp").alias("hour_start"), F.col("category"),
     ).agg(
         exact_sum("price").alias("total_revenue"),
         F.count(F.lit(1)).alias("total_transactions"),
-        distinct_count("user_id", exact).alias("unique_buyers"),
+        distinct_count("user_id", exact, rsd).alias("unique_buyers"),
     ).select(
         "hour_start",
         (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
@@ -61,12 +63,15 @@ def product_sales(purchases: DataFrame) -> DataFrame:
     )
 
 
-def user_stats(purchases: DataFrame, exact: bool = False) -> DataFrame:
-    """Spend, purchase count and distinct sessions with a purchase, per user."""
+def user_stats(purchases: DataFrame, exact: bool = False, rsd: float = DEFAULT_RSD) -> DataFrame:
+    """Spend, purchase count and distinct sessions with a purchase, per user.
+
+    ``rsd`` is the relative standard error of the session estimate.
+    """
     return purchases.groupBy("user_id").agg(
         exact_sum("price").alias("total_spend"),
         F.count(F.lit(1)).alias("purchase_count"),
-        distinct_count("session_id", exact).alias("session_count"),
+        distinct_count("session_id", exact, rsd).alias("session_count"),
     )
 
 

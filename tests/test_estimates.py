@@ -32,3 +32,11 @@ def test_estimates_within_bound(spark, folder, request):
 def test_stream_estimates_within_bound(spark, sf01):
     check(lake_streams.gold_stream(spark, sf01), lake_streams.gold_stream_exact(spark, sf01),
           ["hour_start", "category"], "unique_buyers")
+
+
+def test_tighter_error_is_passed_through(spark, sf01):
+    from cartwheel.operators import sales
+    from cartwheel.sources.lake import read_table
+    purchases = sales.purchases_only(read_table(spark, sf01, "silver_events"))
+    text = sales.user_stats(purchases, rsd=0.01)._jdf.queryExecution().optimizedPlan().toString()
+    assert "0.01" in text
