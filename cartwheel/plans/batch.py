@@ -2,9 +2,10 @@
 
 Each job takes DataFrames or paths and the locations it writes, so the same
 code runs on a laptop folder and on shared storage. Tables are Parquet
-datasets replaced as a whole (``mode("overwrite")``), which makes every job
-safe to rerun. Exports and per-rule reports are written by the executors;
-only small verdicts reach the driver.
+folders or catalog tables, replaced as a whole -- or, for tables laid out by
+event date, day by day -- which makes every job safe to rerun. Exports and
+per-rule reports are written by the executors; only small verdicts reach the
+driver.
 """
 
 from __future__ import annotations
