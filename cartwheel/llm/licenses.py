@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -81,10 +82,12 @@ def _templates(notices: list[tuple[str, str]], shingle: int) -> dict[int, dict[i
 def _candidates(shingles: np.ndarray, groups: dict[int, list[tuple[str, np.ndarray]]]) -> set[tuple[int, int, int]]:
     """Templates and windows that share the smallest hash of a band: shingles of the template, start of the window, place in the group."""
     found = set()
-    for factor in _FACTORS if len(shingles) else ():
+    for band, factor in enumerate(_FACTORS if len(shingles) else ()):
         order = shingles * factor
         for block, templates in groups.items():
-            smallest = np.minimum.reduceat(order, np.arange(0, len(order), block)) if block > 1 else order
+            if band and block == 1:  # a single shingle is the smallest in every band
+                continue
+            smallest = _smallest_of_blocks(order, block)
             for i, (_, own) in enumerate(templates):
                 # A window is a block and the next one.
                 at = np.flatnonzero(smallest == (own * factor).min())
@@ -92,6 +95,13 @@ def _candidates(shingles: np.ndarray, groups: dict[int, list[tuple[str, np.ndarr
     return found
 
 
+def _smallest_of_blocks(order: np.ndarray, block: int) -> np.ndarray:
+    whole = len(order) // block * block
+    rows = order[:whole].reshape(-1, block)
+    smallest = reduce(np.minimum, rows.T) if block <= 8 else rows.min(axis=1)
+    return smallest if whole == len(order) else np.append(smallest, order[whole:].min())
+
+
 def _verify(words: Words, shingles: np.ndarray, length: int, at: int, size: int, template: tuple[str, np.ndarray], containment: float, found: list[list[dict]]) -> None:
     """Count the template's shingles within the window, for each text that it touches."""
     name, own = template

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 21
-_SLICE = 1 << 20
+_SLICE = 1 << 17
 
 #: True for the bytes that belong to words: all but the ASCII white space.
 VISIBLE = np.ones(256, dtype=bool)
