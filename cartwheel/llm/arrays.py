@@ -19,6 +19,12 @@ def group_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
 
 
+def runs(values: np.ndarray) -> list[slice]:
+    """The runs of equal values in a sorted array."""
+    starts = group_starts(values).tolist()
+    return [slice(a, b) for a, b in zip(starts, [*starts[1:], len(values)][: len(starts)], strict=True)]
+
+
 def part_bits(total_bytes: int, part_bytes: int) -> int:
     """Leading hash bits that deal so many bytes into parts of about part_bytes."""
     return max(1, (max(1, total_bytes) // part_bytes).bit_length())

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.arrays import group_starts, packed, part_bits, unpacked
+from cartwheel.llm.arrays import group_starts, packed, part_bits, runs, unpacked
 from cartwheel.llm.graphs import components
 from cartwheel.llm.tables import broadcast_if_small, schema_of, stored
 from cartwheel.llm.words import VISIBLE, mix, windows, word_blocks
@@ -150,9 +150,8 @@ def _dealt_keys(shingle: int, percent: int, whole_cells: bool, bits: int) -> Cal
         order = np.argsort(keys, kind="stable")
         keys, owners = keys[order], owners[order]
         parts = (keys >> np.uint64(64 - bits)).astype(np.int32)
-        starts = group_starts(parts)
-        cuts = [slice(a, b) for a, b in zip(starts, np.append(starts[1:], len(parts)), strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array(parts[starts]), *(pa.array([packed(x[c]) for c in cuts], pa.binary()) for x in (keys, owners))], names=["part", "keys", "ids"])
+        cuts = runs(parts)
+        return pa.RecordBatch.from_arrays([pa.array([parts[c.start] for c in cuts], pa.int32()), *(pa.array([packed(x[c]) for c in cuts], pa.binary()) for x in (keys, owners))], names=["part", "keys", "ids"])
 
     def dealt_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, ids, count, seen = [], [], 0, set()
@@ -226,13 +225,12 @@ def _possible_links(percent: int) -> Callable[[pa.Table], pa.Table]:
         tile, ids, sizes = (table.column(c).to_numpy() for c in ("tile", "id", "n"))
         bits = np.frombuffer(b"".join(x.as_buffer() for x in table.column("bits")), np.uint64).reshape(-1, BITMAP_BITS // 64)
         order = np.lexsort((ids, tile))
-        starts = group_starts(tile[order])
         links: set[tuple[int, int]] = set()
-        for a, b in zip(starts, np.append(starts[1:], len(order)), strict=True):
-            own = order[a:b]
-            if b - a > 1:
+        for run in runs(tile[order]):
+            own = order[run]
+            if len(own) > 1:
                 own_bits, own_sizes, own_ids = bits[own], sizes[own].astype(np.int64), ids[own]
-                links.update((int(own_ids[i]), int(own_ids[j])) for i, j in _linked(b - a, lambda i, others: _within(own_bits, own_sizes, percent, i, others)))
+                links.update((int(own_ids[i]), int(own_ids[j])) for i, j in _linked(len(own), lambda i, others: _within(own_bits, own_sizes, percent, i, others)))
         return _links_table(sorted(links))
 
     return possible
@@ -252,12 +250,11 @@ def _exact_links(percent: int) -> Callable[[pa.Table], pa.Table]:
     def exact(table: pa.Table) -> pa.Table:
         family, ids = table.column("family").to_numpy(), table.column("id").to_numpy()
         order = np.lexsort((ids, family))
-        starts = group_starts(family[order])
         column = table.column("shingles").combine_chunks()
         links = []
-        for a, b in zip(starts, np.append(starts[1:], len(order)), strict=True):
-            own_ids = ids[order[a:b]]
-            sets = [unpacked(column[int(i)].as_buffer()) for i in order[a:b]]
+        for run in runs(family[order]):
+            own_ids = ids[order[run]]
+            sets = [unpacked(column[int(i)].as_buffer()) for i in order[run]]
             sizes = np.array([len(x) for x in sets])
             bits = np.stack([np.packbits(np.bincount((x >> np.uint64(8)).astype(np.int64) % BITMAP_BITS, minlength=BITMAP_BITS) & 1).view(np.uint64) for x in sets])
 

@@ -14,6 +14,8 @@ from cartwheel.llm.words import mix
 
 #: Dimensions that vectors are projected to, bits of each, and vectors in a block of a curve.
 DIMS, BITS, BLOCK_ROWS = 4, 10, 50_000
+#: A query meets so many rows at least, which is all of a small table.
+LEAST_ROWS = 1000
 _ID_BITS = 62 - DIMS * BITS
 
 
@@ -22,7 +24,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 8,
 
     Each of several curves projects all vectors at random, shifts them, and orders them by their place
     on a Hilbert curve. The order is cut into blocks, and a query meets the blocks around its own, `share`
-    of the order in all. The best of all curves merge. Vectors of different lengths get one more
+    of the order in all (but no fewer than LEAST_ROWS). The best of all curves merge. Vectors of different lengths get one more
     dimension in which those of largest inner product are the nearest. Vectors without any
     structure need a large share for a given recall, so the work is that part of comparing all
     queries with all rows; vectors in clusters do with less.
@@ -40,7 +42,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 8,
     blocks = max(16, -(-count // BLOCK_ROWS))
     keys = rows.mapInArrow(_curve_keys(dims, longest, curves), "curve int, key long")
     cuts = keys.groupBy("curve").agg(F.percentile_approx("key", [i / blocks for i in range(1, blocks)], 20 * blocks).alias("cuts")).collect() if count else []
-    dealt = rows.mapInArrow(_to_blocks(dims, longest, {r["curve"]: np.array(r["cuts"]) for r in cuts}, blocks, max(1, round(share * blocks / 2))),
+    dealt = rows.mapInArrow(_to_blocks(dims, longest, {r["curve"]: np.array(r["cuts"]) for r in cuts}, blocks, min(blocks, 2 * round(max(share, LEAST_ROWS / max(1, count)) * blocks / 2) + 1)),
                             schema_of([rows.schema["id"], rows.schema["vector"]], "query boolean, block int"))
     best = dealt.groupBy("block").applyInArrow(_best_of_block(dims, k), "query_id long, vec_id long, score double")
     # A pair that several curves have found may differ in the last bit.
@@ -74,8 +76,8 @@ def _curve_keys(dims: int, longest: float, curves: int) -> Callable[[Iterator[pa
     return curve_keys
 
 
-def _to_blocks(dims: int, longest: float, cuts: dict[int, np.ndarray], blocks: int, reach: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every row to its block on each curve, and every query to the blocks within reach of its own."""
+def _to_blocks(dims: int, longest: float, cuts: dict[int, np.ndarray], blocks: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every row to its block on each curve, and every query to as many blocks around its own as width says."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,8 +85,8 @@ def _to_blocks(dims: int, longest: float, cuts: dict[int, np.ndarray], blocks: i
             queries = np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False))
             for curve, edges in cuts.items():
                 own = np.searchsorted(edges, _keys(vectors, ids, longest, curve, False))
-                center = np.clip(np.searchsorted(edges, _keys(vectors[queries], ids[queries], longest, curve, True)), reach, blocks - 1 - reach)
-                met = center[:, None] + np.arange(-reach, reach + 1)
+                center = np.searchsorted(edges, _keys(vectors[queries], ids[queries], longest, curve, True))
+                met = np.clip(center - width // 2, 0, blocks - width)[:, None] + np.arange(width)
                 rows = np.concatenate([np.arange(len(ids)), np.repeat(queries, met.shape[1])])
                 taken = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(np.arange(len(rows)) >= len(ids)), pa.array((curve * blocks + np.concatenate([own, met.ravel()])).astype(np.int32))],

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.arrays import group_starts, packed, part_bits, unpacked
+from cartwheel.llm.arrays import group_starts, packed, part_bits, runs, unpacked
 from cartwheel.llm.tables import broadcast_if_small, schema_of, stored
 from cartwheel.llm.words import VISIBLE, mix, text_bytes, windows, word_blocks
 
@@ -107,9 +107,8 @@ def _by_node(paths: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np
 
 def _rows_by_part(paths: np.ndarray, ids: np.ndarray, places: np.ndarray, bits: int) -> pa.RecordBatch:
     parts = (paths >> np.uint64(64 - bits)).astype(np.int32)
-    starts = group_starts(parts)
-    cuts = [slice(a, b) for a, b in zip(starts, np.append(starts[1:], len(parts)), strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(parts[starts]), *(pa.array([packed(x[c]) for c in cuts], pa.binary()) for x in (paths, ids, places))], names=["part", "paths", "ids", "places"])
+    cuts = runs(parts)
+    return pa.RecordBatch.from_arrays([pa.array([parts[c.start] for c in cuts], pa.int32()), *(pa.array([packed(x[c]) for c in cuts], pa.binary()) for x in (paths, ids, places))], names=["part", "paths", "ids", "places"])
 
 
 def _by_bucket(ids: np.ndarray, places: np.ndarray, bits: int) -> list[tuple[int, bytes, bytes]]:
@@ -117,8 +116,7 @@ def _by_bucket(ids: np.ndarray, places: np.ndarray, bits: int) -> list[tuple[int
     buckets = (mix(ids.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
     order = np.lexsort((places, ids, buckets))
     buckets, ids, places = buckets[order], ids[order], places[order]
-    starts = group_starts(buckets)
-    return [(int(buckets[a]), packed(ids[a:b]), packed(places[a:b])) for a, b in zip(starts, np.append(starts[1:], len(ids)), strict=True)]
+    return [(int(buckets[c.start]), packed(ids[c]), packed(places[c])) for c in runs(buckets)]
 
 
 def _column(table: pa.Table, name: str) -> np.ndarray:
