@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import once_per_worker, schema_of
-from cartwheel.llm.words import ALPHANUMERIC
+from cartwheel.llm.words import ALPHANUMERIC, small_batches
 
 #: Text of test items that goes into one automaton. It takes some 350 times as much memory in each Python worker.
 AUTOMATON_TEXT_BYTES = 500_000
@@ -79,7 +79,7 @@ def _built(patterns: dict[str, tuple[int, set[str]]]) -> ahocorasick.Automaton |
 def _scan(patterns: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = once_per_worker("contamination", patterns, _built)
-        for batch in batches:
+        for batch in small_batches(batches):
             before = batch.column(3).to_pylist() if batch.num_columns > 2 else None
             items = batch.column(4).to_pylist() if before else [[] for _ in range(len(batch))]
             runs = batch.column(5).to_pylist() if before else [[] for _ in range(len(batch))]

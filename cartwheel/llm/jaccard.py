@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.arrays import group_starts, packed, part_bits, runs, unpacked
 from cartwheel.llm.graphs import components
 from cartwheel.llm.tables import broadcast_if_small, schema_of, stored
-from cartwheel.llm.words import VISIBLE, mix, windows, word_blocks
+from cartwheel.llm.words import VISIBLE, mix, small_batches, windows, word_blocks
 
 #: Keys that a task sorts at a time; text whose keys go to one task; shingles that are compared in one task.
 SORTED_AT_ONCE, PART_TEXT_BYTES, TILE_SHINGLES = 1 << 20, 16 << 20, 4 << 20
@@ -86,7 +86,7 @@ def _document_sets(batch_texts: pa.Array, shingle: int) -> Iterator[tuple[int, n
 
 def _summaries(shingle: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             n, sums, thin = np.zeros(len(batch), np.int32), np.zeros((2, len(batch)), np.uint64), np.zeros(len(batch), bool)
             bits = np.zeros((len(batch), BITMAP_BITS // 8), np.uint8)
             for row, own in _document_sets(batch.column(1), shingle):
@@ -155,7 +155,7 @@ def _dealt_keys(shingle: int, percent: int, whole_cells: bool, bits: int) -> Cal
 
     def dealt_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, ids, count, seen = [], [], 0, set()
-        for batch in batches:
+        for batch in small_batches(batches):
             all_ids = batch.column(0).to_numpy()
             for row, own in _document_sets(batch.column(1), shingle):
                 same = (len(own), int(own.sum()))
@@ -238,7 +238,7 @@ def _possible_links(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 def _sorted_sets(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sorted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = list(_document_sets(batch.column(3), shingle))
             kept = batch.take(pa.array([row for row, _ in found], pa.int64()))
             yield pa.RecordBatch.from_arrays([*kept.columns[:3], pa.array([packed(own) for _, own in found], pa.binary())], names=["tile", "family", "id", "shingles"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import schema_of
-from cartwheel.llm.words import ALPHANUMERIC, Words, windows, word_blocks
+from cartwheel.llm.words import ALPHANUMERIC, Words, small_batches, windows, word_blocks
 
 #: Common notices by the SPDX identifier of their license.
 NOTICES = [
@@ -54,7 +54,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
 def _scan(notices: list[tuple[str, str]], containment: float, shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _templates(notices, shingle)
-        for batch in batches:
+        for batch in small_batches(batches):
             found: list[list[dict]] = [[] for _ in range(len(batch))]
             for words in word_blocks(batch.column(1), ALPHANUMERIC, fold=True):
                 for length, groups in templates.items():

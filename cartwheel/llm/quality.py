@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import schema_of, stored
-from cartwheel.llm.words import VISIBLE, group_counts, word_blocks
+from cartwheel.llm.words import VISIBLE, group_counts, small_batches, word_blocks
 
 #: What the text view knows of a document, from its words alone.
 TEXT_VIEW = ["words", "distinct_words", "top_word", "repeats", "word_length", "long_words", "capitals"]
@@ -79,7 +79,7 @@ def _sure(score: str, confident: float) -> Column:
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     letters = np.array([chr(b).isalnum() and b < 128 or b >= 128 for b in range(256)])
-    for batch in batches:
+    for batch in small_batches(batches):
         out = np.zeros((len(_STATS), len(batch)))
         for words in word_blocks(batch.column(1), VISIBLE, fold=True):
             for row in range(words.rows):

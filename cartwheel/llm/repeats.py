@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import group_starts, packed, part_bits, runs, unpacked
 from cartwheel.llm.tables import broadcast_if_small, schema_of, stored
-from cartwheel.llm.words import VISIBLE, mix, text_bytes, windows, word_blocks
+from cartwheel.llm.words import VISIBLE, mix, small_batches, text_bytes, windows, word_blocks
 
 #: Suffixes that a task sorts at a time, and text whose suffixes make one subtree.
-SORTED_AT_ONCE, SUBTREE_TEXT_BYTES = 1 << 20, 8 << 20
+SORTED_AT_ONCE, SUBTREE_TEXT_BYTES = 1 << 19, 4 << 20
 
 _PARTS = "part int, paths binary, ids binary, places binary"
 _REPEATS = "bucket int, ids binary, places binary"
@@ -76,7 +76,7 @@ def _suffixes(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             all_ids, variants = batch.column(0).to_numpy(), batch.column(2).to_numpy().astype(np.int64)
             for words in word_blocks(batch.column(1), VISIBLE):
                 paths = windows(words.hashes, window)
@@ -152,7 +152,7 @@ def _joined_up(window: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         n_words, n_removed = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
         kept = batch.column(1)
         changed: dict[int, bytes] = {}

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import once_per_worker, schema_of
+from cartwheel.llm.words import small_batches
 
 _KNOWN_WORDS = 500_000
 _CONTROLS = re.compile("[\x1c-\x1f]")
@@ -140,7 +141,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048, id_col
 def _count(file_json: pyspark.Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = once_per_worker("token counts", file_json, MergeCounter)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, tokens = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             for i, text in enumerate(batch.column(1)):
                 if text.is_valid:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import schema_of, stored
-from cartwheel.llm.words import ALPHANUMERIC, Words, mix, windows, word_blocks
+from cartwheel.llm.words import ALPHANUMERIC, Words, mix, small_batches, windows, word_blocks
 
 #: Words share this many slots by their hashes, so that the model has one size for any corpus.
 SLOTS = 1 << 18
@@ -100,7 +100,7 @@ def _without_copies(texts: DataFrame) -> DataFrame:
 
 
 def _smallest_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         smallest = np.zeros((4, len(batch)), np.uint64)
         for words in word_blocks(batch.column(batch.schema.get_field_index("text")), ALPHANUMERIC, fold=True):
             for row in range(words.rows):
@@ -162,7 +162,7 @@ def _slots(words: Words) -> np.ndarray:
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with a word in each slot: clean, toxic and all; one set of counts a task."""
     counts, documents = np.zeros((3, SLOTS), np.int64), np.zeros(3, np.int64)
-    for batch in batches:
+    for batch in small_batches(batches):
         labels = batch.column(1).to_numpy()
         documents += [(labels == 0).sum(), (labels == 1).sum(), (labels < 0).sum()]
         for words in word_blocks(batch.column(0), ALPHANUMERIC, fold=True):
@@ -189,7 +189,7 @@ def _with_segments(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _find_segments(weights: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             n_words = np.zeros(len(batch), np.int64)
             segments: list[list[dict]] = [[] for _ in range(len(batch))]
             for words in word_blocks(batch.column(1), ALPHANUMERIC, fold=True):

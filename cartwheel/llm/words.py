@@ -54,6 +54,14 @@ class Words:
         return np.repeat(np.arange(self.rows), np.diff(self.bounds))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches of a task in smaller ones, so that a worker holds little besides its input; unused memory goes back to the system."""
+    for batch in batches:
+        for at in range(0, max(1, len(batch)), rows):
+            yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
