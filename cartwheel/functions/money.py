@@ -4,8 +4,9 @@ Prices are doubles holding whole cents. Summing doubles directly gives
 order-dependent noise (a partial sum per task, merged in arrival order), so
 every revenue figure is summed as an integer number of cents -- exact, and a
 plain ``bigint`` add inside generated code -- and converted to a double once.
-A group with a NaN price reports NaN, as IEEE arithmetic would; infinities
-likewise fall back to the double sum.
+A group with a NaN price reports NaN, as IEEE arithmetic would; infinities,
+and prices or sums beyond what a bigint of cents holds, likewise fall back to
+the double sum, so no price that a client sends can end a job.
 """
 
 from __future__ import annotations
@@ -15,27 +16,29 @@ from pyspark.sql import functions as F
 
 # Prices carry at most this many decimal places.
 MONEY_SCALE = 2
+# Beyond this a double no longer holds every cent.
+LARGEST_PRICE = 1e13
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_finite(price: Column | str) -> Column:
-    p = _col(price)
-    return ~(F.isnan(p) | (F.abs(p) == F.lit(float("inf"))))
+def is_countable(price: Column | str) -> Column:
+    """False for NaN, infinities and prices too large for exact cents."""
+    return F.abs(_col(price)) < F.lit(LARGEST_PRICE)
 
 
 def to_units(price: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """Price -> integer count of the smallest money unit; null if not finite."""
+    """Price -> integer count of the smallest money unit; null if it cannot be counted."""
     p = _col(price)
-    return F.when(is_finite(p), F.round(p * F.lit(10 ** scale)).cast("bigint"))
+    return F.when(is_countable(p), F.round(p * F.lit(10 ** scale)).cast("bigint"))
 
 
 def has_non_finite(price: Column | str) -> Column:
-    """Aggregate: true when any non-null price of the group is NaN or infinite."""
+    """Aggregate: true when any non-null price of the group is NaN, infinite or too large to count."""
     p = _col(price)
-    return F.max(F.when(p.isNotNull(), ~is_finite(p)))
+    return F.max(F.when(p.isNotNull(), ~is_countable(p)))
 
 
 def exact_sum(price: Column | str, scale: int = MONEY_SCALE, skip_nan: bool = False) -> Column:
@@ -46,10 +49,10 @@ def exact_sum(price: Column | str, scale: int = MONEY_SCALE, skip_nan: bool = Fa
     out instead. A group without prices gives null.
     """
     p = _col(price)
-    cents = F.sum(to_units(p, scale)).cast("double") / F.lit(float(10 ** scale))
     if skip_nan:
-        return cents
-    return F.when(F.coalesce(has_non_finite(p), F.lit(False)), F.sum(p)).otherwise(cents)
+        p = F.when(~F.isnan(p) & (F.abs(p) < F.lit(float("inf"))), p)
+    cents = F.try_sum(to_units(p, scale)).cast("double") / F.lit(float(10 ** scale))
+    return F.when(F.coalesce(has_non_finite(p), F.lit(False)), F.sum(p)).otherwise(F.coalesce(cents, F.sum(p)))
 
 
 
@@ -60,11 +63,11 @@ def money_parts(price: Column | str, scale: int = MONEY_SCALE, prefix: str = "")
     turns a group of such rows into the same value :func:`exact_sum` gives.
     """
     p = _col(price)
-    return [F.sum(to_units(p, scale)).alias(f"{prefix}units"), F.sum(p).alias(f"{prefix}double_sum"),
+    return [F.try_sum(to_units(p, scale)).alias(f"{prefix}units"), F.sum(p).alias(f"{prefix}double_sum"),
             F.coalesce(has_non_finite(p), F.lit(False)).alias(f"{prefix}non_finite")]
 
 
 def merge_money(scale: int = MONEY_SCALE, prefix: str = "") -> Column:
     """Aggregate over rows of :func:`money_parts`: the exact sum as a double."""
-    exact = F.sum(f"{prefix}units").cast("double") / F.lit(float(10 ** scale))
-    return F.when(F.bool_or(f"{prefix}non_finite"), F.sum(f"{prefix}double_sum")).otherwise(exact)
+    exact = F.try_sum(f"{prefix}units").cast("double") / F.lit(float(10 ** scale))
+    return F.when(F.bool_or(f"{prefix}non_finite"), F.sum(f"{prefix}double_sum")).otherwise(F.coalesce(exact, F.sum(f"{prefix}double_sum")))

@@ -86,33 +86,9 @@ def expired_files(snapshots: DataFrame, snapshot_files: DataFrame, cutoff: dt.da
         .select("file_path", "table_name", "file_size_bytes")
 
 
-def warehouse_root(snapshots: DataFrame, snapshot_files: DataFrame, sample: int = 50) -> str | None:
-    """The storage folder that holds the table folders ``<ns>/<table>/``.
-
-    Read off referenced files: a file of table ``ns.t`` lies under
-    ``<root>/ns/t/``. A few referenced files are taken with ``limit`` (no
-    shuffle), their snapshots' table names are looked up with a filter, and
-    at most ``sample`` rows reach the driver. None when no file can be placed.
-    """
-    files = snapshot_files.select("snapshot_id", "file_path").limit(sample).collect()
-    ids = sorted({r.snapshot_id for r in files})
-    names = {r.snapshot_id: r.table_name for r in
-             snapshots.where(F.col("snapshot_id").isin(ids)).select("snapshot_id", "table_name").collect()}
-    for row in files:
-        table = names.get(row.snapshot_id)
-        if table and "." in table:
-            folder = "/" + table.replace(".", "/", 1) + "/"
-            cut = row.file_path.find(folder)
-            if cut >= 0:
-                return row.file_path[:cut]
-    return None
-
-
-def _locate(path: Column, root: str | None) -> tuple[Column, Column]:
+def _locate(path: Column, root: str) -> tuple[Column, Column]:
     """(table name, path inside the table folder) of a stored file."""
-    if root is None:
-        return F.lit(None).cast("string"), path
-    pattern = "^" + re.escape(root) + r"/([^/]+)/([^/]+)/(.*)$"
+    pattern = "^" + re.escape(root.rstrip("/")) + r"/([^/]+)/([^/]+)/(.*)$"
     ns = F.regexp_extract(path, pattern, 1)
     table = F.when(ns != "", F.concat(ns, F.lit("."), F.regexp_extract(path, pattern, 2)))
     inside = F.when(ns != "", F.regexp_extract(path, pattern, 3)).otherwise(path)
@@ -120,12 +96,13 @@ def _locate(path: Column, root: str | None) -> tuple[Column, Column]:
 
 
 def orphan_files(listing: DataFrame, snapshot_files: DataFrame, older_than: dt.datetime | str,
-                 root: str | None, with_table: bool = False) -> DataFrame:
+                 root: str, with_table: bool = False) -> DataFrame:
     """Stored files no snapshot references, modified before ``older_than``.
 
     Files in hidden folders or with hidden names inside a table folder
     (a segment starting with ``_`` or ``.``, such as ``_temporary``) are
-    skipped: they belong to writers still at work.
+    skipped: they belong to writers still at work. Table ``ns.t`` lies under
+    ``<root>/ns/t/``.
     """
     referenced = snapshot_files.select("file_path").distinct()
     table, inside = _locate(F.col("file_path"), root)
@@ -155,9 +132,9 @@ def compaction_plan(snapshots: DataFrame, snapshot_files: DataFrame,
     large = F.col("size") > F.lit(LARGE_FRACTION * target_bytes)
     per_table = files.groupBy("table_name", "snapshot_id").agg(
         F.count(F.lit(1)).alias("files_before"),
-        F.sum("size").alias("bytes_before"),
+        F.try_sum("size").alias("bytes_before"),
         F.count_if(small | large).alias("candidate_files"),
-        F.coalesce(F.sum(F.when(small | large, F.col("size"))), F.lit(0)).alias("candidate_bytes"),
+        F.try_sum(F.when(small | large, F.col("size")).otherwise(0)).alias("candidate_bytes"),
         F.bool_or(large).alias("any_large"))
     rewrite = (F.col("candidate_files") >= MIN_CANDIDATES) | F.col("any_large")
     rewritten = F.greatest(F.lit(1), F.ceil(F.col("candidate_bytes") / F.lit(float(target_bytes))))
@@ -176,17 +153,16 @@ def compaction_plan(snapshots: DataFrame, snapshot_files: DataFrame,
 
 def table_maintenance(snapshots: DataFrame, snapshot_files: DataFrame, listing: DataFrame,
                       cutoff: dt.datetime | str, older_than: dt.datetime | str,
-                      root: str | None = None,
+                      root: str,
                       target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """One row per table: snapshots and files expiry would remove, orphans in
     its folder, and file counts before and after compaction.
 
     All tables are audited together as set-based steps, so one table's
-    volume cannot hold up the others. ``status`` is ``ok`` for every table
-    audited; nothing is deleted.
+    volume cannot hold up the others. ``status`` is ``failed`` for a table
+    whose sizes do not add up to a number, and ``ok`` for the rest, which keep
+    their figures; nothing is deleted.
     """
-    if root is None:
-        root = warehouse_root(snapshots, snapshot_files)
     tables = snapshots.select("table_name").distinct()
     n_snap = expired_snapshots(snapshots, cutoff).groupBy("table_name") \
         .agg(F.count(F.lit(1)).alias("expired_snapshots"))
@@ -196,7 +172,7 @@ def table_maintenance(snapshots: DataFrame, snapshot_files: DataFrame, listing:
         .where(F.col("table_name").isNotNull()).groupBy("table_name") \
         .agg(F.count(F.lit(1)).alias("orphan_files"))
     compaction = compaction_plan(snapshots, snapshot_files, target_bytes) \
-        .select("table_name", "files_before", "files_after")
+        .select("table_name", "files_before", "files_after", "bytes_before")
     joined = tables.join(n_snap, "table_name", "left").join(n_files, "table_name", "left") \
         .join(n_orphans, "table_name", "left").join(compaction, "table_name", "left")
     zero = F.lit(0).cast("bigint")
@@ -207,9 +183,23 @@ def table_maintenance(snapshots: DataFrame, snapshot_files: DataFrame, listing:
         F.coalesce("orphan_files", zero).alias("orphan_files"),
         F.coalesce("files_before", zero).alias("files_before"),
         F.coalesce("files_after", zero).alias("files_after"),
-        F.lit("ok").alias("status"))
+        F.when(F.col("files_before").isNotNull() & F.col("bytes_before").isNull(), "failed").otherwise("ok").alias("status"))
 
 
 def compaction_file_count(input_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Number of output files for a compaction of ``input_bytes``."""
     return max(1, math.ceil(input_bytes / target_bytes))
+
+
+def missing_files(snapshots: DataFrame, snapshot_files: DataFrame, listing: DataFrame) -> DataFrame:
+    """Files that snapshots reference but storage no longer holds.
+
+    ``in_current`` tells that a table's current snapshot lists the file, so
+    reading the table today fails. Listings of unknown snapshots are ignored.
+    """
+    current = current_snapshots(snapshots).select(F.col("current_snapshot_id").alias("snapshot_id"), F.lit(True).alias("current"))
+    known = snapshots.select("snapshot_id", "table_name").join(current, "snapshot_id", "left")
+    missing = snapshot_files.join(listing.select("file_path"), "file_path", "left_anti").join(known, "snapshot_id")
+    return missing.groupBy("file_path").agg(
+        F.min("table_name").alias("table_name"), F.count_distinct("snapshot_id").alias("snapshot_count"),
+        F.coalesce(F.bool_or("current"), F.lit(False)).alias("in_current"), F.max("record_count").alias("record_count"))

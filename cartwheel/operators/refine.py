@@ -10,43 +10,28 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.functions.times import event_date_from_text, parse_event_time
 from cartwheel.sources.schemas import BRONZE_SCHEMA, EVENT_FIELDS
 
 
 def _not_a_price(text: Column, price: Column) -> Column:
-    # The JSON reader also turns a quoted "Infinity" into a double; only a
-    # JSON number (or the quoted "NaN") is a price. The raw token is looked at
-    # only for the rare infinite value.
-    return (F.abs(price) == F.lit(float("inf"))) & ~F.get_json_object(
-        text, "$.price").rlike(r"^\s*[-+]?[0-9]")
-
-
-def _ends_as_object(text: Column) -> Column:
-    # The JSON reader stops after the first complete value and ignores what
-    # follows; a payload is one object only if nothing but white space follows
-    # its closing brace. The last character settles almost every payload; only
-    # text ending in white space needs the pattern.
-    last = F.substring(text, -1, 1)
-    return F.when(last == F.lit("}"), F.lit(True)) \
-        .when(last.isin(" ", "\t", "\r", "\n"), text.rlike(r"\}[ \t\r\n]*$")) \
-        .otherwise(F.lit(False))
-
-
-def decode_payload(payload: Column) -> Column:
-    """UTF-8 JSON payload -> struct of the nine Bronze fields.
-
-    Decoding uses the fixed schema with exact, case-sensitive names and
-    ignores unknown names. Anything that is not one JSON object (broken,
-    truncated or empty text, ``null``, an array) gives a struct of nulls. A
-    non-string value in a text field keeps its JSON text; a price that is not
-    a JSON number gives null, except the quoted ``"NaN"``, which gives NaN.
-    """
-    text = payload.cast("string")
-    decoded = F.when(_ends_as_object(text), F.from_json(text, BRONZE_SCHEMA))
-    price = decoded.getField("price")
-    return decoded.withField("price", F.when(~_not_a_price(text, price), price))
+    # The JSON reader also turns a quoted "Infinity" and a bare NaN into a
+    # double; only a JSON number or the quoted "NaN" is a price. The raw token
+    # is looked at only for these rare values.
+    infinite = (F.abs(price) == F.lit(float("inf"))) & ~F.get_json_object(text, "$.price").rlike(r"^\s*[-+]?[0-9]")
+    return infinite | (F.isnan(price) & ~text.rlike(r'"price"\s*:\s*"NaN"'))
+
+
+def _one_object(text: Column) -> Column:
+    # The JSON reader stops after the first complete value, so the text is read
+    # as the one element of an array: anything after it breaks the array or
+    # adds elements. A payload must open with its brace for the same reason.
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(BRONZE_SCHEMA), {"allowSingleQuotes": "false"})
+    opened = text.rlike(r"^[ \t\r\n]*\{")
+    # The function's argument stands for the parsed rows, so the text is parsed once.
+    return F.transform(F.array(rows), lambda found: F.when(opened & (F.size(found) == 1), found[0]))
 
 
 def decode_events(messages: DataFrame, value_col: str = "msg_value",
@@ -61,8 +46,7 @@ def decode_events(messages: DataFrame, value_col: str = "msg_value",
     """
     keep = keep or []
     text = F.col(value_col).cast("string")
-    parsed = F.when(_ends_as_object(text), F.from_json(text, BRONZE_SCHEMA))
-    decoded = messages.select(*keep, text.alias("_payload"), F.inline(F.array(parsed)))
+    decoded = messages.select(*keep, text.alias("_payload"), F.inline(_one_object(text)))
     fixed = F.when(~F.coalesce(_not_a_price(F.col("_payload"), F.col("price")), F.lit(False)),
                    F.col("price"))
     return decoded.select(*keep, *[fixed.alias(n) if n == "price" else F.col(n) for n in EVENT_FIELDS])

@@ -172,10 +172,11 @@ def session_summary(silver: DataFrame) -> DataFrame:
 def revenue_reconcile(purchases: DataFrame) -> DataFrame:
     """One row checking that the Gold aggregates account for the same revenue.
 
-    NaN prices are left out of every sum. Each Gold result is summed in whole
+    Prices that are no amounts of money (NaN, infinite, or too large to count
+    in cents) are left out of every sum. Each Gold result is summed in whole
     cents, so agreement is checked exactly.
     """
-    finite = purchases.where(~F.isnan("price"))
+    finite = purchases.where(to_units("price").isNotNull())
     cents = to_units("total_revenue")
     total = finite.select(F.sum(to_units("price")).alias("c")).scalar()
     hourly = hourly_category_sales(finite).select(F.sum(cents).alias("c")).scalar()
@@ -265,3 +266,15 @@ def category_funnel(silver: DataFrame) -> DataFrame:
         rate("carts", "views").alias("view_to_cart"),
         rate("purchases", "carts").alias("cart_to_purchase"),
     )
+
+
+def abandoned_carts(silver: DataFrame) -> DataFrame:
+    """Per session and product with an ``add_to_cart`` and no purchase: user, last time added and highest price.
+
+    One aggregate finds both, so adds and purchases never meet in a join.
+    """
+    added = F.col("event_type") == F.lit("add_to_cart")
+    rows = silver.where("session_id is not null and product_id is not null and event_type in ('add_to_cart', 'purchase')")
+    return rows.groupBy("session_id", "product_id").agg(
+        F.min(F.when(added, F.col("user_id"))).alias("user_id"), F.max(F.when(added, F.col("event_timestamp"))).alias("last_added_at"),
+        F.max(F.when(added, F.col("price"))).alias("price"), F.bool_and(added).alias("abandoned")).where("abandoned").drop("abandoned")

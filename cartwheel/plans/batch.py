@@ -21,7 +21,7 @@ from cartwheel.functions.money import merge_money, money_parts
 from cartwheel.operators import live, profile, quality, refine, sales
 from cartwheel.operators.maintenance import TARGET_FILE_BYTES, compaction_file_count
 from cartwheel.operators.quality import QualityGateError
-from cartwheel.sources.csv_io import read_extract, read_feed, write_extract, write_feed
+from cartwheel.sources.csv_io import read_extract, read_feed, spread_by_batch, write_extract, write_feed
 from cartwheel.sources.lake import file_count, is_path, read_any, read_first_existing, replace_table
 
 
@@ -284,14 +284,14 @@ def compact_table(spark: SparkSession, source_path: str, dest_path: str,
                   target_bytes: int = TARGET_FILE_BYTES) -> CompactionResult:
     """Rewrite a Parquet table into files near ``target_bytes`` at a new location.
 
-    The copy is made with ``coalesce`` -- each output task concatenates
-    neighbouring input splits -- so no shuffle moves the rows, and the
-    multiset of rows is unchanged. The source is only read.
+    Rows are dealt out evenly over as many tasks as the table has targets in
+    bytes, so large files are split and small ones merged. The multiset of
+    rows is unchanged, and the source is only read.
     """
     before = file_count(spark, source_path)
     size = _total_bytes(spark, source_path)
     n_files = compaction_file_count(size, target_bytes)
-    spark.read.parquet(source_path).coalesce(n_files).write.mode("errorifexists").parquet(dest_path)
+    spark.read.parquet(source_path).repartition(n_files).write.mode("errorifexists").parquet(dest_path)
     return CompactionResult(before, file_count(spark, dest_path), size, spark.read.parquet(dest_path))
 
 
@@ -299,7 +299,7 @@ def compact_table(spark: SparkSession, source_path: str, dest_path: str,
 
 def feed_csv_roundtrip(spark: SparkSession, feed: DataFrame, feed_dir: str) -> DataFrame:
     """Write the feed as one headerless CSV folder per batch id and read it back."""
-    write_feed(feed, feed_dir)
+    write_feed(spread_by_batch(feed), feed_dir)
     return read_feed(spark, feed_dir)
 
 

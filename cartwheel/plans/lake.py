@@ -24,6 +24,8 @@ from cartwheel.sources.lake import read_table
 INVENTORY_TIME = dt.datetime(2026, 4, 29, tzinfo=dt.timezone.utc)
 RETENTION = dt.timedelta(hours=24)
 ORPHAN_GRACE = dt.timedelta(hours=72)
+# Storage folder of the tables: files of table ``ns.t`` lie under ``<root>/ns/t/``.
+WAREHOUSE_ROOT = "s3a://shoplake/warehouse"
 # Default day for the one-day profiles (pass ``day=`` for another).
 PROFILE_DAY = "2026-04-15"
 
@@ -258,10 +260,9 @@ def expired_files(spark: SparkSession, lake_dir: str,
 
 
 def orphan_files(spark: SparkSession, lake_dir: str,
-                 now: dt.datetime = INVENTORY_TIME) -> DataFrame:
+                 now: dt.datetime = INVENTORY_TIME, root: str = WAREHOUSE_ROOT) -> DataFrame:
     """Stored files no snapshot references, past the grace period."""
-    snapshots, files, listing = _inventories(spark, lake_dir)
-    root = maintenance.warehouse_root(snapshots, files)
+    _, files, listing = _inventories(spark, lake_dir)
     return maintenance.orphan_files(listing, files, now - ORPHAN_GRACE, root)
 
 
@@ -272,13 +273,23 @@ def compaction_plan(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def table_maintenance(spark: SparkSession, lake_dir: str,
-                      now: dt.datetime = INVENTORY_TIME) -> DataFrame:
+                      now: dt.datetime = INVENTORY_TIME, root: str = WAREHOUSE_ROOT) -> DataFrame:
     """All maintenance audits, one row per table."""
     snapshots, files, listing = _inventories(spark, lake_dir)
     return maintenance.table_maintenance(snapshots, files, listing,
-                                         now - RETENTION, now - ORPHAN_GRACE)
+                                         now - RETENTION, now - ORPHAN_GRACE, root)
 
 
 def category_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
     """View, cart and purchase funnel per event day and category."""
     return sales.category_funnel(_silver(spark, lake_dir))
+
+
+def missing_files(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Files that snapshots reference but storage no longer holds."""
+    return maintenance.missing_files(*_inventories(spark, lake_dir))
+
+
+def abandoned_carts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Products put in the cart but not bought in the same session."""
+    return sales.abandoned_carts(_silver(spark, lake_dir))

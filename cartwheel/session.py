@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -94,7 +93,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"

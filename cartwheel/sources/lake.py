@@ -12,20 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.session import configure
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+from cartwheel.sources.files import path_exists
 
 
 def table_path(lake_dir: str, name: str, spark: SparkSession | None = None) -> str:
     """Storage path of table ``name`` in a lake folder."""
     base = lake_dir.rstrip("/")
     single = f"{base}/{name}.parquet"
-    if spark is None or _path_exists(spark, single):
+    if spark is None or path_exists(spark, single):
         return single
     return f"{base}/{name}"
 
@@ -43,7 +37,7 @@ def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
 def table_exists(spark: SparkSession, name: str) -> bool:
     """True when ``name`` is a catalog table or an existing storage path."""
     if "/" in name or ":" in name:
-        return _path_exists(spark, name)
+        return path_exists(spark, name)
     try:
         return bool(spark.catalog.tableExists(name))
     except Exception:

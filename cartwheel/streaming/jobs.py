@@ -12,12 +12,14 @@
   over the feed.
 
 All sinks are idempotent per micro-batch: file sinks commit through their
-own log, and ``foreachBatch`` writers keep one folder per batch id, written
-once, so a micro-batch run again after a failure is stored once.
+own log, and ``foreachBatch`` writers keep one folder per batch id, noted
+when complete, so a micro-batch run again after a failure is stored once.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,7 @@ from cartwheel.functions.money import exact_sum, to_units
 from cartwheel.functions.times import parse_event_time
 from cartwheel.operators import refine, sales
 from cartwheel.sources.csv_io import write_feed
+from cartwheel.sources.files import path_exists, read_note, write_note
 from cartwheel.sources.schemas import EVENT_FIELDS
 from cartwheel.streaming.sources import run
 
@@ -69,52 +72,70 @@ def clean_stream(bronze: DataFrame) -> DataFrame:
     return cleaned.dropDuplicates(["event_id"])
 
 
-def _batch_folder_exists(spark: SparkSession, path: str, column: str, batch_id: int) -> bool:
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={batch_id}")
-    return bool(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder))
-
-
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> bool:
-    """Write a micro-batch's rows into the folder of its batch id, once.
+class BatchLog:
+    """Which micro-batches of a stream a table holds in full.
 
-    A batch id's folder appears only when its write job commits (dynamic
-    partition overwrite moves it into place), and a micro-batch run again
-    after a failure has the same input, state and batch time, so the same
-    rows. An existing folder is therefore complete and is left alone: its
-    files are never rewritten under new names, which keeps a file stream
-    reading this table downstream from seeing them twice.
+    Batch ids start at 0 again when a stream gets a new checkpoint, so the
+    table keeps the id of the stream that writes it, and another stream is
+    refused rather than taken for a replay. Each batch is noted after its
+    write has ended: a batch without a note may be stored in part and is
+    written again, one with a note is left alone, so that streams reading the
+    table do not meet its rows under new file names.
     """
-    if _batch_folder_exists(df.sparkSession, path, SILVER_BATCH_COL, batch_id):
+
+    def __init__(self, path: str, checkpoint: str):
+        self.path, self.checkpoint, self.checked = path, checkpoint, False
+
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        if not self.checked:
+            stream = json.loads(read_note(spark, f"{self.checkpoint}/metadata"))["id"]
+            owner = read_note(spark, f"{self.path}/_stream")
+            if owner is None:
+                write_note(spark, f"{self.path}/_stream", stream)
+            elif owner != stream:
+                raise RuntimeError(
+                    f"{self.path} was written by stream {owner}, whose checkpoint is not {self.checkpoint}: "
+                    "restore that checkpoint, or start with a new table")
+            self.checked = True
+        return path_exists(spark, f"{self.path}/_done/{batch_id}")
+
+    def add(self, spark: SparkSession, batch_id: int) -> None:
+        write_note(spark, f"{self.path}/_done/{batch_id}", "")
+
+
+def _write_batch(df: DataFrame, log: BatchLog, batch_id: int) -> bool:
+    """Write a micro-batch's rows into the folder of its batch id, unless it is stored in full."""
+    if log.has(df.sparkSession, batch_id):
         return False
     df.withColumn(SILVER_BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(SILVER_BATCH_COL).parquet(path)
+        .option("partitionOverwriteMode", "dynamic").partitionBy(SILVER_BATCH_COL).parquet(log.path)
+    log.add(df.sparkSession, batch_id)
     return True
 
 
-def silver_batch_writer(silver_path: str, feed_path: str | None, counts_path: str | None):
+def silver_batch_writer(silver_path: str, checkpoint: str, feed_path: str | None, counts_path: str | None):
     """The ``foreachBatch`` function of the Silver stream.
 
     It persists the micro-batch, replaces its batch-id folder in Silver,
-    replaces its batch-id folder of the purchase feed (skipped when the
-    batch has no purchases), and records the batch's row and purchase counts
-    in the batch-id folder of a counts table.
+    replaces its batch-id folder of the purchase feed, and records the
+    batch's row and purchase counts in the batch-id folder of a counts table.
     """
+    silver, feed, counts = (BatchLog(path, checkpoint) if path else None for path in (silver_path, feed_path, counts_path))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if not _overwrite_batch(batch, silver_path, batch_id):
+            if not _write_batch(batch, silver, batch_id):
                 # Already stored; the batch still has to run so that its
                 # deduplication state is committed.
                 batch.write.format("noop").mode("overwrite").save()
-            if feed_path and not _batch_folder_exists(batch.sparkSession, feed_path, "batch_id", batch_id):
-                feed = sales.purchase_feed_rows(sales.purchases_only(batch))
-                if not feed.isEmpty():
-                    write_feed(feed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), feed_path)
-            if counts_path:
-                counts = batch.agg(F.count(F.lit(1)).alias("row_count"),
-                                   F.count_if(F.col("event_type") == "purchase").alias("purchases"))
-                _overwrite_batch(counts, counts_path, batch_id)
+            if feed and not feed.has(batch.sparkSession, batch_id):
+                rows = sales.purchase_feed_rows(sales.purchases_only(batch))
+                write_feed(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), feed_path)
+                feed.add(batch.sparkSession, batch_id)
+            if counts:
+                _write_batch(batch.agg(F.count(F.lit(1)).alias("row_count"),
+                                       F.count_if(F.col("event_type") == "purchase").alias("purchases")), counts, batch_id)
         finally:
             batch.unpersist()
     return process
@@ -135,7 +156,7 @@ def silver_stream(spark: SparkSession, bronze: DataFrame, silver_path: str, chec
         BATCH_METRIC, F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("event_type") == "purchase").alias("purchases"))
     writer = observed.writeStream \
-        .foreachBatch(silver_batch_writer(silver_path, feed_path, counts_path)) \
+        .foreachBatch(silver_batch_writer(silver_path, checkpoint, feed_path, counts_path)) \
         .option("checkpointLocation", checkpoint)
     return run(writer, trigger)
 
@@ -177,8 +198,9 @@ def gold_windows(silver: DataFrame, width: str = sales.WINDOW_WIDTH, delay: str
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Input rows the query's stateful operators dropped as too late, over its
-    recent progress (Spark counts them per micro-batch)."""
+    """Rows the query's stateful operators dropped as too late, over its recent
+    progress. Spark counts them after each task's partial aggregation, so
+    several late purchases of a window and category may count as one."""
     return sum(op.numRowsDroppedByWatermark for progress in query.recentProgress
                for op in progress.stateOperators)
 
@@ -263,9 +285,11 @@ def live_kpis_stream(spark: SparkSession, feed: DataFrame, buyers_feed: DataFram
     def replace_totals(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/totals")
 
+    log = BatchLog(f"{out_path}/new_buyers", f"{checkpoint}/buyers")
+
     def record_new_buyers(batch: DataFrame, batch_id: int) -> None:
         new = batch.agg(F.count_if(F.col("first_seen") == F.col("last_seen")).alias("new_buyers"))
-        if not _overwrite_batch(new, f"{out_path}/new_buyers", batch_id):
+        if not _write_batch(new, log, batch_id):
             batch.write.format("noop").mode("overwrite").save()
 
     totals = running_totals(feed).writeStream.outputMode("complete").foreachBatch(replace_totals) \

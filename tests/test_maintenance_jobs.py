@@ -56,8 +56,7 @@ def test_expiry_keeps_current_snapshot_and_frees_only_unshared_files(spark):
 
 def test_orphans_skip_recent_referenced_and_hidden_files(spark):
     snapshots, files, listing = inventories(spark)
-    root = maintenance.warehouse_root(snapshots, files)
-    orphans = maintenance.orphan_files(listing, files, NOW - dt.timedelta(hours=72), root, with_table=True)
+    orphans = maintenance.orphan_files(listing, files, NOW - dt.timedelta(hours=72), ROOT, with_table=True)
     got = sorted((r.file_path.rsplit("/", 1)[1], r.table_name) for r in orphans.collect())
     assert got == [("f4.parquet", "ns.t"), ("g9.parquet", "ns.u")]
 
@@ -71,7 +70,7 @@ def test_compaction_plan_and_table_report(spark):
     t = {r.table_name: r for r in big}["ns.t"]
     assert t.candidate_files == 2 and t.files_after == 5
     report = {r.table_name: r for r in maintenance.table_maintenance(
-        snapshots, files, listing, NOW - dt.timedelta(hours=24), NOW - dt.timedelta(hours=72),
+        snapshots, files, listing, NOW - dt.timedelta(hours=24), NOW - dt.timedelta(hours=72), ROOT,
         target_bytes=1000).collect()}
     assert (report["ns.t"].expired_snapshots, report["ns.t"].expired_files, report["ns.t"].orphan_files) == (2, 1, 1)
     assert (report["ns.u"].expired_snapshots, report["ns.u"].orphan_files, report["ns.u"].status) == (0, 1, "ok")
