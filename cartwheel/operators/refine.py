@@ -80,9 +80,9 @@ def stamp_processed_at(df: DataFrame, at: dt.datetime | None = None) -> DataFram
 def dedup_events(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One whole row per event id (null ids form one group of their own).
 
-    Planned as a hash aggregate with a map-side partial step, so repeated
-    ids -- including a hot id or the null group -- are collapsed inside each
-    task before the shuffle on the key.
+    Planned as a sort aggregate with a map-side partial step (whole rows have
+    no hash buffer), so repeated ids -- including a hot id or the null group --
+    are collapsed inside each task before the shuffle on the key.
     """
     return df.dropDuplicates(keys or ["event_id"])
 

@@ -103,11 +103,12 @@ def approx_buyers(purchases: DataFrame, rsd: float = DEFAULT_RSD,
 
     ``within_bound`` holds when the estimate is within ``tolerance`` of the
     exact count, or within ``small_slack`` when the exact count is below
-    ``small``.
+    ``small``. Both counts are taken over distinct (category, buyer) pairs, so
+    sketches are only merged per category.
     """
-    counted = purchases.groupBy("category").agg(
+    counted = purchases.select("category", "user_id").distinct().groupBy("category").agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_buyers"),
-        F.count_distinct("user_id").alias("exact_buyers"),
+        F.count("user_id").alias("exact_buyers"),
     )
     diff = F.abs(F.col("approx_buyers") - F.col("exact_buyers"))
     bound = F.when(F.col("exact_buyers") < small, diff <= small_slack) \
@@ -199,30 +200,46 @@ def revenue_reconcile(purchases: DataFrame) -> DataFrame:
     return row.withColumn("consistent", same)
 
 
-def late_purchases(silver: DataFrame, width: str = WINDOW_WIDTH, delay_minutes: int = 10) -> DataFrame:
+def late_purchases(silver: DataFrame, width: str = WINDOW_WIDTH, delay_minutes: int = 10,
+                   pauses: bool = False) -> DataFrame:
     """Purchases the Gold stream's watermark drops: their window had closed.
 
     Silver's ``processed_at`` marks the micro-batch that wrote a row. Read in
-    those micro-batches, the watermark in force for a batch is the greatest
-    purchase time of all earlier batches minus the delay; a purchase is
-    dropped when its window ends at or before that watermark.
+    those micro-batches, a batch filters late rows by the watermark that the
+    batch before it started with: the greatest purchase time of all batches
+    but the last two, minus the delay. A purchase is dropped when its window
+    ends at or before that watermark. With ``pauses`` the stream sits idle
+    after each batch; an empty batch then brings the watermark up to date, and
+    the last batch counts as well.
 
     The running maximum over batches is computed in two distributed levels:
     per day (one row per day, ordered in a tiny window) and then within each
     day's batches, so no single task sees the whole stream history.
     """
     timed = purchases_only(silver).where(F.col("event_timestamp").isNotNull())
-    per_batch = timed.groupBy("processed_at").agg(F.max("event_timestamp").alias("batch_max")) \
-        .withColumn("day", F.date_trunc("day", "processed_at"))
-    per_day = per_batch.groupBy("day").agg(F.max("batch_max").alias("day_max"))
-    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    day_prefix = per_day.select("day", F.max("day_max").over(earlier_days).alias("before_day"))
-    earlier_batches = Window.partitionBy("day").orderBy("processed_at") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    days, batches = Window.orderBy("day"), Window.partitionBy("day").orderBy("processed_at")
+
+    def up_to(order: Window, back: int) -> Window:
+        return order.rowsBetween(Window.unboundedPreceding, -back)
+
+    # Batches without purchases count too: the watermark moves on at each batch.
+    bought_at = F.when(F.col("event_type") == F.lit(PURCHASE), F.col("event_timestamp"))
+    per_batch = silver.where(F.col("processed_at").isNotNull()) \
+        .groupBy("processed_at").agg(F.max(bought_at).alias("batch_max")) \
+        .withColumn("day", F.date_trunc("day", "processed_at")) \
+        .withColumn("is_first", F.lag("processed_at").over(batches).isNull()) \
+        .withColumn("is_last", F.lead("processed_at").over(batches).isNull())
+    per_day = per_batch.groupBy("day").agg(
+        F.max("batch_max").alias("day_max"),
+        F.max(F.when(~F.col("is_last"), F.col("batch_max"))).alias("max_but_last"))
+    day_prefix = per_day.select(
+        "day", F.max("day_max").over(up_to(days, 1)).alias("all_before"),
+        F.greatest(F.max("day_max").over(up_to(days, 2)), F.lag("max_but_last").over(days)).alias("all_but_last"))
+    before_day = F.col("all_before") if pauses else \
+        F.when(F.col("is_first"), F.col("all_but_last")).otherwise(F.col("all_before"))
+    latest = F.greatest(before_day, F.max("batch_max").over(up_to(batches, 1 if pauses else 2)))
     marks = per_batch.join(day_prefix, "day").select(
-        "processed_at",
-        (F.greatest(F.col("before_day"), F.max("batch_max").over(earlier_batches))
-         - F.make_dt_interval(mins=F.lit(delay_minutes))).alias("watermark"))
+        "processed_at", (latest - F.make_dt_interval(mins=F.lit(delay_minutes))).alias("watermark"))
     window = F.window("event_timestamp", width)
     return timed.join(marks, "processed_at").select(
         "event_id", "processed_at", "event_timestamp", "user_id", "category", "price",

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions.money import merge_money, money_parts
+from cartwheel.functions.money import exact_sum, merge_money, money_parts
+from cartwheel.functions.ranking import rank_top
 from cartwheel.operators import live, profile, quality, refine, sales
 from cartwheel.operators.maintenance import TARGET_FILE_BYTES, compaction_file_count
 from cartwheel.operators.quality import QualityGateError
 from cartwheel.sources.csv_io import read_extract, read_feed, spread_by_batch, write_extract, write_feed
+from cartwheel.sources.files import path_exists
 from cartwheel.sources.lake import file_count, is_path, read_any, read_first_existing, replace_table
 
 
@@ -145,9 +147,16 @@ def _money_total(alias: str):
     return merge_money().alias(alias)
 
 
-def _replace_days(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+def _replace_days(df: DataFrame, path: str, emptied: list[str | None] | None) -> DataFrame:
+    # Only days with rows are replaced by a dynamic overwrite, so the folders
+    # of days that lost all theirs get an empty file. None: replace all days.
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static" if emptied is None else "dynamic") \
         .partitionBy(EVENT_DATE).parquet(path)
+    for day in emptied or []:
+        folder = f"{path}/{EVENT_DATE}={day or '__HIVE_DEFAULT_PARTITION__'}"
+        if path_exists(df.sparkSession, folder):
+            df.where(F.lit(False)).drop(EVENT_DATE).write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def gold_rebuild_days(spark: SparkSession, silver: DataFrame, gold: GoldPaths,
@@ -158,7 +167,8 @@ def gold_rebuild_days(spark: SparkSession, silver: DataFrame, gold: GoldPaths,
     with ``partition_by_date``); ``days`` are the event dates to refresh
     (all when None; a ``None`` among them stands for rows whose time did not
     parse). Only those days' folders are read and only those days' folders
-    of the day-partitioned Gold tables are replaced:
+    of the day-partitioned Gold tables are replaced (a day that has no
+    purchases any more ends up empty):
 
     * hourly category sales, by day (an hour lies in one day);
     * per-day product partials (exact cents, a non-finite flag, units);
@@ -178,22 +188,26 @@ def gold_rebuild_days(spark: SparkSession, silver: DataFrame, gold: GoldPaths,
         if len(dated) < len(days):
             wanted = wanted | F.col(EVENT_DATE).isNull()
         purchases = purchases.where(wanted)
+    emptied = None
+    if days is not None:
+        filled = {r[0] for r in purchases.select(F.col(EVENT_DATE).cast("string")).distinct().collect()}
+        emptied = [d for d in days if d not in filled]
     hourly_path, product_days, user_days = (f"{gold.root}/{n}" for n in (
         "gold_category_sales_by_day", "product_sales_by_day", "user_sales_by_day"))
     hourly = sales.hourly_category_sales(purchases).withColumn(EVENT_DATE, F.to_date("hour_start"))
-    _replace_days(hourly, hourly_path)
-    _replace_days(purchases.groupBy(EVENT_DATE, "product_id", "category").agg(*_money_partials()),
-                  product_days)
-    _replace_days(purchases.groupBy(EVENT_DATE, "user_id").agg(
-        *_money_partials(), F.hll_sketch_agg("session_id").alias("sessions")), user_days)
-    products = spark.read.parquet(product_days).groupBy("product_id", "category").agg(
+    hourly = _replace_days(hourly, hourly_path, emptied)
+    by_product = _replace_days(purchases.groupBy(EVENT_DATE, "product_id", "category").agg(*_money_partials()),
+                               product_days, emptied)
+    by_user = _replace_days(purchases.groupBy(EVENT_DATE, "user_id").agg(
+        *_money_partials(), F.hll_sketch_agg("session_id").alias("sessions")), user_days, emptied)
+    products = by_product.groupBy("product_id", "category").agg(
         _money_total("total_revenue"), F.sum("n").alias("units_sold"))
-    users = spark.read.parquet(user_days).groupBy("user_id").agg(
+    users = by_user.groupBy("user_id").agg(
         _money_total("total_spend"), F.sum("n").alias("purchase_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sessions")).alias("session_count"))
     _replace(products, gold.products)
     _replace(users, gold.users)
-    return spark.read.parquet(hourly_path)
+    return hourly
 
 
 def gold_csv_export(spark: SparkSession, silver: DataFrame, exports_dir: str) -> DataFrame:
@@ -226,6 +240,16 @@ def check_quality(spark: SparkSession, silver: DataFrame, report_path: str,
     return report
 
 
+def enforce_verdict(spark: SparkSession, silver: DataFrame, verdict_path: str,
+                    rules=quality.SILVER_RULES) -> DataFrame:
+    """Record the suite's single verdict, then raise when any rule fails."""
+    verdict = record_report(spark, quality.quality_verdict(quality.quality_report(silver, rules)), verdict_path)
+    failed = verdict.first().failed_rules
+    if failed:
+        raise QualityGateError(verdict, failed)
+    return verdict
+
+
 def quarantine_violations(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
     """Write every rule-breaking Silver row to a quarantine table; return it."""
     _replace(quality.quality_violations(silver), path)
@@ -305,13 +329,22 @@ def feed_csv_roundtrip(spark: SparkSession, feed: DataFrame, feed_dir: str) -> D
 
 # --- Dashboard --------------------------------------------------------------
 
-def dashboard_refresh(spark: SparkSession, feed: DataFrame, purchases: DataFrame,
+def read_gold_extracts(spark: SparkSession, exports_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The extracts that :func:`export_gold` writes: hourly sales, top products, top users."""
+    return (read_extract(spark, f"{exports_dir}/gold_category_sales", HOURLY_EXTRACT_SCHEMA),
+            read_extract(spark, f"{exports_dir}/gold_top_products", PRODUCT_EXTRACT_SCHEMA),
+            read_extract(spark, f"{exports_dir}/gold_user_stats", USER_EXTRACT_SCHEMA))
+
+
+def dashboard_refresh(feed: DataFrame, hourly: DataFrame, products: DataFrame, users: DataFrame,
                       k: int = 10) -> DataFrame:
     """One refresh of the live dashboard, as a single long table of panels.
 
-    Panels: ``kpi`` (revenue, transactions, active users), ``category``
-    (revenue per category), ``latest`` (newest purchases), ``top_product``
-    and ``top_user`` (ranks 1..k). Columns: panel, rank, label, value, detail.
+    Panels from the feed: ``kpi`` (revenue, transactions, active users),
+    ``category`` (revenue per category) and ``latest`` (newest purchases).
+    Panels from the Gold extracts: ``hour`` (revenue per hour, with its
+    transactions), ``top_product`` and ``top_user`` (ranks 1..k).
+    Columns: panel, rank, label, value, detail.
     """
     kpis = live.live_kpis(feed)
     def kpi(rank: int, label: str, value: str):
@@ -331,24 +364,30 @@ def dashboard_refresh(spark: SparkSession, feed: DataFrame, purchases: DataFrame
         F.lit("latest").alias("panel"), "rank", F.col("category").alias("label"),
         F.col("price").alias("value"),
         F.concat_ws(" ", F.col("event_timestamp"), F.col("user_id")).alias("detail"))
-    top_p = sales.top_products(purchases, k).select(
+    hours = hourly.groupBy("hour_start").agg(
+        exact_sum("total_revenue").alias("value"), F.sum("total_transactions").alias("n")).select(
+        F.lit("hour").alias("panel"), F.lit(None).cast("int").alias("rank"),
+        F.date_format("hour_start", "yyyy-MM-dd HH:mm").alias("label"), "value",
+        F.col("n").cast("string").alias("detail"))
+    top_p = rank_top(products, [F.col("total_revenue").desc(), F.col("product_id").asc_nulls_first(),
+                                F.col("category").asc_nulls_first()], k).select(
         F.lit("top_product").alias("panel"), "rank", F.col("product_id").alias("label"),
         F.col("total_revenue").alias("value"), F.col("category").alias("detail"))
-    top_u = sales.top_users(purchases, k).select(
+    top_u = rank_top(users, [F.col("total_spend").desc(), F.col("user_id").asc_nulls_first()], k).select(
         F.lit("top_user").alias("panel"), "rank", F.col("user_id").alias("label"),
         F.col("total_spend").alias("value"),
         F.col("purchase_count").cast("string").alias("detail"))
-    return kpi_rows.unionByName(categories).unionByName(latest).unionByName(top_p).unionByName(top_u)
+    return kpi_rows.unionByName(categories).unionByName(latest).unionByName(hours).unionByName(top_p).unionByName(top_u)
 
 
 # Seconds between dashboard refreshes.
 DASHBOARD_REFRESH_SECONDS = 10
 
 
-def refresh_dashboard(spark: SparkSession, feed_path: str, silver: str, out_path: str,
+def refresh_dashboard(spark: SparkSession, feed_path: str, exports_dir: str, out_path: str,
                       interval: float = DASHBOARD_REFRESH_SECONDS, refreshes: int | None = None,
                       k: int = 10) -> int:
-    """Re-read the feed and Silver every ``interval`` seconds and replace the
+    """Re-read the feed and the Gold extracts every ``interval`` seconds and replace the
     dashboard's panel table at ``out_path`` (one small table, written by the
     executors). Stops after ``refreshes`` rounds when given; returns the
     number of refreshes done.
@@ -357,8 +396,8 @@ def refresh_dashboard(spark: SparkSession, feed_path: str, silver: str, out_path
     while refreshes is None or done < refreshes:
         started = time.monotonic()
         feed = read_feed(spark, feed_path)
-        purchases = sales.purchases_only(read_any(spark, silver))
-        dashboard_refresh(spark, feed, purchases, k).coalesce(1).write.mode("overwrite").parquet(out_path)
+        extracts = read_gold_extracts(spark, exports_dir)
+        dashboard_refresh(feed, *extracts, k).coalesce(1).write.mode("overwrite").parquet(out_path)
         done += 1
         if refreshes is not None and done >= refreshes:
             break

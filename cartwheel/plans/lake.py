@@ -227,11 +227,6 @@ def quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     return quality.quality_report(_silver(spark, lake_dir))
 
 
-def quality_verdict(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The Silver suite's single verdict."""
-    return quality.quality_verdict(quality.quality_report(_silver(spark, lake_dir)))
-
-
 def quality_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Silver rows breaking a rule, once per rule broken."""
     return quality.quality_violations(_silver(spark, lake_dir))

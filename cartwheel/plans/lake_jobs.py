@@ -11,7 +11,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import sales
 from cartwheel.operators.quality import QualityGateError
 from cartwheel.plans import batch
 from cartwheel.sources.lake import read_table, table_path
@@ -67,6 +66,15 @@ def quality_check(spark: SparkSession, lake_dir: str) -> DataFrame:
         return failed.report
 
 
+def quality_verdict(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Record the suite's verdict on the lake's Silver; return it, also when it is a fail."""
+    out = new_run_dir(spark, "quality-verdict")
+    try:
+        return batch.enforce_verdict(spark, read_table(spark, lake_dir, "silver_events"), f"{out}/verdict")
+    except QualityGateError as failed:
+        return failed.report
+
+
 def quality_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Write the quarantine table of rule-breaking Silver rows; return it."""
     out = new_run_dir(spark, "quarantine")
@@ -95,7 +103,7 @@ def feed_csv_roundtrip(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """One dashboard refresh over the lake's feed and Silver purchases."""
-    feed = read_table(spark, lake_dir, "purchase_feed")
-    purchases = sales.purchases_only(read_table(spark, lake_dir, "silver_events"))
-    return batch.dashboard_refresh(spark, feed, purchases)
+    """One dashboard refresh over the lake's feed and the Gold extracts of its Silver."""
+    out = new_run_dir(spark, "dashboard")
+    batch.gold_csv_export(spark, read_table(spark, lake_dir, "silver_events"), out)
+    return batch.dashboard_refresh(read_table(spark, lake_dir, "purchase_feed"), *batch.read_gold_extracts(spark, out))

@@ -8,6 +8,7 @@ on a laptop folder and on object storage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +101,7 @@ def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = N
     try:
         v2 = df.writeTo(target)
         (v2.partitionedBy(*[F.col(c) for c in cols]) if cols else v2).createOrReplace()
-    except Exception:
+    except (AnalysisException, UnsupportedOperationException):  # refused before anything is written
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         (writer.partitionBy(*cols) if cols else writer).saveAsTable(target)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwheel.functions.money import exact_sum, to_units
+from cartwheel.functions.money import exact_sum, merge_money, money_parts, to_units
 from cartwheel.functions.times import parse_event_time
 from cartwheel.operators import refine, sales
 from cartwheel.sources.csv_io import write_feed
@@ -184,16 +184,23 @@ def gold_windows(silver: DataFrame, width: str = sales.WINDOW_WIDTH, delay: str
 
     Only purchases move the watermark. In append mode each window and
     category is emitted once, when the watermark passes the window's end;
-    purchases arriving for an already closed window are dropped. Exact
-    distinct buyers keep the window's buyer set in state.
+    purchases arriving for an already closed window are dropped. For exact
+    distinct buyers the state holds one small row per window, category and
+    buyer, spread over all state partitions; closed windows are then merged.
     """
-    buyers = F.size(F.collect_set("user_id")) if exact else F.approx_count_distinct("user_id", sales.DEFAULT_RSD)
-    return sales.purchases_only(silver).withWatermark("event_timestamp", delay) \
-        .groupBy(F.window("event_timestamp", width).alias("w"), F.col("category")) \
-        .agg(exact_sum("price").alias("total_revenue"),
-             F.count(F.lit(1)).alias("total_transactions"),
-             buyers.cast("bigint").alias("unique_buyers")) \
-        .select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "category",
+    purchases = sales.purchases_only(silver).withWatermark("event_timestamp", delay)
+    window = F.window("event_timestamp", width).alias("w")
+    if exact:
+        per_buyer = purchases.groupBy(window, "category", "user_id") \
+            .agg(*money_parts("price"), F.count(F.lit(1)).alias("bought"))
+        totals = per_buyer.groupBy("w", "category").agg(
+            merge_money().alias("total_revenue"), F.sum("bought").alias("total_transactions"),
+            F.count("user_id").alias("unique_buyers"))
+    else:
+        totals = purchases.groupBy(window, "category").agg(
+            exact_sum("price").alias("total_revenue"), F.count(F.lit(1)).alias("total_transactions"),
+            F.approx_count_distinct("user_id", sales.DEFAULT_RSD).alias("unique_buyers"))
+    return totals.select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "category",
                 "total_revenue", "total_transactions", "unique_buyers")
 
 

@@ -173,11 +173,33 @@ def test_storage_listing_reads_sizes_not_contents(spark, tmp_path):
 def test_dashboard_refresh_rounds(spark, tmp_path, sf001):
     feed = spark.read.parquet(os.path.join(sf001, "purchase_feed.parquet"))
     write_feed(feed, str(tmp_path / "feed"))
-    silver = os.path.join(sf001, "silver_events.parquet")
-    done = batch.refresh_dashboard(spark, str(tmp_path / "feed"), silver, str(tmp_path / "dash"),
+    silver = spark.read.parquet(os.path.join(sf001, "silver_events.parquet"))
+    batch.gold_csv_export(spark, silver, str(tmp_path / "exports"))
+    done = batch.refresh_dashboard(spark, str(tmp_path / "feed"), str(tmp_path / "exports"), str(tmp_path / "dash"),
                                    interval=0.1, refreshes=2)
-    panels = {r.panel for r in spark.read.parquet(str(tmp_path / "dash")).collect()}
-    assert done == 2 and panels == {"kpi", "category", "latest", "top_product", "top_user"}
+    rows = spark.read.parquet(str(tmp_path / "dash")).collect()
+    assert done == 2 and {r.panel for r in rows} == {"kpi", "category", "latest", "hour", "top_product", "top_user"}
+    purchases = silver.where("event_type = 'purchase'")
+    assert sum(int(r.detail) for r in rows if r.panel == "hour") == purchases.count()
+    from cartwheel.operators import sales
+    assert [(r.label, r.value) for r in sorted((r for r in rows if r.panel == "top_user"), key=lambda r: r.rank)] == \
+        [(r.user_id, r.total_spend) for r in sales.top_users(purchases, 10).collect()]
+
+
+def test_refreshed_day_without_purchases_leaves_gold(spark, tmp_path):
+    def bronze(*days):
+        return spark.createDataFrame([(f"e{d}", f"2026-04-{d:02d}T10:00:00Z", "u", "s", "purchase", "P", "C", float(d), "web")
+                                      for d in days], BRONZE_SCHEMA)
+    silver, gold = str(tmp_path / "silver"), batch.GoldPaths(str(tmp_path / "gold"))
+
+    def refresh(days, *kept):
+        table = batch.silver_rebuild(spark, bronze(*kept), silver, partition_by_date=True)
+        hourly = batch.gold_rebuild_days(spark, table, gold, days)
+        return sorted(r.total_revenue for r in hourly.collect()), spark.read.parquet(gold.products).first().total_revenue
+    assert refresh(None, 1, 2, 3) == ([1.0, 2.0, 3.0], 6.0)
+    assert refresh(["2026-04-02"], 1, 3) == ([1.0, 3.0], 4.0)
+    assert refresh(["2026-04-02"], 1, 2, 3) == ([1.0, 2.0, 3.0], 6.0)
+    assert refresh(None, 3) == ([3.0], 3.0)
 
 
 def test_gold_refresh_by_day_matches_a_full_rebuild(spark, tmp_path, sf01):

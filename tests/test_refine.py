@@ -18,18 +18,16 @@ def event(event_id, price=None, user="u", ts="2026-04-03T10:11:12.123456Z", kind
 
 
 def test_dedup_keeps_one_copy_and_defaults_missing_price(spark):
-    # Two copies of event 1 and event 2 without a price.
-    rows = [event("1", 100.0, "user_1"), event("1", 100.0, "user_1"), event("2", None, "user_2")]
+    rows = [event("mug", 7.25, "ann")] * 3 + [event("lamp", None, "ben"), event("rug", 61.5, "ben")]
     silver = refine.clean_events(bronze(spark, rows)).collect()
-    assert len(silver) == 2
-    assert {r.event_id: r.price for r in silver} == {"1": 100.0, "2": 0.0}
+    assert sorted((r.event_id, r.price) for r in silver) == [("lamp", 0.0), ("mug", 7.25), ("rug", 61.5)]
 
 
 def test_cleaning_keeps_negative_prices_and_the_filter_drops_them(spark):
-    rows = [event("3", -50.0, "user_3"), event("4", 10.0, "user_4")]
+    rows = [event("refund", -0.01), event("free", 0.0), event("sold", 3.4)]
     silver = refine.clean_events(bronze(spark, rows))
-    assert silver.count() == 2
-    assert [r.event_id for r in refine.valid_prices(silver).collect()] == ["4"]
+    assert silver.count() == 3
+    assert sorted(r.event_id for r in refine.valid_prices(silver).collect()) == ["free", "sold"]
 
 
 def test_null_ids_are_dropped_but_blank_ids_stay(spark):
