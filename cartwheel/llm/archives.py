@@ -25,6 +25,12 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _escaped(url: Column) -> Column:
+    """Spaces and control characters, which would end or split a header line, as percent codes."""
+    code = lambda c: F.when(c <= " ", F.concat(F.lit("%"), F.lpad(F.hex(F.ascii(c)), 2, "0"))).otherwise(c)
+    return F.when(url.rlike(r"[\x00-\x20]"), F.array_join(F.transform(F.regexp_extract_all(url, F.lit("(?s)."), F.lit(0)), code), "")).otherwise(url)
+
+
 def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> None:
     """Write a WARC record for each page to uncompressed archives under `path`, a file for each task.
 
@@ -33,7 +39,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, id
     is written as an empty one, and a null address as an empty one. A page without an id is
     always a response. Where an id repeats, each of its rows with the payload is a response if the id is the smallest.
     """
-    rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "[\\\\x00-\\\\x20]", "%20").alias("url"), F.coalesce(F.col(payload_col), F.lit("")).cast("string").alias("payload"))
+    rows = pages.select(F.col(id_col).alias("id"), _escaped(F.coalesce(F.col(url_col), F.lit(""))).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).cast("string").alias("payload"))
     rows = rows.withColumns({"digest": base32_sha1(F.col("payload").cast("binary")), "size": F.octet_length("payload")})
     firsts = rows.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
     rows = rows.join(broadcast_if_small(stored(firsts, "repeated-payloads"), 80), "digest", "left")

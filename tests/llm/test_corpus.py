@@ -156,7 +156,7 @@ def test_quality(spark):
 def test_archives(spark, tmp_path):
     fake = "before\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 7\r\n\r\npayload\r\n\r\nWARC/1.0\r\nafter"
     pages = [(3, "http://a/ b", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://c", fake), (4, "http://d", None), (5, "http://e", ""), (6, "u", "WARC/1.0\r\n"), (7, "u", fake)]
-    pages += [(i, "http://x", f"page {i} " * (i % 50)) for i in range(10, 200)]
+    pages += [(i, f"https://Example.com/page/{i}?id={i % 7}\\x\t", f"page {i} " * (i % 50)) for i in range(10, 200)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     first = {}
     for i, _, html in sorted(pages):
@@ -170,6 +170,8 @@ def test_archives(spark, tmp_path):
             found = {int(r["page_id"]): r for r in archives.read_archives(spark, path).collect()}
             spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
             assert len(found) == len(pages)
+            escaped = {i: re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url or "") for i, url, _ in pages}
+            assert {i: r["url"] for i, r in found.items()} == escaped
             for i, _, html in pages:
                 data, r = (html or "").encode(), found[i]
                 own = first[html or ""] == i
