@@ -194,6 +194,26 @@ def test_licenses(spark, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+def test_licenses_that_differ_in_a_few_words(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    clauses = ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+               "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+               "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."]
+    bsd = lambda n: " ".join([licenses._BSD + ":", *(f"{i + 1}. {x}" for i, x in enumerate(clauses[:n]))])
+    example = "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n" + "terms " * 50 + "Copyright (C) <year> <name of author>\n" + gnu.format("General Public License", 3)
+    expected = {
+        "licensed under the GNU General Public License, version 2": "GPL-2.0-only", "licensed under the GNU General Public License, version 3": "GPL-3.0-only",
+        "under the GNU General Public License v3 or later": "GPL-3.0-or-later", gnu.format("General Public License", 2): "GPL-2.0-or-later", gnu.format("General Public License", 3): "GPL-3.0-or-later",
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1-or-later", gnu.format("Affero General Public License", 3): "AGPL-3.0-or-later", example: "GPL-3.0-only",
+        bsd(2): "BSD-2-Clause", bsd(3): "BSD-3-Clause", licenses._ISC + ", provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0", "Creative Commons Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0", "CC0 1.0 Universal": "CC0-1.0",
+        "// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR MIT) AND Zlib */ x": "GPL-2.0-or-later,MIT,Zlib", "SPDX-License-Identifier: GPL-2.0+": "GPL-2.0-or-later", "SPDX-License-Identifier": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string").coalesce(1)
+    found = by_id(licenses.find_licenses(docs))
+    assert {text: ",".join(x["license"] for x in found[i]["licenses"]) for i, text in enumerate(expected)} == expected
+
+
 def test_packing(docs, texts, nothing):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json")).collect()
