@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from cartwheel.llm.tables import schema_of, stored
 from cartwheel.llm.words import ALPHANUMERIC, Words, mix, small_batches, windows, word_blocks
 
-#: Words share this many slots by their hashes, so that the model has one size for any corpus.
-SLOTS = 1 << 18
-_PARTS = 32
 _SEGMENTS = "array<struct<first_word:int,last_word:int,start:int,end:int,weight:double>>"
 _ARROW_SEGMENTS = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("weight", pa.float64())]))
 
 
 @dataclass
 class ToxicityModel:
-    weights: np.ndarray  # by slot; positive for words of toxic texts
+    words: np.ndarray  # sorted hashes of the words that are more frequent in toxic texts
+    weights: np.ndarray  # of these words
+    other: float  # weight of any other word
     rate: float  # decay of the chance that a clean text has a segment of some weight
     density: float  # segments of clean texts per word
     slope: float
@@ -52,21 +51,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_000
     chosen = stored(_without_copies(texts.join(F.broadcast(chosen), "id")), "toxicity-examples")
     held = F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(4)) == 0
     group = texts.join(F.broadcast(chosen.where(~held)), "id", "left").select("text", F.coalesce("label", F.lit(-1)).alias("label"))
-    sums = group.mapInArrow(_count_slots, "part int, counts binary").groupBy("part").applyInArrow(_add_up, "part int, counts binary").collect()
-    counts = np.zeros((3, SLOTS))
-    documents = np.zeros(3)
-    for row in sums:
-        values = np.frombuffer(row["counts"], np.int64)
-        if row["part"] < 0:
-            documents += values
-        else:
-            width = SLOTS // _PARTS
-            counts[:, row["part"] * width : (row["part"] + 1) * width] = values.reshape(3, width)
-    weights = _weights(counts, documents, prior_words, word_cost)
-    rate = _decay_rate(weights, counts[0])
+    counts = group.mapInArrow(_count_words, "word long, clean long, toxic long, every long").groupBy("word").agg(*(F.sum(x).alias(x) for x in ("clean", "toxic", "every")))
+    counts = stored(counts.where("word is null or clean > 0 or toxic > 0"), "toxicity-words")
+    clean, toxic, every = (counts.where("word is null").first() or (None, 0, 0, 0))[1:]
+    clean_words = counts.where("word is not null").agg(F.sum("clean")).first()[0] or 0
+    # A word that no toxic example has cannot weigh more than others, so the examples bound what is collected.
+    weigh = _weigh(np.array([clean, toxic, every - clean - toxic]), prior_words, word_cost)
+    known = counts.where("word is not null and toxic > 0").mapInArrow(weigh, "word long, weight double, clean long").toArrow().sort_by("word")
+    words, weights, seen = (known.column(x).to_numpy() for x in ("word", "weight", "clean"))
+    rate = _decay_rate(np.append(weights, -word_cost), np.append(seen, clean_words - seen.sum()))
 
     sample = texts.join(F.broadcast(chosen.where(held)), "id").where("text is not null")
-    model = ToxicityModel(weights, rate, 1.0, 0.0, 0.0)
+    model = ToxicityModel(words, weights, -word_cost, rate, 1.0, 0.0, 0.0)
     found = stored(_with_segments(sample.select("id", "text", "label"), model), "toxicity-calibration")
     clean = found.where("label = 0").agg(F.sum(F.size("segments")), F.sum("n_words")).first()
     model.density = ((clean[0] or 0) + 1) / ((clean[1] or 0) + 1)
@@ -155,35 +151,46 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(a, 0.0), b
 
 
-def _slots(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(64 - 18)).astype(np.int64)
-
-
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with a word in each slot: clean, toxic and all; one set of counts a task."""
-    counts, documents = np.zeros((3, SLOTS), np.int64), np.zeros(3, np.int64)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents with each word: clean, toxic and all; without a word, the documents themselves."""
+    names = ["word", "clean", "toxic", "every"]
     for batch in small_batches(batches):
         labels = batch.column(1).to_numpy()
-        documents += [(labels == 0).sum(), (labels == 1).sum(), (labels < 0).sum()]
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), *(pa.array([int(n)]) for n in ((labels == 0).sum(), (labels == 1).sum(), len(labels)))], names=names)
         for words in word_blocks(batch.column(0), ALPHANUMERIC, fold=True):
-            pairs = np.unique(words.row_of_word() * SLOTS + _slots(words))
-            slot, label = pairs % SLOTS, labels[words.first_row + pairs // SLOTS]
-            counts[2] += np.bincount(slot, minlength=SLOTS)
-            for k in (0, 1):
-                counts[k] += np.bincount(slot[label == k], minlength=SLOTS)
-    parts = [np.ascontiguousarray(x).tobytes() for x in np.split(counts, _PARTS, axis=1)]
-    yield pa.RecordBatch.from_arrays([pa.array([-1, *range(_PARTS)], pa.int32()), pa.array([documents.tobytes(), *parts], pa.binary())], names=["part", "counts"])
+            distinct, word = np.unique(words.hashes, return_inverse=True)
+            if len(distinct):
+                pairs = np.unique(words.row_of_word() * len(distinct) + word)
+                word, label = pairs % len(distinct), labels[words.first_row + pairs // len(distinct)]
+                counts = [np.bincount(word[x], minlength=len(distinct)) for x in (label == 0, label == 1, slice(None))]
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), *map(pa.array, counts)], names=names)
+
+
+def _weigh(documents: np.ndarray, prior_words: float, word_cost: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Weights of the words that weigh more than an unknown one."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = _weights(np.array([batch.column(i).to_numpy() for i in (1, 2, 3)], np.float64), documents, prior_words, word_cost)
+            found = pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights), batch.column(1)], names=["word", "weight", "clean"])
+            yield found.filter(pa.array(weights > -word_cost))
+
+    return weigh
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in table.column("counts"))
-    return pa.table({"part": table.column("part").slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
+def _scores(words: Words, model: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
+    known, weights, other = model
+    hashes = words.hashes.view(np.int64)
+    if not len(known):
+        return np.full(len(hashes), other)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, weights[at], other)
 
 
 def _with_segments(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """Put n_words and segments in the place of the text, the second column."""
     schema = schema_of([f for i, f in enumerate(rows.schema) if i != 1], f"n_words long, segments {_SEGMENTS}")
-    weights = rows.sparkSession.sparkContext.broadcast(model.weights.astype(np.float32))
+    weights = rows.sparkSession.sparkContext.broadcast((model.words, model.weights, model.other))
     return rows.mapInArrow(_find_segments(weights), schema)
 
 
@@ -193,7 +200,7 @@ def _find_segments(weights: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], I
             n_words = np.zeros(len(batch), np.int64)
             segments: list[list[dict]] = [[] for _ in range(len(batch))]
             for words in word_blocks(batch.column(1), ALPHANUMERIC, fold=True):
-                score = weights.value[_slots(words)].astype(np.float64)
+                score = _scores(words, weights.value)
                 n_words[words.first_row : words.first_row + words.rows] = np.diff(words.bounds)
                 for row in np.unique(np.searchsorted(words.bounds, np.flatnonzero(score > 0), "right") - 1):
                     first, last = words.bounds[row : row + 2]

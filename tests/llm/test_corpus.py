@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from cartwheel.llm import archives, contamination, jaccard, licenses, neighbours, packing, quality, repeats, token_counts, toxicity
 from cartwheel.llm.graphs import components
 from cartwheel.llm.queries import tokenizer
+from cartwheel.llm.words import ALPHANUMERIC, word_blocks
 
 DOCS = "doc_id long, text string, n_words string, id string, path string"  # the last three clash with names that operators use
 VISIBLE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -307,6 +309,11 @@ def test_toxicity(spark):
     assert found[900]["score"] == found[901]["score"] == min(r["score"] for r in found.values())
     passage = found[0]["passages"][0]
     assert re.search("grobble|snarfy|plonk", rows[0][1][passage["start"] : passage["end"]])
+    # A clean word whose hash starts like that of an invented insult does not share its weight.
+    hashes = next(word_blocks(pa.array(["grobble " + " ".join(f"clean{i}" for i in range(1_500_000))]), ALPHANUMERIC)).hashes >> np.uint64(46)
+    twin = f"clean{np.flatnonzero(hashes[1:] == hashes[0])[0]}"
+    alike = by_id(toxicity.score_toxicity(spark.createDataFrame([(1, "grobble " * 9), (2, f"{twin} " * 9)], "doc_id long, text string"), model))
+    assert alike[1]["passages"] and not alike[2]["passages"]
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
     unlearned = toxicity.fit_toxicity(docs, labels.limit(0))
     assert len({r["score"] for r in toxicity.score_toxicity(docs, unlearned).collect()}) == 1
