@@ -23,12 +23,11 @@ _REPEATS = "bucket int, ids binary, places binary"
 def repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the stretches of each document that also stand in a document with a smaller id.
 
-    The suffixes of all texts that start at a word make up one suffix tree, of which only the nodes `window`
-    words deep matter: suffixes that meet there share a passage. A suffix is known by the hash of its path
-    to that depth, and as many leading bits of the paths as memory asks for deal the tree into
-    subtrees, each sorted in one task. Before that, each task sorts the suffixes it reads and sends
-    on only those of the smallest id at each node, so a passage that many documents share is no
-    burden to the task that gets it. Nodes at neighbouring words join to maximal repeats.
+    Suffixes that share their first `window` words share a passage, so each suffix is known by the hash
+    of these words alone, its path, and no tree is built. As many leading bits of the paths as memory
+    asks for deal them into parts, each sorted in one task. Before that, each task sorts the suffixes it
+    reads and sends on only those of the smallest id for each path, so a passage that many documents share
+    is no burden to the task that gets it. Repeats at neighbouring words join to maximal ones.
 
     Returns `id`, `variant` and the first and last words of the repeats as the arrays `firsts` and
     `lasts`, for documents that have any. `variant` is 0 unless ids repeat; it then tells texts with the same id apart.
