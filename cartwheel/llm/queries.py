@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import archives, contamination, jaccard, licenses, neighbours, packing, quality, repeats, token_counts, toxicity
+from cartwheel.llm import archives, contamination, jaccard, licenses, main_text, neighbours, packing, quality, repeats, token_counts, toxicity
+from cartwheel.llm.sample_pages import labelled_pages
 from cartwheel.session import new_run_dir
 
 
@@ -83,3 +84,10 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licenses named in each document, and the number of notices."""
     found = licenses.find_licenses(read(spark, sf_dir, "documents"))
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_notices"), F.array_join(F.array_sort(F.array_distinct(F.transform("licenses", lambda x: x["license"]))), ",").alias("licenses"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of each page, by an extractor that learns from the library's labelled pages."""
+    pages = read(spark, sf_dir, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    found = main_text.extract_main_text(pages, main_text.fit_extractor(labelled_pages()), id_col="page")
+    return found.select("page.*", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
