@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 MONEY_SCALE = 2
 # Beyond this a double no longer holds every cent.
 LARGEST_PRICE = 1e13
+# So large that a decimal of 38 digits still holds the cents of a billion such amounts.
+LARGEST_DECIMAL = 1e26
 
 
 def _col(c: Column | str) -> Column:
@@ -41,21 +43,17 @@ def has_non_finite(price: Column | str) -> Column:
     return F.max(F.when(p.isNotNull(), ~is_countable(p)))
 
 
-def exact_sum(price: Column | str, scale: int = MONEY_SCALE, skip_nan: bool = False) -> Column:
+def exact_sum(price: Column | str, scale: int = MONEY_SCALE) -> Column:
     """Aggregate: exact sum of prices, rounded once to a double.
 
     NaN (or an infinity) anywhere in the group gives the IEEE double sum, so a
-    NaN price makes the group NaN. With ``skip_nan`` non-finite prices are left
-    out instead. A group without prices gives null.
+    NaN price makes the group NaN. A group without prices gives null.
     """
     p = _col(price)
-    if skip_nan:
-        p = F.when(~F.isnan(p) & (F.abs(p) < F.lit(float("inf"))), p)
     cents = F.try_sum(to_units(p, scale)).cast("double") / F.lit(float(10 ** scale))
     return F.when(F.coalesce(has_non_finite(p), F.lit(False)), F.sum(p)).otherwise(F.coalesce(cents, F.sum(p)))
 
 
-
 def money_parts(price: Column | str, scale: int = MONEY_SCALE, prefix: str = "") -> list[Column]:
     """Aggregates that two-level plans merge into an exact sum later.
 
@@ -71,3 +69,26 @@ def merge_money(scale: int = MONEY_SCALE, prefix: str = "") -> Column:
     """Aggregate over rows of :func:`money_parts`: the exact sum as a double."""
     exact = F.try_sum(f"{prefix}units").cast("double") / F.lit(float(10 ** scale))
     return F.when(F.bool_or(f"{prefix}non_finite"), F.sum(f"{prefix}double_sum")).otherwise(F.coalesce(exact, F.sum(f"{prefix}double_sum")))
+
+
+def takings_parts(price: Column | str) -> list[Column]:
+    """Aggregates of all amounts but NaN, whatever their size, for :func:`merge_takings`.
+
+    ``cents`` holds them as a decimal number, so the sum doesn't depend on the
+    order or grouping of the rows. Amounts that no such number holds, infinities
+    among them, add up in ``beyond``.
+    """
+    p = _col(price)
+    held = F.abs(p) < F.lit(LARGEST_DECIMAL)
+    return [F.sum(F.when(held, F.round(p * F.lit(100)).cast("decimal(38,0)"))).alias("cents"),
+            F.sum(F.when(~held & ~F.isnan(p), p)).alias("beyond")]
+
+
+def merge_takings() -> Column:
+    """Aggregate over rows of :func:`takings_parts`: their total, 0.0 if there is none."""
+    return as_takings(F.sum("cents"), F.sum("beyond"))
+
+
+def as_takings(cents: Column, beyond: Column) -> Column:
+    """The two parts of a sum as one double."""
+    return F.coalesce(cents, F.lit(0)).cast("double") / F.lit(100.0) + F.coalesce(beyond, F.lit(0.0))

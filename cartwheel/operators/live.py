@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.money import exact_sum
+from cartwheel.functions.money import as_takings, takings_parts
 from cartwheel.functions.ranking import rank_top
 
 FEED_COLUMNS = ["event_timestamp", "category", "price", "user_id"]
@@ -25,7 +25,7 @@ def _buyer(col: str = "user_id"):
 def live_kpis(feed: DataFrame) -> DataFrame:
     """One row: revenue (NaN ignored, 0.0 if empty), rows, distinct buyers."""
     return feed.agg(
-        F.coalesce(exact_sum("price", skip_nan=True), F.lit(0.0)).alias("total_revenue"),
+        as_takings(*takings_parts("price")).alias("total_revenue"),
         F.count(F.lit(1)).alias("transactions"),
         F.count_distinct(_buyer()).alias("active_users"),
     )
@@ -35,7 +35,7 @@ def live_category_revenue(feed: DataFrame) -> DataFrame:
     """Revenue per exact category text; null or empty categories left out."""
     return feed.where(F.col("category").isNotNull() & (F.col("category") != F.lit(""))) \
         .groupBy("category") \
-        .agg(F.coalesce(exact_sum("price", skip_nan=True), F.lit(0.0)).alias("total_revenue"))
+        .agg(as_takings(*takings_parts("price")).alias("total_revenue"))
 
 
 def latest_purchases(feed: DataFrame, k: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.money import exact_sum, merge_money, money_parts, to_units
+from cartwheel.functions.money import as_takings, exact_sum, merge_money, merge_takings, money_parts, takings_parts
 from cartwheel.functions.ranking import rank_top
 from cartwheel.functions.times import feed_time_text
 from cartwheel.sources.schemas import PURCHASE
@@ -173,75 +173,52 @@ def session_summary(silver: DataFrame) -> DataFrame:
 def revenue_reconcile(purchases: DataFrame) -> DataFrame:
     """One row checking that the Gold aggregates account for the same revenue.
 
-    Prices that are no amounts of money (NaN, infinite, or too large to count
-    in cents) are left out of every sum. Each Gold result is summed in whole
-    cents, so agreement is checked exactly.
+    NaN prices are left out of every sum; any other price counts, however
+    large. Purchases are summed by the keys of each Gold result and then over
+    all its rows, so a purchase that a grouping loses or repeats shows.
     """
-    finite = purchases.where(to_units("price").isNotNull())
-    cents = to_units("total_revenue")
-    total = finite.select(F.sum(to_units("price")).alias("c")).scalar()
-    hourly = hourly_category_sales(finite).select(F.sum(cents).alias("c")).scalar()
-    product = product_sales(finite).select(F.sum(cents).alias("c")).scalar()
-    users = user_stats(finite).withColumnRenamed("total_spend", "total_revenue") \
-        .select(F.sum(cents).alias("c")).scalar()
-
-    def as_money(c: Column) -> Column:
-        return F.coalesce(c, F.lit(0)).cast("double") / F.lit(100.0)
-
-    row = purchases.sparkSession.range(1).select(
-        as_money(total).alias("purchase_revenue"),
-        as_money(hourly).alias("hourly_revenue"),
-        as_money(product).alias("product_revenue"),
-        as_money(users).alias("user_revenue"),
-    )
-    same = (F.col("purchase_revenue") == F.col("hourly_revenue")) & \
-        (F.col("purchase_revenue") == F.col("product_revenue")) & \
-        (F.col("purchase_revenue") == F.col("user_revenue"))
-    return row.withColumn("consistent", same)
+    keys = {"hourly_revenue": [F.date_trunc("hour", "event_timestamp").alias("hour_start"), F.col("category")],
+            "product_revenue": ["product_id", "category"], "user_revenue": ["user_id"]}
+    row = purchases.agg(as_takings(*takings_parts("price")).alias("purchase_revenue"))
+    for name, grouping in keys.items():
+        per_group = purchases.groupBy(*grouping).agg(*takings_parts("price"))
+        row = row.withColumn(name, per_group.select(merge_takings()).scalar())
+
+    def same(name: str) -> Column:
+        # A double holds no cents of very large totals.
+        first, other = F.col("purchase_revenue"), F.col(name)
+        return (first == other) | (F.abs(first - other) <= F.greatest(F.lit(0.005), F.abs(first) * F.lit(1e-15)))
+
+    return row.withColumn("consistent", same("hourly_revenue") & same("product_revenue") & same("user_revenue"))
 
 
-def late_purchases(silver: DataFrame, width: str = WINDOW_WIDTH, delay_minutes: int = 10,
-                   pauses: bool = False) -> DataFrame:
-    """Purchases the Gold stream's watermark drops: their window had closed.
+def late_purchases(silver: DataFrame, width: str = WINDOW_WIDTH, delay_minutes: int = 10) -> DataFrame:
+    """Purchases that arrive after their window has closed, which the Gold stream leaves out.
 
-    Silver's ``processed_at`` marks the micro-batch that wrote a row. Read in
-    those micro-batches, a batch filters late rows by the watermark that the
-    batch before it started with: the greatest purchase time of all batches
-    but the last two, minus the delay. A purchase is dropped when its window
-    ends at or before that watermark. With ``pauses`` the stream sits idle
-    after each batch; an empty batch then brings the watermark up to date, and
-    the last batch counts as well.
+    Silver's ``processed_at`` marks the micro-batch that wrote a row. At its
+    start, the watermark is the greatest purchase time of all earlier
+    micro-batches less the delay, and windows that end at or before it are
+    closed. This holds for a stream that has appended all closed windows
+    before the next micro-batch begins.
 
     The running maximum over batches is computed in two distributed levels:
     per day (one row per day, ordered in a tiny window) and then within each
     day's batches, so no single task sees the whole stream history.
     """
-    timed = purchases_only(silver).where(F.col("event_timestamp").isNotNull())
-    days, batches = Window.orderBy("day"), Window.partitionBy("day").orderBy("processed_at")
-
-    def up_to(order: Window, back: int) -> Window:
-        return order.rowsBetween(Window.unboundedPreceding, -back)
-
-    # Batches without purchases count too: the watermark moves on at each batch.
-    bought_at = F.when(F.col("event_type") == F.lit(PURCHASE), F.col("event_timestamp"))
-    per_batch = silver.where(F.col("processed_at").isNotNull()) \
-        .groupBy("processed_at").agg(F.max(bought_at).alias("batch_max")) \
-        .withColumn("day", F.date_trunc("day", "processed_at")) \
-        .withColumn("is_first", F.lag("processed_at").over(batches).isNull()) \
-        .withColumn("is_last", F.lead("processed_at").over(batches).isNull())
-    per_day = per_batch.groupBy("day").agg(
-        F.max("batch_max").alias("day_max"),
-        F.max(F.when(~F.col("is_last"), F.col("batch_max"))).alias("max_but_last"))
-    day_prefix = per_day.select(
-        "day", F.max("day_max").over(up_to(days, 1)).alias("all_before"),
-        F.greatest(F.max("day_max").over(up_to(days, 2)), F.lag("max_but_last").over(days)).alias("all_but_last"))
-    before_day = F.col("all_before") if pauses else \
-        F.when(F.col("is_first"), F.col("all_but_last")).otherwise(F.col("all_before"))
-    latest = F.greatest(before_day, F.max("batch_max").over(up_to(batches, 1 if pauses else 2)))
-    marks = per_batch.join(day_prefix, "day").select(
-        "processed_at", (latest - F.make_dt_interval(mins=F.lit(delay_minutes))).alias("watermark"))
+    purchases = purchases_only(silver).where(F.col("event_timestamp").isNotNull() & F.col("processed_at").isNotNull())
+    per_batch = purchases.groupBy("processed_at").agg(F.max("event_timestamp").alias("latest")) \
+        .withColumn("day", F.to_date("processed_at"))
+
+    def before(order: Window) -> Window:
+        return order.rowsBetween(Window.unboundedPreceding, -1)
+
+    per_day = per_batch.groupBy("day").agg(F.max("latest").alias("latest")).select(
+        "day", F.max("latest").over(before(Window.orderBy("day"))).alias("days_before"))
+    earlier = F.max("latest").over(before(Window.partitionBy("day").orderBy("processed_at")))
+    marks = per_batch.join(per_day, "day").select(
+        "processed_at", (F.greatest("days_before", earlier) - F.make_dt_interval(mins=F.lit(delay_minutes))).alias("watermark"))
     window = F.window("event_timestamp", width)
-    return timed.join(marks, "processed_at").select(
+    return purchases.join(marks, "processed_at").select(
         "event_id", "processed_at", "event_timestamp", "user_id", "category", "price",
         window.start.alias("window_start"), window.end.alias("window_end"), "watermark",
     ).where(F.col("window_end") <= F.col("watermark"))

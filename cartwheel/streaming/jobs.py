@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwheel.functions.money import exact_sum, merge_money, money_parts, to_units
+from cartwheel.functions.money import as_takings, exact_sum, merge_money, money_parts, takings_parts
 from cartwheel.functions.times import parse_event_time
 from cartwheel.operators import refine, sales
 from cartwheel.sources.csv_io import write_feed
@@ -258,12 +258,12 @@ def _buyer(feed: DataFrame) -> DataFrame:
 
 
 def running_totals(feed: DataFrame) -> DataFrame:
-    """Running revenue (whole cents, NaN ignored) and rows over a feed stream.
+    """Running revenue (NaN ignored) and rows over a feed stream.
 
     A key-less streaming aggregate: each task adds up its rows before the
     single-row state is updated.
     """
-    return feed.agg(F.sum(to_units("price")).alias("cents"), F.count(F.lit(1)).alias("transactions"))
+    return feed.agg(*takings_parts("price"), F.count(F.lit(1)).alias("transactions"))
 
 
 def buyer_first_seen(feed: DataFrame) -> DataFrame:
@@ -310,6 +310,6 @@ def read_live_kpis(spark: SparkSession, out_path: str) -> DataFrame:
     """One row: revenue, transactions and distinct buyers seen so far."""
     buyers = spark.read.parquet(f"{out_path}/new_buyers").agg(F.sum("new_buyers")).scalar()
     return spark.read.parquet(f"{out_path}/totals").select(
-        (F.coalesce(F.col("cents"), F.lit(0)).cast("double") / F.lit(100.0)).alias("total_revenue"),
+        as_takings(F.col("cents"), F.col("beyond")).alias("total_revenue"),
         F.col("transactions").cast("bigint").alias("transactions"),
         F.coalesce(buyers, F.lit(0)).cast("bigint").alias("active_users"))

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import exact_sum
-from cartwheel.operators import maintenance, refine, sales
+from cartwheel.operators import live, maintenance, refine, sales
 from cartwheel.plans.batch import compact_table, feed_csv_roundtrip
+from cartwheel.sources.csv_io import read_feed, spread_by_batch, write_feed
 from cartwheel.sources.files import write_note
 from cartwheel.sources.schemas import BRONZE_SCHEMA, FEED_WITH_BATCH_SCHEMA
 from cartwheel.streaming import jobs
@@ -78,20 +79,38 @@ def test_no_price_ends_a_revenue_job(spark):
     assert found["a"] == 0.3 and found["b"] == 1e18 and found["c"] == float("inf") and found["d"] != found["d"] and found["e"] == pytest.approx(1.8e17)
 
 
-def test_revenue_reconciles_with_infinite_and_huge_prices(spark):
-    rows = [(f"e{i}", "2026-04-01T00:00:00Z", "u", "s", "purchase", "p", "Home", price, "web") for i, price in enumerate([1.0, 2.5, float("inf"), 1e18])]
-    silver = refine.clean_events(spark.createDataFrame(rows, BRONZE_SCHEMA))
-    row = sales.revenue_reconcile(silver).first()
-    assert row["consistent"] and row["purchase_revenue"] == 3.5
-
-
-def test_feed_keeps_carriage_returns_and_splits_a_large_batch(spark, tmp_path):
+@pytest.mark.parametrize(("prices", "total"), [
+    ([1.0, 2.5, float("nan"), 1e18], 1e18 + 3.5), ([9e12, 9e12], 1.8e13), ([1e14, 5.0, 0.1], 100000000000005.1), ([1.0, float("inf")], float("inf")), ([1e300, 1.0], 1e300), ([float("nan")], 0.0), ([], 0.0)])
+def test_every_amount_counts_in_reconciled_and_live_revenue(spark, tmp_path, prices, total):
+    rows = [(f"e{i}", "2026-04-01T00:00:00Z", f"u{i % 2}", "s", "purchase", f"p{i}", "Home", price, "web") for i, price in enumerate(prices)]
+    row = sales.revenue_reconcile(refine.clean_events(spark.createDataFrame(rows, BRONZE_SCHEMA))).first()
+    assert row["consistent"] and row["purchase_revenue"] == row["user_revenue"] == total
+    feed = spark.createDataFrame([("2026", "Home", price, "u", i) for i, price in enumerate(prices)], FEED_WITH_BATCH_SCHEMA)
+    assert live.live_kpis(feed).first()["total_revenue"] == total
+    assert [r["total_revenue"] for r in live.live_category_revenue(feed).collect()] == [total][: len(prices)]
+    feed.repartition(2).write.parquet(f"{tmp_path}/feed")
+    stream = lambda: table_stream(spark, f"{tmp_path}/feed", FEED_WITH_BATCH_SCHEMA, 1)
+    if prices:
+        for query in jobs.live_kpis_stream(spark, stream(), stream(), f"{tmp_path}/kpis", f"{tmp_path}/checkpoint"):
+            run_to_end(query)
+        assert jobs.read_live_kpis(spark, f"{tmp_path}/kpis").first()["total_revenue"] == total
+
+
+def test_feed_keeps_carriage_returns(spark, tmp_path):
     rows = [("2026", text, 1.0, "u", 7) for text in ("a\rb", "c\r\nd", "e\nf", "", None)]
     feed = spark.createDataFrame(rows, FEED_WITH_BATCH_SCHEMA)
     found = feed_csv_roundtrip(spark, feed, f"{tmp_path}/feed")
     assert sorted(str(r["category"]) for r in found.collect()) == sorted(str(r[1]) for r in rows)
 
 
+def test_a_large_batch_of_the_feed_is_written_by_many_tasks(spark, tmp_path):
+    feed = spark.range(4000, numPartitions=2).selectExpr("'2026' event_timestamp", "'Home' category", "1.0D price", "'u' user_id", "if(id < 3900, 1L, id) batch_id")
+    write_feed(spread_by_batch(feed, rows_per_file=300), f"{tmp_path}/feed")
+    folders = {p.name: len(list(p.glob("*.csv"))) for p in tmp_path.joinpath("feed").iterdir() if p.is_dir()}
+    assert len(folders) == 101 and folders.pop("batch_id=1") > 3 and set(folders.values()) == {1}
+    assert read_feed(spark, f"{tmp_path}/feed").count() == 4000
+
+
 def test_compaction_splits_a_large_file(spark, tmp_path):
     spark.range(400_000).withColumn("x", F.rand(1)).coalesce(1).write.parquet(f"{tmp_path}/one")
     result = compact_table(spark, f"{tmp_path}/one", f"{tmp_path}/many", target_bytes=1 << 20)
