@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import broadcast_if_small, stored
 
-MAGIC = b"WARC/1.0\r\n"
+#: What the first line of every record starts with, and how it goes on in the versions that are known.
+MAGIC, VERSIONS = b"WARC/1.", (b"0\r\n", b"1\r\n")
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _FIELD = re.compile(rb"(?im)^([a-z-]+): *([^\r\n]*)")
@@ -48,7 +49,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, id
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), line("Content-Length", F.col("size").cast("string")), F.lit("\r\n"))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     record = F.concat(
-        F.lit(MAGIC.decode()), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">"))),
+        F.lit((MAGIC + VERSIONS[0]).decode()), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")), line("WARC-Target-URI", F.col("url")), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(revisit, F.concat(line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">"))), line("WARC-Profile", F.lit(_PROFILE)))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\n"), line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
@@ -63,9 +64,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     links from each candidate to its successor are followed from the start of the file, doubled at
     each step, and only what they reach is a record. A record that such a line has cut is put together again.
 
+    Records may be of version 1.0 or 1.1 and of any type. The payload is what follows the headers of an HTTP message, and
+    the whole block of a record that holds none, such as the one that describes the archive.
+
     Returns `page_id` and `refers_to` (the last part of the record ids, as strings), `url`, `record_type`,
     `payload` (null for revisits), and `payload_bytes` and `payload_digest` of the full payload: computed
-    from the payload of a response, and as declared for a revisit. No files or empty ones give no rows.
+    from the payload of a response, and as declared for a revisit. No files or empty ones give no rows; a file that
+    doesn't start with a record raises a ValueError.
     """
     pieces = spark.read.option("lineSep", MAGIC.decode()).text(path).select(F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
     candidates = stored(pieces.mapInArrow(_candidates, "file string, block long, at long, size long, length long"), "record-candidates")
@@ -105,7 +110,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, value in enumerate(batch.column(0)):
             header, end, _ = value.as_buffer().to_pybytes().partition(b"\r\n\r\n")
             length = dict((k.lower(), v) for k, v in _FIELD.findall(header)).get(b"content-length", b"")
-            if end and length.isdigit() and len(length) < 19:
+            if end and header.startswith(VERSIONS) and length.isdigit() and len(length) < 19:
                 lengths[i] = len(header) + 8 + int(length) + len(MAGIC)
         yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(places), pa.array(sizes), pa.array(lengths)], names=["file", "block", "at", "size", "length"])
 
@@ -116,6 +121,10 @@ def _cut_records(candidates: DataFrame) -> DataFrame:
     base = splits.select("file", "block", (F.sum("total").over(Window.partitionBy("file").orderBy("block")) - F.col("total")).alias("base"))
     links = candidates.join(base, ["file", "block"]).withColumn("start", F.col("base") + F.col("at"))
     links = stored(links.withColumn("next", F.when(F.col("length") >= 0, F.col("start") + F.col("length")).otherwise(-1)).select("file", "block", "at", "start", "size", "next"), "record-links")
+    starts_right = F.max((F.col("start") == len(MAGIC)) & (F.col("next") >= 0))
+    foreign = links.groupBy("file").agg(starts_right.alias("right"), F.max("size").alias("longest")).where("not right and longest > 0").limit(3).collect()
+    if foreign:
+        raise ValueError(f"not a WARC archive of version 1.0 or 1.1: {', '.join(r['file'] for r in foreign)}")
     # Within a split, a task follows the links to the first place beyond it; steps over splits are few.
     leaving = stored(links.groupBy("file", "block").applyInArrow(_leaving, "file string, start long, next long"), "split-links")
     reached = leaving.where(F.col("start") == len(MAGIC)).select("file", "start")
@@ -169,7 +178,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value in batch.column(0):
             header, _, rest = value.as_buffer().to_pybytes().partition(b"\r\n\r\n")
             fields = {k.decode().lower(): v.decode() for k, v in _FIELD.findall(header)}
-            http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+            block = rest[: int(fields["content-length"])]
+            http, _, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").lower().startswith("application/http") else (b"", b"", block)
             page = lambda name, fields=fields: fields[name].strip("<>").rpartition(":")[2] or None if name in fields else None
             revisit = fields["warc-type"] == "revisit"
             length = {k.lower(): v for k, v in _FIELD.findall(http)}.get(b"content-length")

@@ -210,7 +210,7 @@ def _identifiers(words: Words, last: int, end: int) -> Iterator[tuple[str, int,
     """The licenses of the SPDX expression after a word, with the first and last word of each; exceptions to licenses are left out."""
     start = int(words.ends[last])
     stop = int(words.ends[end - 1])
-    line = words.data[start : min(stop + (words.data[stop : stop + 1] == ord("+")).sum(), start + 1000)].tobytes()
+    line = _line(words.data[start : stop + (words.data[stop : stop + 1] == ord("+")).sum()])
     expression = re.match(rb"[ \t]*:[^\r\n]*", line)
     operand, exception = True, False
     for x in re.finditer(rb"[A-Za-z0-9][A-Za-z0-9.+-]*", expression[0] if expression else b""):
@@ -228,6 +228,15 @@ def _identifiers(words: Words, last: int, end: int) -> Iterator[tuple[str, int,
                 yield name, int(first), int(after) - 1
 
 
+def _line(data: np.ndarray) -> bytes:
+    """The bytes up to the first line break."""
+    for at in range(0, len(data), 4096):
+        breaks = np.flatnonzero(np.isin(data[at : at + 4096], (0x0A, 0x0D)))
+        if len(breaks):
+            return data[: at + int(breaks[0])].tobytes()
+    return data.tobytes()
+
+
 def _distinct(found: list[dict]) -> list[dict]:
     """Matches in the order of the text; of those that overlapping windows repeat, one, and of overlapping notices the longest."""
     single: list[dict] = []

@@ -184,6 +184,27 @@ def test_archives(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    record = lambda version, kind, fields, block: f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{kind}>\r\n{fields}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+    about = "software: made up\r\nformat: WARC File Format 1.1 (WARC/1.1\r\n)\r\n\r\nisPartOf: tests"
+    for version in ("1.0", "1.1"):
+        file = tmp_path / version / "a.warc"
+        file.parent.mkdir()
+        file.write_bytes((record(version, "warcinfo", "Content-Type: application/warc-fields\r\n", about) + record(version, "response", "Content-Type: application/http; msgtype=response\r\nWARC-Target-URI: http://a/\r\n", "HTTP/1.1 200 OK\r\n\r\n<p>WARC/1.0 and WARC/2.0</p>") + record(version, "resource", "Content-Type: text/plain\r\n", "plain\r\n\r\ntext")).encode())
+        found = {r["record_type"]: bytes(r["payload"]).decode() for r in archives.read_archives(spark, str(file.parent)).collect()}
+        assert found == {"warcinfo": about, "response": "<p>WARC/1.0 and WARC/2.0</p>", "resource": "plain\r\n\r\ntext"}
+    (tmp_path / "1.1" / "b.warc").write_text("WARC/0.18\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    with pytest.raises(ValueError, match="b.warc"):
+        archives.read_archives(spark, str(tmp_path / "1.1"))
+
+
+def test_license_expressions_of_any_length(spark):
+    names = [f"LicenseRef-{i:04}" for i in range(400)]
+    text = "SPDX-License-Identifier: " + " OR ".join(names) + "\nMIT AND nothing"
+    row = licenses.find_licenses(spark.createDataFrame([(1, text, None, None, None)], DOCS)).first()
+    assert [x["license"] for x in row["licenses"]] == names
+
+
 def test_licenses(spark, nothing):
     filler = "some words of the page " * 20
     long_notice = licenses.NOTICES[2][1]
