@@ -14,7 +14,7 @@ from cartwheel.operators import sales
 from cartwheel.sources.csv_io import read_feed
 from cartwheel.sources.lake import read_table, table_path
 from cartwheel.sources.schemas import BRONZE_SCHEMA, FEED_SCHEMA, FEED_WITH_BATCH_SCHEMA, SILVER_SCHEMA
-from cartwheel.session import new_run_dir
+from cartwheel.session import configure, new_run_dir
 from cartwheel.streaming import jobs
 from cartwheel.streaming.sources import broker_stream, run_to_end, table_stream
 
@@ -100,6 +100,24 @@ def live_kpis_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
     return jobs.read_live_kpis(spark, f"{out}/live_kpis")
 
 
+def lake_streams(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Run all three streams over tables of a new catalog namespace; return the Gold windows.
+
+    The recorded topic goes into ``bronze_events``, that into ``silver_events``, and its purchases into
+    ``gold_windows``, each read and written by its catalog name. The purchase feed and the checkpoints
+    are folders of the run.
+    """
+    configure(spark)
+    out = new_run_dir(spark, "lake-streams")
+    namespace = out.rsplit("/", 1)[1].replace("-", "_")
+    bronze, silver, gold = (f"{namespace}.{table}" for table in ("bronze_events", "silver_events", "gold_windows"))
+    messages = broker_stream(spark, recorded_path=table_path(lake_dir, "event_messages", spark))
+    run_to_end(jobs.bronze_ingest(spark, messages, None, f"{out}/_checkpoints/bronze", table_name=bronze))
+    run_to_end(jobs.silver_stream(spark, table_stream(spark, bronze, BRONZE_SCHEMA), silver, f"{out}/_checkpoints/silver", feed_path=f"{out}/purchase_feed"))
+    run_to_end(jobs.gold_stream(spark, table_stream(spark, silver, SILVER_SCHEMA), gold, f"{out}/_checkpoints/gold"))
+    return spark.table(gold)
+
+
 def late_purchase_drop(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Purchases the Gold stream's watermark drops, from Silver's batch times."""
     return sales.late_purchases(read_table(spark, lake_dir, "silver_events"))

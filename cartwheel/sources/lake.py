@@ -81,6 +81,12 @@ def is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
+def create_namespace(spark: SparkSession, table: str) -> None:
+    """Create the namespace of a catalog table if it is missing."""
+    if "." in table:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+
+
 def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Replace a table as a whole with the rows of ``df``.
 
@@ -96,8 +102,7 @@ def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = N
         (writer.partitionBy(*cols) if cols else writer).parquet(target)
         return
     spark = df.sparkSession
-    if "." in target:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {target.rsplit('.', 1)[0]}")
+    create_namespace(spark, target)
     try:
         v2 = df.writeTo(target)
         (v2.partitionedBy(*[F.col(c) for c in cols]) if cols else v2).createOrReplace()

@@ -11,9 +11,10 @@
 * :func:`live_kpis_stream` -- running dashboard totals and distinct buyers
   over the feed.
 
-All sinks are idempotent per micro-batch: file sinks commit through their
-own log, and ``foreachBatch`` writers keep one folder per batch id, noted
-when complete, so a micro-batch run again after a failure is stored once.
+Every table may be a storage path or a catalog name. All sinks are idempotent
+per micro-batch: file sinks commit through their own log, and ``foreachBatch``
+writers keep one partition per batch id, noted when complete, so a micro-batch
+run again after a failure is stored once.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from cartwheel.functions.times import parse_event_time
 from cartwheel.operators import refine, sales
 from cartwheel.sources.csv_io import write_feed
 from cartwheel.sources.files import path_exists, read_note, write_note
+from cartwheel.sources.lake import create_namespace, is_path, read_any
 from cartwheel.sources.schemas import EVENT_FIELDS
-from cartwheel.streaming.sources import run
+from cartwheel.streaming.sources import run, run_into
 
 SILVER_BATCH_COL = "silver_batch"
 WATERMARK_DELAY = "10 minutes"
@@ -48,11 +50,7 @@ def bronze_ingest(spark: SparkSession, messages: DataFrame, bronze_path: str | N
     """
     decoded = refine.decode_events(messages, value_col="value")
     writer = decoded.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if table_name:
-        if "." in table_name:
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {table_name.rsplit('.', 1)[0]}")
-        return writer.trigger(**(trigger or {"availableNow": True})).toTable(table_name)
-    return run(writer.format("parquet"), trigger, bronze_path)
+    return run_into(spark, writer, trigger, table_name or bronze_path)
 
 
 # --- Silver -----------------------------------------------------------------
@@ -72,6 +70,17 @@ def clean_stream(bronze: DataFrame) -> DataFrame:
     return cleaned.dropDuplicates(["event_id"])
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    return json.loads(read_note(spark, f"{checkpoint}/metadata"))["id"]
+
+
+def _check_owner(target: str, owner: str, stream: str, checkpoint: str) -> None:
+    if owner != stream:
+        raise RuntimeError(
+            f"{target} was written by stream {owner}, whose checkpoint is not {checkpoint}: "
+            "restore that checkpoint, or start with a new table")
+
+
 class BatchLog:
     """Which micro-batches of a stream a table holds in full.
 
@@ -88,27 +97,72 @@ class BatchLog:
 
     def has(self, spark: SparkSession, batch_id: int) -> bool:
         if not self.checked:
-            stream = json.loads(read_note(spark, f"{self.checkpoint}/metadata"))["id"]
+            stream = _stream_id(spark, self.checkpoint)
             owner = read_note(spark, f"{self.path}/_stream")
             if owner is None:
                 write_note(spark, f"{self.path}/_stream", stream)
-            elif owner != stream:
-                raise RuntimeError(
-                    f"{self.path} was written by stream {owner}, whose checkpoint is not {self.checkpoint}: "
-                    "restore that checkpoint, or start with a new table")
+            _check_owner(self.path, owner or stream, stream, self.checkpoint)
             self.checked = True
         return path_exists(spark, f"{self.path}/_done/{batch_id}")
 
+    def write(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(SILVER_BATCH_COL).parquet(self.path)
+
     def add(self, spark: SparkSession, batch_id: int) -> None:
         write_note(spark, f"{self.path}/_done/{batch_id}", "")
 
 
-def _write_batch(df: DataFrame, log: BatchLog, batch_id: int) -> bool:
-    """Write a micro-batch's rows into the folder of its batch id, unless it is stored in full."""
+class TableLog:
+    """The same for a catalog table, whose properties name its stream and the last batch stored in full.
+
+    A stream runs its batches one after the other, so all up to that one are
+    stored. The table is made at the first batch, with a partition per batch.
+    """
+
+    STREAM, LAST = "cartwheel.stream", "cartwheel.last_batch"
+
+    def __init__(self, name: str, checkpoint: str):
+        self.name, self.checkpoint = name, checkpoint
+
+    def _properties(self, spark: SparkSession) -> dict[str, str]:
+        if not spark.catalog.tableExists(self.name):
+            return {}
+        return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+
+    def _note(self, spark: SparkSession, key: str, value: str) -> None:
+        spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        properties = self._properties(spark)
+        if self.STREAM in properties:
+            _check_owner(self.name, properties[self.STREAM], _stream_id(spark, self.checkpoint), self.checkpoint)
+        return int(properties.get(self.LAST, -1)) >= batch_id
+
+    def write(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        if not spark.catalog.tableExists(self.name):
+            create_namespace(spark, self.name)
+            rows.where(F.lit(False)).write.partitionBy(SILVER_BATCH_COL).saveAsTable(self.name)
+        if self.STREAM not in self._properties(spark):
+            self._note(spark, self.STREAM, _stream_id(spark, self.checkpoint))
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")  # of the stream's own session
+        rows.write.mode("overwrite").insertInto(self.name)
+
+    def add(self, spark: SparkSession, batch_id: int) -> None:
+        self._note(spark, self.LAST, str(batch_id))
+
+
+def batch_log(target: str, checkpoint: str) -> BatchLog | TableLog:
+    """The log of a table given as a storage path or a catalog name."""
+    return BatchLog(target, checkpoint) if is_path(target) else TableLog(target, checkpoint)
+
+
+def _write_batch(df: DataFrame, log: BatchLog | TableLog, batch_id: int) -> bool:
+    """Write a micro-batch's rows into the partition of its batch id, unless it is stored in full."""
     if log.has(df.sparkSession, batch_id):
         return False
-    df.withColumn(SILVER_BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(SILVER_BATCH_COL).parquet(log.path)
+    log.write(df.withColumn(SILVER_BATCH_COL, F.lit(batch_id).cast("bigint")))
     log.add(df.sparkSession, batch_id)
     return True
 
@@ -120,7 +174,7 @@ def silver_batch_writer(silver_path: str, checkpoint: str, feed_path: str | None
     replaces its batch-id folder of the purchase feed, and records the
     batch's row and purchase counts in the batch-id folder of a counts table.
     """
-    silver, feed, counts = (BatchLog(path, checkpoint) if path else None for path in (silver_path, feed_path, counts_path))
+    silver, feed, counts = (batch_log(path, checkpoint) if path else None for path in (silver_path, feed_path, counts_path))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -149,6 +203,7 @@ def silver_stream(spark: SparkSession, bronze: DataFrame, silver_path: str, chec
                   trigger: dict | None = None) -> StreamingQuery:
     """Start the Silver stream over a Bronze stream.
 
+    The Silver and counts tables may be catalog tables; the feed is a folder of CSV files.
     Each micro-batch's row and purchase counts are also reported as the
     observed metric ``silver_batch`` in the query's progress.
     """
@@ -172,8 +227,8 @@ def batch_metrics(query: StreamingQuery) -> list[dict]:
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Silver as written by the stream, without the batch-id folder column."""
-    return spark.read.parquet(silver_path).drop(SILVER_BATCH_COL)
+    """Silver as written by the stream, without the batch-id column."""
+    return read_any(spark, silver_path).drop(SILVER_BATCH_COL)
 
 
 # --- Gold -------------------------------------------------------------------
@@ -214,10 +269,9 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
 
 def gold_stream(spark: SparkSession, silver: DataFrame, gold_path: str, checkpoint: str,
                 exact: bool = False, trigger: dict | None = None) -> StreamingQuery:
-    """Start the Gold window stream into a Parquet file sink."""
-    writer = gold_windows(silver, exact=exact).writeStream.outputMode("append") \
-        .format("parquet").option("checkpointLocation", checkpoint)
-    return run(writer, trigger, gold_path)
+    """Start the Gold window stream into a folder of Parquet files or a catalog table."""
+    writer = gold_windows(silver, exact=exact).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return run_into(spark, writer, trigger, gold_path)
 
 
 # --- Deduplication ----------------------------------------------------------
