@@ -85,6 +85,11 @@ class GoldPaths:
     def users(self) -> str:
         return self._table("gold_user_stats")
 
+    @property
+    def days(self) -> tuple[str, str, str]:
+        """Tables with a partition per event day: hourly sales, and the parts of the product and user tables."""
+        return self._table("gold_category_sales_by_day"), self._table("product_sales_by_day"), self._table("user_sales_by_day")
+
     @property
     def exports(self) -> str:
         if self.exports_dir:
@@ -147,16 +152,29 @@ def _money_total(alias: str):
     return merge_money().alias(alias)
 
 
-def _replace_days(df: DataFrame, path: str, emptied: list[str | None] | None) -> DataFrame:
-    # Only days with rows are replaced by a dynamic overwrite, so the folders
-    # of days that lost all theirs get an empty file. None: replace all days.
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static" if emptied is None else "dynamic") \
-        .partitionBy(EVENT_DATE).parquet(path)
-    for day in emptied or []:
-        folder = f"{path}/{EVENT_DATE}={day or '__HIVE_DEFAULT_PARTITION__'}"
-        if path_exists(df.sparkSession, folder):
-            df.where(F.lit(False)).drop(EVENT_DATE).write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def replace_days(df: DataFrame, target: str, emptied: list[str | None] | None, day_col: str = EVENT_DATE) -> DataFrame:
+    """Replace the days of a table that ``df`` holds, and empty those in ``emptied``; all days if that is None.
+
+    ``target`` is a storage path or a catalog name, with a partition per day.
+    Returns the whole table.
+    """
+    spark = df.sparkSession
+    df = df.select(*(c for c in df.columns if c != day_col), day_col)
+    if emptied is None:
+        _replace(df, target, [day_col])
+    elif not is_path(target):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        df.write.mode("overwrite").insertInto(target)
+        for day in emptied:
+            value = "NULL" if day is None else f"'{day}'"
+            spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({day_col} = {value})")
+    else:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(target)
+        for day in emptied:  # a dynamic overwrite leaves days without rows as they were
+            folder = f"{target}/{day_col}={day or '__HIVE_DEFAULT_PARTITION__'}"
+            if path_exists(spark, folder):
+                df.where(F.lit(False)).drop(day_col).write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(target) if is_path(target) else spark.table(target)
 
 
 def gold_rebuild_days(spark: SparkSession, silver: DataFrame, gold: GoldPaths,
@@ -192,13 +210,12 @@ def gold_rebuild_days(spark: SparkSession, silver: DataFrame, gold: GoldPaths,
     if days is not None:
         filled = {r[0] for r in purchases.select(F.col(EVENT_DATE).cast("string")).distinct().collect()}
         emptied = [d for d in days if d not in filled]
-    hourly_path, product_days, user_days = (f"{gold.root}/{n}" for n in (
-        "gold_category_sales_by_day", "product_sales_by_day", "user_sales_by_day"))
+    hourly_path, product_days, user_days = gold.days
     hourly = sales.hourly_category_sales(purchases).withColumn(EVENT_DATE, F.to_date("hour_start"))
-    hourly = _replace_days(hourly, hourly_path, emptied)
-    by_product = _replace_days(purchases.groupBy(EVENT_DATE, "product_id", "category").agg(*_money_partials()),
+    hourly = replace_days(hourly, hourly_path, emptied)
+    by_product = replace_days(purchases.groupBy(EVENT_DATE, "product_id", "category").agg(*_money_partials()),
                                product_days, emptied)
-    by_user = _replace_days(purchases.groupBy(EVENT_DATE, "user_id").agg(
+    by_user = replace_days(purchases.groupBy(EVENT_DATE, "user_id").agg(
         *_money_partials(), F.hll_sketch_agg("session_id").alias("sessions")), user_days, emptied)
     products = by_product.groupBy("product_id", "category").agg(
         _money_total("total_revenue"), F.sum("n").alias("units_sold"))

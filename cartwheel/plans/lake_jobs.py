@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.quality import QualityGateError
-from cartwheel.plans import batch
+from cartwheel.plans import batch, incremental
 from cartwheel.sources.lake import read_table, table_path
 from cartwheel.session import new_run_dir
 
@@ -29,6 +29,13 @@ def silver_rebuild(spark: SparkSession, lake_dir: str) -> DataFrame:
     return batch.silver_rebuild(spark, read_table(spark, lake_dir, "bronze_events"), f"{out}/silver_events")
 
 
+def silver_catch_up(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bring a copy of the lake's Silver, laid out by processing day, up to date from Bronze; return it."""
+    silver = f"{new_run_dir(spark, 'silver-catch-up')}/silver_events"
+    incremental.lay_out_by_processed_day(read_table(spark, lake_dir, "silver_events"), silver)
+    return incremental.catch_up_silver(spark, read_table(spark, lake_dir, "bronze_events"), silver)
+
+
 def gold_rebuild(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Rebuild the Gold tables and extracts from the lake's Silver; return hourly."""
     gold = batch.GoldPaths(new_run_dir(spark, "gold-rebuild"))

@@ -107,7 +107,7 @@ def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = N
         v2 = df.writeTo(target)
         (v2.partitionedBy(*[F.col(c) for c in cols]) if cols else v2).createOrReplace()
     except (AnalysisException, UnsupportedOperationException):  # refused before anything is written
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = df.write.mode("overwrite")  # drops the table; an option given here would stay with the new one
         (writer.partitionBy(*cols) if cols else writer).saveAsTable(target)
 
 

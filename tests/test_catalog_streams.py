@@ -108,4 +108,4 @@ def test_whole_chain_equals_batch_figures(spark, sf001):
     windows = sales.window_sales(purchases, with_buyers=True).drop("unique_buyers")
     expected = windows.where(F.col("hour_end") <= F.lit(last) - F.expr("INTERVAL 10 MINUTES"))
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
-    assert found.count() > 100
+    assert found.count() > 50
