@@ -274,6 +274,38 @@ def gold_stream(spark: SparkSession, silver: DataFrame, gold_path: str, checkpoi
     return run_into(spark, writer, trigger, gold_path)
 
 
+def late_purchase_counts(spark: SparkSession, silver: DataFrame, counts_path: str, checkpoint: str,
+                         width: str = sales.WINDOW_WIDTH, delay: str = WATERMARK_DELAY,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Record for each micro-batch of Silver how many purchases come too late for the Gold windows.
+
+    Runs beside the Gold stream, with the same trigger and input. Spark's own
+    figure counts groups of rows after a partial aggregation; this one counts
+    each purchase. The state is the greatest purchase time so far: each
+    batch stores it with its counts and reads that of the batch before, so a
+    restart or a replayed batch goes on from the right place.
+
+    ``counts_path`` gets a row per micro-batch: ``first_processed_at`` of its
+    rows, ``purchases`` with an event time, ``dropped_rows`` among them, whose
+    window ends at or before the watermark, and ``latest_purchase``.
+    """
+    log = BatchLog(counts_path, checkpoint)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        before = F.lit(None).cast("timestamp")
+        if batch_id:
+            before = F.lit(batch.sparkSession.read.parquet(f"{counts_path}/{SILVER_BATCH_COL}={batch_id - 1}").first()["latest_purchase"]).cast("timestamp")
+        bought_at = F.when(F.col("event_type") == sales.PURCHASE, F.col("event_timestamp"))
+        closed = F.window("bought_at", width).end <= before - F.expr(f"INTERVAL {delay}")
+        timed = batch.select("processed_at", bought_at.alias("bought_at"))
+        late = timed.where(F.col("bought_at").isNotNull()).where(closed).agg(F.count(F.lit(1)).alias("dropped_rows"))
+        counts = timed.agg(F.min("processed_at").alias("first_processed_at"), F.count("bought_at").alias("purchases"),
+                           F.greatest(F.max("bought_at"), before).alias("latest_purchase"))
+        _write_batch(counts.withColumn("dropped_rows", late.scalar()), log, batch_id)
+
+    return run(silver.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint), trigger)
+
+
 # --- Deduplication ----------------------------------------------------------
 
 def dedup_stream(spark: SparkSession, bronze: DataFrame, out_path: str, checkpoint: str,
