@@ -24,21 +24,53 @@ def _not_a_price(text: Column, price: Column) -> Column:
     return infinite | (F.isnan(price) & ~text.rlike(r'"price"\s*:\s*"NaN"'))
 
 
-def _one_object(text: Column) -> Column:
+def _one_object(text: Column, schema: T.StructType = BRONZE_SCHEMA) -> Column:
     # The JSON reader stops after the first complete value, so the text is read
     # as the one element of an array: anything after it breaks the array or
     # adds elements. A payload must open with its brace for the same reason.
-    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(BRONZE_SCHEMA), {"allowSingleQuotes": "false"})
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
     opened = text.rlike(r"^[ \t\r\n]*\{")
     # The function's argument stands for the parsed rows, so the text is parsed once.
     return F.transform(F.array(rows), lambda found: F.when(opened & (F.size(found) == 1), found[0]))
 
 
+# JSON tokens as regular expressions; none of them ever backtracks.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTING = 20
+
+
+def _value_pattern() -> str:
+    """Any JSON value, with lists and objects in each other up to ``_NESTING`` deep."""
+    nested = r"[{\[][^{}\[\]]*+[}\]]"
+    for _ in range(_NESTING):
+        nested = rf'[{{\[](?:[^{{}}\[\]"]++|{_STRING}|{nested})*+[}}\]]'
+    return rf'(?:{_STRING}|{nested}|[^\s,{{}}\[\]"]++)'
+
+
+_VALUE = _value_pattern()
+
+
+def _as_written(text: Column, name: str) -> Column:
+    """A decoded text field, or the value's own text where that is no string.
+
+    The JSON reader writes fractions, lists and objects anew (``1.50`` as
+    ``1.5``). Only for values that look so, which are rare, the payload is searched
+    for the value; one in an object nested deeper than that search stays as the reader writes it.
+    """
+    value = F.col(name)
+    last = F.right(value, F.lit(1))
+    rewritten = F.left(value, F.lit(1)).isin("{", "[") | ((last >= "0") & (last <= "9") & F.contains(value, F.lit(".")))
+    others = rf'(?:\s*+(?!"{name}"){_STRING}\s*+:\s*+{_VALUE}\s*+,)*+'
+    token = F.regexp_extract(text, rf'(?s)^\s*+\{{{others}\s*+"{name}"\s*+:\s*+({_VALUE})', 1)
+    return F.when(rewritten, F.when(token.rlike('^[^"]'), token).otherwise(value)).otherwise(value)
+
+
 def decode_events(messages: DataFrame, value_col: str = "msg_value",
                   keep: list[str] | None = None) -> DataFrame:
     """Broker messages -> Bronze rows, one per message, nothing filtered.
 
-    ``keep`` names message columns carried in front of the nine fields (for
+    A text field holds a JSON string's text, or the text of any other value as
+    the client wrote it. ``keep`` names message columns carried in front of the nine fields (for
     example the partition and offset that identify a message). The payload
     is parsed once per message: the decoded struct is expanded by a
     generator, which keeps the optimizer from splitting the parse into one
@@ -49,7 +81,22 @@ def decode_events(messages: DataFrame, value_col: str = "msg_value",
     decoded = messages.select(*keep, text.alias("_payload"), F.inline(_one_object(text)))
     fixed = F.when(~F.coalesce(_not_a_price(F.col("_payload"), F.col("price")), F.lit(False)),
                    F.col("price"))
-    return decoded.select(*keep, *[fixed.alias(n) if n == "price" else F.col(n) for n in EVENT_FIELDS])
+    return decoded.select(*keep, *[(fixed if n == "price" else _as_written(F.col("_payload"), n)).alias(n) for n in EVENT_FIELDS])
+
+
+def undecodable_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Messages that never reach Silver, since they carry no event id, with the ``reason``.
+
+    ``no_payload``: null or no bytes; ``not_an_object``: anything but one JSON
+    object; ``no_event_id``: an object whose ``event_id`` is missing or null.
+    All columns of the message stay, the payload byte for byte.
+    """
+    only_id = T.StructType([BRONZE_SCHEMA["event_id"]])
+    found = F.transform(_one_object(F.col(value_col).cast("string"), only_id),
+                        lambda event: F.struct(event.isNotNull().alias("is_object"), event["event_id"].isNotNull().alias("has_id")))
+    judged = messages.select("*", F.inline(found)).where(~F.col("has_id"))
+    reason = F.when(F.coalesce(F.octet_length(value_col), F.lit(0)) == 0, "no_payload").when(~F.col("is_object"), "not_an_object").otherwise("no_event_id")
+    return judged.withColumn("reason", reason).drop("is_object", "has_id")
 
 
 def drop_null_event_ids(bronze: DataFrame) -> DataFrame:

@@ -272,3 +272,19 @@ def abandoned_carts(silver: DataFrame) -> DataFrame:
     return rows.groupBy("session_id", "product_id").agg(
         F.min(F.when(added, F.col("user_id"))).alias("user_id"), F.max(F.when(added, F.col("event_timestamp"))).alias("last_added_at"),
         F.max(F.when(added, F.col("price"))).alias("price"), F.bool_and(added).alias("abandoned")).where("abandoned").drop("abandoned")
+
+
+def customer_retention(silver: DataFrame) -> DataFrame:
+    """Weekly buyer cohorts: who first bought in a week, and how many of them buy again later, for how much.
+
+    Weeks begin on Monday, UTC. Purchases without a user or time are left out.
+    Purchases are summed per buyer and week, and a buyer's cohort is then the
+    first of those few weeks, so purchases are neither sorted nor joined.
+    """
+    dated = purchases_only(silver).where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    weeks = dated.groupBy("user_id", F.to_date(F.date_trunc("week", "event_timestamp")).alias("week")).agg(*money_parts("price"))
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    number = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    figures = cohorts.groupBy("cohort_week", number.alias("week_number")).agg(F.count(F.lit(1)).alias("active_buyers"), merge_money().alias("revenue"))
+    size = F.max(F.when(F.col("week_number") == 0, F.col("active_buyers"))).over(Window.partitionBy("cohort_week"))
+    return figures.select("cohort_week", "week_number", size.alias("cohort_size"), "active_buyers", "revenue")

@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.money import exact_sum, merge_money, money_parts
 from cartwheel.functions.ranking import rank_top
+from cartwheel.functions.times import parse_event_time
 from cartwheel.operators import live, profile, quality, refine, sales
 from cartwheel.operators.maintenance import TARGET_FILE_BYTES, compaction_file_count
 from cartwheel.operators.quality import QualityGateError
+from cartwheel.operators.quantiles import exact_quantiles
 from cartwheel.sources.csv_io import read_extract, read_feed, spread_by_batch, write_extract, write_feed
 from cartwheel.sources.files import path_exists
 from cartwheel.sources.lake import file_count, is_path, read_any, read_first_existing, replace_table
@@ -302,6 +304,31 @@ def bronze_verify(spark: SparkSession, names: list[str], k: int = 5) -> DataFram
     return profile.bronze_verify(bronze, k)
 
 
+def quarantine_messages(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
+    """Write the messages that can never reach Silver to a quarantine table; return it."""
+    _replace(refine.undecodable_messages(messages), path)
+    return read_any(spark, path)
+
+
+def ingest_lag(spark: SparkSession, messages: DataFrame, lags_path: str) -> DataFrame:
+    """How long after their event time messages reached the broker, per UTC day of arrival and platform.
+
+    The decoded lags are written to ``lags_path`` first, so each payload is
+    parsed once. Columns: messages, those with an event time (``timed``), and the exact
+    median, 95th percentile and maximum of their lag in seconds, negative where the event time is later.
+    """
+    decoded = refine.decode_events(messages, keep=["broker_time"])
+    lag = F.unix_micros("broker_time") - F.unix_micros(parse_event_time("event_timestamp"))
+    _replace(decoded.select(F.to_date("broker_time").alias("broker_day"), "platform", lag.alias("lag")), lags_path)
+    lags = read_any(spark, lags_path)
+    figures = exact_quantiles(lags, ["broker_day", "platform"], "lag", [50, 95])
+    counts = lags.groupBy("broker_day", "platform").agg(F.count(F.lit(1)).alias("messages"))
+    seconds = [(F.col(c) / F.lit(1e6)).alias(name) for c, name in (("p50", "p50_lag"), ("p95", "p95_lag"), ("largest", "max_lag"))]
+    same = F.col("c.broker_day").eqNullSafe(F.col("f.broker_day")) & F.col("c.platform").eqNullSafe(F.col("f.platform"))
+    return counts.alias("c").join(figures.alias("f"), same, "left").select(
+        "c.broker_day", "c.platform", "messages", F.coalesce("timed", F.lit(0).cast("bigint")).alias("timed"), *seconds)
+
+
 # --- Compaction -------------------------------------------------------------
 
 @dataclass(frozen=True)

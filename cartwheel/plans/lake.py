@@ -275,6 +275,11 @@ def table_maintenance(spark: SparkSession, lake_dir: str,
                                          now - RETENTION, now - ORPHAN_GRACE, root)
 
 
+def customer_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Weekly buyer cohorts with their later purchases."""
+    return sales.customer_retention(_silver(spark, lake_dir))
+
+
 def category_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
     """View, cart and purchase funnel per event day and category."""
     return sales.category_funnel(_silver(spark, lake_dir))

@@ -94,6 +94,18 @@ def bronze_verify(spark: SparkSession, lake_dir: str) -> DataFrame:
     return batch.bronze_verify(spark, [BRONZE_TABLE_NAME, table_path(lake_dir, "bronze_events", spark)])
 
 
+def undecodable_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Write the recorded messages without an event id to a quarantine table, with the reason; return it."""
+    out = new_run_dir(spark, "quarantine")
+    found = batch.quarantine_messages(spark, read_table(spark, lake_dir, "event_messages"), f"{out}/messages")
+    return found.select("topic_partition", "msg_offset", "broker_time", "reason", "msg_value")
+
+
+def ingest_lag(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Ingest lag of the recorded messages per day and platform."""
+    return batch.ingest_lag(spark, read_table(spark, lake_dir, "event_messages"), f"{new_run_dir(spark, 'ingest-lag')}/lags")
+
+
 def compact_table(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Compact the lake's Bronze into a new location; return the copy."""
     out = new_run_dir(spark, "compaction")
