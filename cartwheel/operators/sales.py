@@ -25,6 +25,16 @@ DEFAULT_RSD = 0.05
 WINDOW_WIDTH = "10 minutes"
 
 
+def product_order() -> list[Column]:
+    """Order of the top products: revenue (NaN first, as Spark sorts it), then ids."""
+    return [F.col("total_revenue").desc(), F.col("product_id").asc_nulls_first(), F.col("category").asc_nulls_first()]
+
+
+def user_order() -> list[Column]:
+    """Order of the top users: spend, then ids."""
+    return [F.col("total_spend").desc(), F.col("user_id").asc_nulls_first()]
+
+
 def purchases_only(silver: DataFrame) -> DataFrame:
     """Rows whose event type is exactly ``purchase`` (case and spaces count)."""
     return silver.where(F.col("event_type") == F.lit(PURCHASE))
@@ -126,15 +136,12 @@ def purchase_feed_rows(purchases: DataFrame) -> DataFrame:
 
 def top_products(purchases: DataFrame, k: int = 20) -> DataFrame:
     """Products ranked by revenue (NaN first), then product id and category."""
-    return rank_top(product_sales(purchases), [
-        F.col("total_revenue").desc(), F.col("product_id").asc_nulls_first(),
-        F.col("category").asc_nulls_first()], k)
+    return rank_top(product_sales(purchases), product_order(), k)
 
 
 def top_users(purchases: DataFrame, k: int = 20, exact: bool = False) -> DataFrame:
     """Users ranked by spend (NaN first), then user id."""
-    return rank_top(user_stats(purchases, exact), [
-        F.col("total_spend").desc(), F.col("user_id").asc_nulls_first()], k)
+    return rank_top(user_stats(purchases, exact), user_order(), k)
 
 
 def latest_windows(purchases: DataFrame, k: int = 20, width: str = WINDOW_WIDTH) -> DataFrame:

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwheel.functions.money import exact_sum, merge_money, money_parts
 from cartwheel.functions.ranking import rank_top
@@ -24,7 +23,8 @@ from cartwheel.operators import live, profile, quality, refine, sales
 from cartwheel.operators.maintenance import TARGET_FILE_BYTES, compaction_file_count
 from cartwheel.operators.quality import QualityGateError
 from cartwheel.operators.quantiles import exact_quantiles
-from cartwheel.sources.csv_io import read_extract, read_feed, spread_by_batch, write_extract, write_feed
+from cartwheel.plans.extracts import export_gold, read_gold_extracts
+from cartwheel.sources.csv_io import read_feed, spread_by_batch, write_feed
 from cartwheel.sources.files import path_exists
 from cartwheel.sources.lake import file_count, is_path, read_any, read_first_existing, replace_table
 
@@ -101,35 +101,6 @@ class GoldPaths:
         return f"{self.root}/exports"
 
 
-HOURLY_EXTRACT_SCHEMA = T.StructType([
-    T.StructField("hour_start", T.TimestampType()), T.StructField("hour_end", T.TimestampType()),
-    T.StructField("category", T.StringType()), T.StructField("total_revenue", T.DoubleType()),
-    T.StructField("total_transactions", T.LongType()), T.StructField("unique_buyers", T.LongType()),
-])
-PRODUCT_EXTRACT_SCHEMA = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("category", T.StringType()),
-    T.StructField("total_revenue", T.DoubleType()), T.StructField("units_sold", T.LongType()),
-])
-USER_EXTRACT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("total_spend", T.DoubleType()),
-    T.StructField("purchase_count", T.LongType()), T.StructField("session_count", T.LongType()),
-])
-
-
-def export_gold(spark: SparkSession, hourly: DataFrame, products: DataFrame, users: DataFrame,
-                exports_dir: str, k: int = 20) -> dict[str, str]:
-    """Write the three CSV extracts: all hourly rows and the top-k products and users."""
-    paths = {name: f"{exports_dir}/{name}" for name in
-             ("gold_category_sales", "gold_top_products", "gold_user_stats")}
-    write_extract(hourly, paths["gold_category_sales"])
-    top_p = products.orderBy(F.col("total_revenue").desc(), F.col("product_id").asc_nulls_first(),
-                             F.col("category").asc_nulls_first()).limit(k)
-    write_extract(top_p, paths["gold_top_products"], single_file=True)
-    top_u = users.orderBy(F.col("total_spend").desc(), F.col("user_id").asc_nulls_first()).limit(k)
-    write_extract(top_u, paths["gold_user_stats"], single_file=True)
-    return paths
-
-
 def gold_rebuild(spark: SparkSession, silver: DataFrame, gold: GoldPaths) -> DataFrame:
     """Replace the hourly, product and user Gold tables and their extracts.
 
@@ -232,9 +203,9 @@ def gold_rebuild_days(spark: SparkSession, silver: DataFrame, gold: GoldPaths,
 def gold_csv_export(spark: SparkSession, silver: DataFrame, exports_dir: str) -> DataFrame:
     """Write the Gold extracts from Silver; returns the product extract read back."""
     purchases = sales.purchases_only(silver)
-    paths = export_gold(spark, sales.hourly_category_sales(purchases), sales.product_sales(purchases),
-                        sales.user_stats(purchases), exports_dir)
-    return read_extract(spark, paths["gold_top_products"], PRODUCT_EXTRACT_SCHEMA)
+    version = export_gold(spark, sales.hourly_category_sales(purchases), sales.product_sales(purchases),
+                          sales.user_stats(purchases), exports_dir)
+    return read_gold_extracts(spark, exports_dir, version)[1]
 
 
 # --- Quality ----------------------------------------------------------------
@@ -259,6 +230,20 @@ def check_quality(spark: SparkSession, silver: DataFrame, report_path: str,
     return report
 
 
+def check_gold_quality(spark: SparkSession, gold: GoldPaths, report_path: str) -> DataFrame:
+    """Evaluate the rules of the three Gold tables, record the report, and raise when one fails.
+
+    A rule is checked on every row of its table; all counts of a table come from one scan.
+    """
+    reports = [quality.quality_report(read_any(spark, table), rules).select(F.lit(name).alias("table_name"), "*")
+               for table, (name, rules) in zip((gold.hourly, gold.products, gold.users), quality.GOLD_RULES.items(), strict=True)]
+    report = record_report(spark, reports[0].unionByName(reports[1]).unionByName(reports[2]), report_path)
+    failed = report.where(~F.col("success")).count()
+    if failed:
+        raise QualityGateError(report, failed)
+    return report
+
+
 def enforce_verdict(spark: SparkSession, silver: DataFrame, verdict_path: str,
                     rules=quality.SILVER_RULES) -> DataFrame:
     """Record the suite's single verdict, then raise when any rule fails."""
@@ -373,13 +358,6 @@ def feed_csv_roundtrip(spark: SparkSession, feed: DataFrame, feed_dir: str) -> D
 
 # --- Dashboard --------------------------------------------------------------
 
-def read_gold_extracts(spark: SparkSession, exports_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The extracts that :func:`export_gold` writes: hourly sales, top products, top users."""
-    return (read_extract(spark, f"{exports_dir}/gold_category_sales", HOURLY_EXTRACT_SCHEMA),
-            read_extract(spark, f"{exports_dir}/gold_top_products", PRODUCT_EXTRACT_SCHEMA),
-            read_extract(spark, f"{exports_dir}/gold_user_stats", USER_EXTRACT_SCHEMA))
-
-
 def dashboard_refresh(feed: DataFrame, hourly: DataFrame, products: DataFrame, users: DataFrame,
                       k: int = 10) -> DataFrame:
     """One refresh of the live dashboard, as a single long table of panels.

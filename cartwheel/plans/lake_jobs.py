@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.quality import QualityGateError
-from cartwheel.plans import batch, incremental
+from cartwheel.plans import batch, extracts, incremental
 from cartwheel.sources.lake import read_table, table_path
 from cartwheel.session import new_run_dir
 
@@ -73,6 +73,17 @@ def quality_check(spark: SparkSession, lake_dir: str) -> DataFrame:
         return failed.report
 
 
+def gold_quality_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Rebuild Gold from the lake's Silver and evaluate its rules; return the recorded report."""
+    out = new_run_dir(spark, "gold-quality")
+    gold = batch.GoldPaths(f"{out}/gold")
+    batch.gold_rebuild(spark, read_table(spark, lake_dir, "silver_events"), gold)
+    try:
+        return batch.check_gold_quality(spark, gold, f"{out}/report")
+    except QualityGateError as failed:
+        return failed.report
+
+
 def quality_verdict(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Record the suite's verdict on the lake's Silver; return it, also when it is a fail."""
     out = new_run_dir(spark, "quality-verdict")
@@ -125,4 +136,11 @@ def dashboard_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
     """One dashboard refresh over the lake's feed and the Gold extracts of its Silver."""
     out = new_run_dir(spark, "dashboard")
     batch.gold_csv_export(spark, read_table(spark, lake_dir, "silver_events"), out)
-    return batch.dashboard_refresh(read_table(spark, lake_dir, "purchase_feed"), *batch.read_gold_extracts(spark, out))
+    return batch.dashboard_refresh(read_table(spark, lake_dir, "purchase_feed"), *extracts.read_gold_extracts(spark, out))
+
+
+def gold_dashboard(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The dashboard's batch tab, from the Gold extracts of the lake's Silver."""
+    out = new_run_dir(spark, "gold-dashboard")
+    batch.gold_csv_export(spark, read_table(spark, lake_dir, "silver_events"), out)
+    return extracts.batch_panels(*extracts.read_gold_extracts(spark, out))

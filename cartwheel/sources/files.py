@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(at) and fs.getFileStatus(at).isDirectory())
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, at = _located(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(at)] if fs.exists(at) else []
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, replacing an old one."""
     fs, at = _located(spark, path)

@@ -128,7 +128,7 @@ def test_gold_rebuild_is_idempotent(spark, tmp_path, sf001):
     first = sorted(batch.gold_rebuild(spark, silver, gold).collect(), key=str)
     second = sorted(batch.gold_rebuild(spark, silver, gold).collect(), key=str)
     assert first == second
-    assert spark.read.csv(gold.exports + "/gold_top_products", header=True).count() == 20
+    assert spark.read.csv(gold.exports + "/v1/gold_top_products", header=True).count() == 20
 
 
 def test_jobs_write_catalog_tables(spark, tmp_path, sf001):
