@@ -20,7 +20,7 @@ from cartwheel.functions.money import exact_sum, merge_money, money_parts
 from cartwheel.functions.ranking import rank_top
 from cartwheel.functions.times import parse_event_time
 from cartwheel.operators import live, profile, quality, refine, sales
-from cartwheel.operators.maintenance import TARGET_FILE_BYTES, compaction_file_count
+from cartwheel.operators.maintenance import LARGE_FRACTION, TARGET_FILE_BYTES
 from cartwheel.operators.quality import QualityGateError
 from cartwheel.operators.quantiles import exact_quantiles
 from cartwheel.plans.extracts import export_gold, read_gold_extracts
@@ -337,14 +337,27 @@ def compact_table(spark: SparkSession, source_path: str, dest_path: str,
                   target_bytes: int = TARGET_FILE_BYTES) -> CompactionResult:
     """Rewrite a Parquet table into files near ``target_bytes`` at a new location.
 
-    Rows are dealt out evenly over as many tasks as the table has targets in
-    bytes, so large files are split and small ones merged. The multiset of
-    rows is unchanged, and the source is only read.
+    The scan itself packs small files together up to the target, and each
+    pack is written as one file, or as several where a large file holds more rows
+    than the target by the table's average: rows are not shuffled, and those of a
+    file keep their order. Where the new files turn out larger than the old ones, because
+    those were packed more tightly, they are written again from smaller packs.
+    The multiset of rows is unchanged, and the source is only read.
     """
-    before = file_count(spark, source_path)
-    size = _total_bytes(spark, source_path)
-    n_files = compaction_file_count(size, target_bytes)
-    spark.read.parquet(source_path).repartition(n_files).write.mode("errorifexists").parquet(dest_path)
+    before, size = file_count(spark, source_path), _total_bytes(spark, source_path)
+    packing = spark.newSession()  # with settings of its own
+    packing.conf.set("spark.sql.files.openCostInBytes", "0")
+    packing.conf.set("spark.sql.files.minPartitionNum", "1")
+    rows = packing.read.parquet(source_path).count()  # from the files' footers
+    pack, mode = target_bytes, "errorifexists"
+    while True:
+        packing.conf.set("spark.sql.files.maxPartitionBytes", str(pack))
+        most = max(1, round(1.25 * rows * pack / max(1, size)))
+        packing.read.parquet(source_path).write.mode(mode).option("maxRecordsPerFile", most).parquet(dest_path)
+        growth = _total_bytes(spark, dest_path) / max(1, size)
+        if growth * pack <= LARGE_FRACTION * target_bytes:
+            break
+        pack, mode = int(target_bytes / growth), "overwrite"
     return CompactionResult(before, file_count(spark, dest_path), size, spark.read.parquet(dest_path))
 
 

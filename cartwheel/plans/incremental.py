@@ -1,22 +1,23 @@
 """Jobs that bring stored tables up to date and rewrite only what changed.
 
-Both tables are laid out by day: Silver for :func:`catch_up_silver` by the day
-of processing, so that new rows meet no old folder, and Silver for
+Silver is laid out by day: for :func:`catch_up_silver` by the day
+of processing, so that new rows meet no old folder, and for
 :func:`refresh_changed_days` by the day of the event, by which Gold is kept.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.operators import refine
+from cartwheel.operators import refine, sales
 from cartwheel.plans.batch import EVENT_DATE, GoldPaths, gold_rebuild_days, replace_days
 from cartwheel.session import new_run_dir
-from cartwheel.sources.lake import replace_table
+from cartwheel.sources.lake import read_any, replace_table
 from cartwheel.sources.schemas import SILVER_SCHEMA
 
 PROCESSED_DATE = "processed_date"
@@ -95,3 +96,55 @@ def refresh_changed_days(spark: SparkSession, silver: DataFrame, gold: GoldPaths
     hourly = gold_rebuild_days(spark, silver, gold, days)
     changed = F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit("")).isin([day or "" for day in days])
     return hourly.withColumn("refreshed", changed).drop(EVENT_DATE)
+
+
+def repair_gold_windows(spark: SparkSession, silver: DataFrame, windows: DataFrame, repairs_path: str) -> DataFrame:
+    """Put the purchases that came too late for the Gold stream back into its 10-minute windows.
+
+    The stream's own table is a log to which only the stream appends, so windows with late purchases, summed up
+    again from all of theirs, go into a table of repairs, which each run replaces.
+    Returns the windows as corrected: the repaired ones, also those that the
+    stream never wrote, with their number of ``late_purchases``, and all others as they were, with 0.
+    """
+    late = sales.late_purchases(silver).groupBy(F.col("window_start").alias("hour_start"), "category").agg(F.count(F.lit(1)).alias("late_purchases"))
+    whole = sales.window_sales(sales.purchases_only(silver), with_buyers=True)
+    same = (F.col("w.hour_start") == F.col("r.hour_start")) & F.col("w.category").eqNullSafe(F.col("r.category"))
+    replace_table(whole.alias("w").join(late.alias("r"), same).select("w.*", "late_purchases"), repairs_path)
+    repairs = read_any(spark, repairs_path)
+    right = windows.alias("w").join(repairs.alias("r"), same, "left_anti").withColumn("late_purchases", F.lit(0).cast("bigint"))
+    return right.unionByName(repairs)
+
+
+MESSAGE_ID = ["topic_partition", "msg_offset"]
+
+
+def recover_bronze(spark: SparkSession, messages: DataFrame, bronze_path: str) -> DataFrame:
+    """Append the messages that a stored Bronze table lacks, after the ingest stream has lost its checkpoint.
+
+    ``messages`` are those that the broker still offers; Bronze keeps the
+    partition, offset and broker time of each of its rows, by which they are told apart.
+    Only these ids are compared; stored rows stay as they are, and a second run appends nothing.
+
+    Returns the whole table, in which ``recovered`` marks the rows of this run.
+    :func:`next_offsets` then tells where a new stream goes on, and
+    :func:`lost_messages` what neither side holds any more.
+    """
+    stored = read_any(spark, bronze_path)
+    missing = messages.join(stored.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+    added = _written(refine.decode_events(missing, keep=[*MESSAGE_ID, "broker_time"]), "recovered-messages")
+    before = stored.withColumn("recovered", F.lit(False))  # the files that are there now
+    if not added.isEmpty():
+        added.write.mode("append").parquet(bronze_path)
+    return before.unionByName(added.withColumn("recovered", F.lit(True)))
+
+
+def next_offsets(bronze: DataFrame, topic: str) -> str:
+    """The ``startingOffsets`` of a stream that goes on after the stored messages of each partition."""
+    last = bronze.groupBy("topic_partition").agg(F.max("msg_offset").alias("last")).collect()
+    return json.dumps({topic: {str(r["topic_partition"]): r["last"] + 1 for r in sorted(last)}})
+
+
+def lost_messages(bronze: DataFrame) -> DataFrame:
+    """Per partition, the number of messages missing between the first and the last that are stored."""
+    span = F.max("msg_offset") - F.min("msg_offset") + 1
+    return bronze.groupBy("topic_partition").agg((span - F.count(F.lit(1))).alias("lost"))

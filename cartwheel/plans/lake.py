@@ -285,6 +285,12 @@ def category_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
     return sales.category_funnel(_silver(spark, lake_dir))
 
 
+def snapshot_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Files and rows that each commit added and removed."""
+    snapshots, files, _ = _inventories(spark, lake_dir)
+    return maintenance.snapshot_changes(snapshots, files)
+
+
 def missing_files(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Files that snapshots reference but storage no longer holds."""
     return maintenance.missing_files(*_inventories(spark, lake_dir))

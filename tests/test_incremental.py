@@ -91,3 +91,34 @@ def test_gold_is_refreshed_from_changed_days_in_folders_and_in_a_catalog(spark,
         timeless = (*view[:1], None, *view[2:])
         found = refreshed(spark, gold, [old[0], late, timeless], 5, str(tmp_path / "silver"))
         assert sorted((r["total_revenue"], r["refreshed"]) for r in found.collect()) == [(1.0, False), (8.0, True)]
+
+
+def test_late_purchases_return_to_their_windows(spark, tmp_path):
+    def bought(event_id, minute, batch, price, category="C"):
+        return (event_id, DAY + dt.timedelta(minutes=minute), "u" + event_id, "s", "purchase", "P", category, price, "web", DAY + dt.timedelta(days=batch))
+
+    rows = [bought("a", 1, 0, 1.0), bought("b", 50, 0, 2.0), bought("c", 2, 1, 4.0), bought("d", 15, 1, 8.0, None), bought("e", 80, 1, 16.0)]
+    silver = spark.createDataFrame(rows, SILVER_SCHEMA)
+    on_time = sales.window_sales(spark.createDataFrame([rows[0], rows[1]], SILVER_SCHEMA), with_buyers=True)
+    on_time.write.parquet(f"{tmp_path}/windows")
+    for _ in range(2):
+        found = incremental.repair_gold_windows(spark, silver, spark.read.parquet(f"{tmp_path}/windows"), f"{tmp_path}/repairs")
+        assert sorted((r["hour_start"].minute, r["category"] or "-", r["total_revenue"], r["unique_buyers"], r["late_purchases"]) for r in found.collect()) == \
+            [(0, "C", 5.0, 2, 1), (10, "-", 8.0, 1, 1), (50, "C", 2.0, 1, 0)]
+
+
+def test_bronze_recovers_what_the_broker_still_offers(spark, tmp_path):
+    def sent(*offsets):
+        rows = [(o % 2, o // 2, DAY, f'{{"event_id":"e{o}"}}'.encode() if o % 5 else None) for o in offsets]
+        return spark.createDataFrame(rows, "topic_partition int, msg_offset long, broker_time timestamp, msg_value binary")
+
+    path = str(tmp_path / "bronze")
+    refine.decode_events(sent(*range(10)), keep=["topic_partition", "msg_offset", "broker_time"]).write.parquet(path)
+    found = incremental.recover_bronze(spark, sent(*range(6, 10), *range(14, 20)), path)
+    assert sorted(2 * r["msg_offset"] + r["topic_partition"] for r in found.where("recovered").collect()) == list(range(14, 20))
+    assert found.where("not recovered").count() == 10
+    stored = spark.read.parquet(path)
+    assert stored.count() == 16 and sorted(r["lost"] for r in incremental.lost_messages(stored).collect()) == [2, 2]
+    assert incremental.next_offsets(stored, "shop") == '{"shop": {"0": 10, "1": 10}}'
+    again = incremental.recover_bronze(spark, sent(*range(14, 20)), path)
+    assert again.where("recovered").count() == 0 and again.count() == 16
