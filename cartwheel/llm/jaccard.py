@@ -22,6 +22,8 @@ BAND = 1.25
 #: Below so many shingles each one is a cell of its own.
 FEW = 64
 BITMAP_BITS = 512
+#: Sets of a tile that meet in one group; a larger tile is compared in pairs of slices.
+TILE_SETS = 8192
 
 
 def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,7 +50,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4, id_c
     if not first.where("thin").isEmpty():  # a set that fell into too few cells: single shingles serve for all
         sharing = sharing.unionByName(_sharing(rows, shingle, percent, size, whole_cells=False))
     groups = sharing.join(ids, "id").select("tile", F.col("rep").alias("id")).distinct()
-    groups = stored(groups, "tiles")
+    groups = stored(_sliced(stored(groups, "tiles")), "sliced-tiles")
     bits = part_bits(groups.count() * 128, 32 << 20)
     possible = (groups.join(first.select(F.col("rep").alias("id"), "n", "bits"), "id").withColumn("part", F.shiftrightunsigned("tile", 64 - bits))
                 .groupBy("part").applyInArrow(_possible_links(percent), "a long, b long"))
@@ -62,6 +64,16 @@ def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4, id_c
     return sets.join(named, ["s0", "s1"], "left").select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce(F.when(F.col("n") > 0, F.col("component")), F.col("id"))).alias("component_id"))
 
 
+def _sliced(groups: DataFrame) -> DataFrame:
+    """Tiles with no more than TILE_SETS members: of a larger one, every two slices make a tile of their own, so all members still meet."""
+    large = stored(groups.groupBy("tile").agg(F.ceil(F.count("*") / (TILE_SETS // 2)).cast("int").alias("slices")).where(F.col("slices") > 2), "large-tiles")
+    if large.isEmpty():
+        return groups
+    slice_ = F.pmod(F.xxhash64("id", F.lit(2)), F.col("slices"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda i: F.xxhash64("tile", F.least(i, slice_), F.greatest(i, slice_)))
+    return groups.join(broadcast_if_small(large, 16), "tile", "left").select(F.explode(F.when(F.col("slices").isNull(), F.array("tile")).otherwise(pairs)).alias("tile"), "id")
+
+
 def _tiles(families: DataFrame) -> DataFrame:
     """Where to compare the members of each family (component): a tile for many small ones, or for a large one a tile for each two of its slices."""
     sizes = families.groupBy("component").agg(F.sum("n").alias("total")).withColumn("slices", F.ceil(F.col("total") / (TILE_SHINGLES // 2)).cast("int"))

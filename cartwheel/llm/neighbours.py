@@ -36,13 +36,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 8,
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector_col, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query")).where(F.col("id").isNotNull() & finite)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
-    common = rows.groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n"), F.max(norm).alias("longest")).orderBy(F.desc("n"), "dims").first()
-    dims, count, longest = common or (1, 0, 1.0)
+    common = rows.groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"), F.count_if("query").alias("queries")).orderBy(F.desc("n"), "dims").first()
+    dims, count, longest, queries = common or (1, 0, 1.0, 0)
     rows = rows.where(F.size("vector") == dims)
     blocks = max(16, -(-count // BLOCK_ROWS))
     keys = rows.mapInArrow(_curve_keys(dims, longest, curves), "curve int, key long")
     cuts = keys.groupBy("curve").agg(F.percentile_approx("key", [i / blocks for i in range(1, blocks)], 20 * blocks).alias("cuts")).collect() if count else []
-    dealt = rows.mapInArrow(_to_blocks(dims, longest, {r["curve"]: np.array(r["cuts"]) for r in cuts}, blocks, min(blocks, 2 * round(max(share, LEAST_ROWS / max(1, count)) * blocks / 2) + 1)),
+    width = min(blocks, 2 * round(max(share, LEAST_ROWS / max(1, count)) * blocks / 2) + 1)
+    slices = max(1, -(-queries * width // (blocks * BLOCK_ROWS)))  # a block with more queries than rows meets them in several groups
+    dealt = rows.mapInArrow(_to_blocks(dims, longest, {r["curve"]: np.array(r["cuts"]) for r in cuts}, blocks, width, slices),
                             schema_of([rows.schema["id"], rows.schema["vector"]], "query boolean, block int"))
     best = dealt.groupBy("block").applyInArrow(_best_of_block(dims, k), "query_id long, vec_id long, score double")
     # A pair that several curves have found may differ in the last bit.
@@ -76,8 +78,8 @@ def _curve_keys(dims: int, longest: float, curves: int) -> Callable[[Iterator[pa
     return curve_keys
 
 
-def _to_blocks(dims: int, longest: float, cuts: dict[int, np.ndarray], blocks: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every row to its block on each curve, and every query to as many blocks around its own as width says."""
+def _to_blocks(dims: int, longest: float, cuts: dict[int, np.ndarray], blocks: int, width: int, slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every row to all slices of its block on each curve, and every query to one slice of as many blocks around its own as width says."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,9 +89,11 @@ def _to_blocks(dims: int, longest: float, cuts: dict[int, np.ndarray], blocks: i
                 own = np.searchsorted(edges, _keys(vectors, ids, longest, curve, False))
                 center = np.searchsorted(edges, _keys(vectors[queries], ids[queries], longest, curve, True))
                 met = np.clip(center - width // 2, 0, blocks - width)[:, None] + np.arange(width)
-                rows = np.concatenate([np.arange(len(ids)), np.repeat(queries, met.shape[1])])
+                rows = np.concatenate([np.repeat(np.arange(len(ids)), slices), np.repeat(queries, met.shape[1])])
+                of_query = (mix(ids[queries].view(np.uint64)) % np.uint64(slices)).astype(np.int64)
+                groups = np.concatenate([(own[:, None] * slices + np.arange(slices)).ravel(), (met * slices + of_query[:, None]).ravel()])
                 taken = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(np.arange(len(rows)) >= len(ids)), pa.array((curve * blocks + np.concatenate([own, met.ravel()])).astype(np.int32))],
+                yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(np.arange(len(rows)) >= slices * len(ids)), pa.array((curve * blocks * slices + groups).astype(np.int32))],
                                                  names=["id", "vector", "query", "block"])
 
     return to_blocks

@@ -113,6 +113,22 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize(("count", "every", "block_rows"), [(5000, 20, neighbours.BLOCK_ROWS), (1600, 2, 150)])  # the second deals the queries of each block to several groups
+def test_most_nearest_neighbours_lie_in_the_windows(spark, monkeypatch, count, every, block_rows):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(count, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(4)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(table, F.col("vec_id") % every == 0).collect()}
+    hits = 0
+    for query in range(0, count, every):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += sum((query, int(i)) in found for i in np.argsort(-scores)[:20])
+    assert len(found) == count // every * 20
+    assert hits >= 0.9 * len(found)
+
+
 @pytest.mark.parametrize(("percent", "shingle"), [(85, 4), (80, 5)])
 def test_similar_documents(docs, texts, nothing, percent, shingle):
     sets = {}
@@ -135,6 +151,12 @@ def test_sets_in_too_few_cells_still_meet(docs, monkeypatch):
     assert {i: r["component_id"] for i, r in by_id(jaccard.similar_documents(docs)).items()} == expected
 
 
+def test_large_tiles_are_compared_in_slices(docs, monkeypatch):
+    expected = {i: r["component_id"] for i, r in by_id(jaccard.similar_documents(docs)).items()}
+    monkeypatch.setattr(jaccard, "TILE_SETS", 2)
+    assert {i: r["component_id"] for i, r in by_id(jaccard.similar_documents(docs)).items()} == expected
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(40, 50), (50, 45), (7, 7), (60, None)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
