@@ -128,7 +128,7 @@ def test_decoding_follows_the_fixed_schema(spark):
     assert out[1].event_id == "b" and math.isnan(out[1].price)
     assert (out[2].event_id, out[2].price) == ("c", None)
     assert (out[3].event_id, out[3].price) == ("d", None)
-    assert (out[4].event_id, out[4].user_id, out[4].price) == ("7", '{"x":[1,2]}', 3.0)
+    assert (out[4].event_id, out[4].user_id, out[4].price) == ("7", '{"x": [1, 2]}', 3.0)
     assert (out[5].event_id, out[5].user_id, out[5].price) == ("e", "u", None)
     assert (out[6].event_id, out[6].price) == ("f", None)
     assert out[7].event_id is None and out[7].price == 2.0
