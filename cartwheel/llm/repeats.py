@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import group_starts, packed, part_bits, runs, unpacked
-from cartwheel.llm.tables import broadcast_if_small, schema_of, stored
+from cartwheel.llm.tables import broadcast_if_small, mark_copies, schema_of, stored
 from cartwheel.llm.words import VISIBLE, mix, small_batches, text_bytes, windows, word_blocks
 
-#: Suffixes that a task sorts at a time, and text whose suffixes make one subtree.
-SORTED_AT_ONCE, SUBTREE_TEXT_BYTES = 1 << 19, 4 << 20
+#: Suffixes that a task sorts at a time, text whose suffixes make one subtree, and text whose repeats are joined up together.
+SORTED_AT_ONCE, SUBTREE_TEXT_BYTES, BUCKET_TEXT_BYTES = 1 << 20, 4 << 20, 16 << 20
 
-_PARTS = "part int, paths binary, ids binary, places binary"
-_REPEATS = "bucket int, ids binary, places binary"
+_PARTS = "part int, suffixes binary"
+_REPEATS = "bucket int, repeats binary"
 
 
 def repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -37,8 +37,8 @@ def repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     repeated = not rows.where("id is not null").groupBy("id").count().where("count > 1").isEmpty()
     rows = rows.withColumn("variant", variant_of("text") if repeated else F.lit(0)).where("id is not null and text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = part_bits(size, SUBTREE_TEXT_BYTES)
-    found = (rows.mapInArrow(_suffixes(window, bits), _PARTS).groupBy("part").applyInArrow(_subtree(bits), _REPEATS)
+    bits, bucket_bits = part_bits(size, SUBTREE_TEXT_BYTES), part_bits(size, BUCKET_TEXT_BYTES)
+    found = (rows.mapInArrow(_suffixes(window, bits, bucket_bits), _PARTS).groupBy("part").applyInArrow(_subtree(bucket_bits), _REPEATS)
              .groupBy("bucket").applyInArrow(_joined_up(window), "id long, variant int, firsts array<int>, lasts array<int>"))
     return stored(found, "repeats")
 
@@ -55,23 +55,24 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     they come in. Null texts stay null and have no words; rows without an id stay whole; rows
     with the same id do not count as earlier than one another.
     """
-    found = repeated_passages(docs, window, id_col, text_col)
-    ids_repeat = not found.where("variant <> 0").isEmpty()
     returned = returned_col or id_col
-    rows = docs.select(F.col(returned).alias("_returned"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id")).withColumn("variant", variant_of("text") if ids_repeat else F.lit(0))
-    keyed = rows.join(broadcast_if_small(found, 64), ["id", "variant"], "left").select("_returned", "text", "firsts", "lasts")
-    return keyed.mapInArrow(_cut, schema_of(keyed.schema.fields[:1], "n_words long, n_removed long, kept string")).withColumnRenamed("_returned", returned)
+    rows = mark_copies(docs.select(F.col(returned).alias("_returned"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id")))
+    # A copy loses all its words, and what it repeats or is repeated in stands in the first such text too.
+    found = repeated_passages(rows.where("not copied"), window, "id", "text")
+    ids_repeat = not found.where("variant <> 0").isEmpty()
+    rows = rows.withColumn("variant", variant_of("text") if ids_repeat else F.lit(0))
+    keyed = rows.join(broadcast_if_small(found, 64), ["id", "variant"], "left").select("_returned", "text", "firsts", "lasts", "copied")
+    return keyed.mapInArrow(_cut(window), schema_of(keyed.schema.fields[:1], "n_words long, n_removed long, kept string")).withColumnRenamed("_returned", returned)
 
 
-def _suffixes(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _suffixes(window: int, bits: int, bucket_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def send(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        paths, ids, places = (np.concatenate(x) for x in zip(*held, strict=True))
-        paths, ids, places, later = _by_node(paths, ids, places)
+        paths, ids, places, later = _by_node(held)
         first = ~later
-        yield _rows_by_part(paths[first], ids[first], places[first], bits)
+        yield _dealt("part", "suffixes", (paths[first] >> np.uint64(64 - bits)).astype(np.int32), paths[first], ids[first], places[first])
         if later.any():
-            yield from (pa.RecordBatch.from_arrays([pa.array([-1 - b], pa.int32()), pa.array([b""], pa.binary()), pa.array([i], pa.binary()), pa.array([p], pa.binary())], names=["part", "paths", "ids", "places"])
-                        for b, i, p in _by_bucket(ids[later], places[later], bits))
+            buckets, *repeats = _by_bucket(ids[later], places[later], bucket_bits)
+            yield _dealt("part", "suffixes", -1 - buckets, *repeats)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -95,48 +96,50 @@ def _suffixes(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], It
     return suffixes
 
 
-def _by_node(paths: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Suffixes in the order of their paths, and which of them have one of a smaller id at the same node."""
+def _by_node(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Suffixes (path, id, place) in the order of their paths, and which of them have one of a smaller id at the same node."""
+    paths = np.concatenate([x[0] for x in held])
     order = np.argsort(paths, kind="stable")
-    paths, ids, places = paths[order], ids[order], places[order]
+    paths = paths[order]
+    ids, places = (np.concatenate([x[i].view(np.int64) for x in held])[order] for i in (1, 2))
     starts = group_starts(paths)
     smallest = np.minimum.reduceat(ids, starts) if len(ids) else ids
     return paths, ids, places, ids > np.repeat(smallest, np.diff(np.append(starts, len(ids))))
 
 
-def _rows_by_part(paths: np.ndarray, ids: np.ndarray, places: np.ndarray, bits: int) -> pa.RecordBatch:
-    parts = (paths >> np.uint64(64 - bits)).astype(np.int32)
-    cuts = runs(parts)
-    return pa.RecordBatch.from_arrays([pa.array([parts[c.start] for c in cuts], pa.int32()), *(pa.array([packed(x[c]) for c in cuts], pa.binary()) for x in (paths, ids, places))], names=["part", "paths", "ids", "places"])
-
-
-def _by_bucket(ids: np.ndarray, places: np.ndarray, bits: int) -> list[tuple[int, bytes, bytes]]:
-    """Places dealt by their documents."""
+def _by_bucket(ids: np.ndarray, places: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+    """Places in the order of the buckets to which their documents belong: bucket, id, place."""
     buckets = (mix(ids.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
     order = np.lexsort((places, ids, buckets))
-    buckets, ids, places = buckets[order], ids[order], places[order]
-    return [(int(buckets[c.start]), packed(ids[c]), packed(places[c])) for c in runs(buckets)]
+    return buckets[order], ids[order], places[order]
 
 
-def _column(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([unpacked(x.as_buffer()) for x in table.column(name)])
+def _dealt(key: str, value: str, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal keys, with its stretch of all columns as one value: many small rows would cost more than what they hold."""
+    cuts = runs(keys)
+    values = [packed(np.concatenate([x[c].view(np.uint64) for x in columns])) for c in cuts]
+    return pa.RecordBatch.from_arrays([pa.array(keys[[c.start for c in cuts]], pa.int32()), pa.array(values, pa.binary())], names=[key, value])
 
 
-def _subtree(bits: int) -> Callable[[pa.Table], pa.Table]:
+def _columns(table: pa.Table, name: str, count: int) -> list[np.ndarray]:
+    """The columns in each row that `_dealt` has made."""
+    return [unpacked(x.as_buffer()).reshape(count, -1) for x in table.column(name)]
+
+
+def _subtree(bucket_bits: int) -> Callable[[pa.Table], pa.Table]:
     def subtree(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         if part < 0:  # repeats that a task has found among its own texts
-            return pa.table({"bucket": pa.array([-1 - part] * len(table), pa.int32()), "ids": table.column("ids"), "places": table.column("places")})
-        _, ids, places, later = _by_node(_column(table, "paths"), _column(table, "ids").view(np.int64), _column(table, "places").view(np.int64))
-        rows = _by_bucket(ids[later], places[later], bits)
-        return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "ids": pa.array([r[1] for r in rows], pa.binary()), "places": pa.array([r[2] for r in rows], pa.binary())})
+            return pa.table({"bucket": pa.array([-1 - part] * len(table), pa.int32()), "repeats": table.column("suffixes")})
+        _, ids, places, later = _by_node(_columns(table, "suffixes", 3))
+        return pa.Table.from_batches([_dealt("bucket", "repeats", *_by_bucket(ids[later], places[later], bucket_bits))])
 
     return subtree
 
 
 def _joined_up(window: int) -> Callable[[pa.Table], pa.Table]:
     def joined_up(table: pa.Table) -> pa.Table:
-        ids, places = _column(table, "ids").view(np.int64), _column(table, "places").view(np.int64)
+        ids, places = np.concatenate(_columns(table, "repeats", 2), axis=1).view(np.int64)
         order = np.lexsort((places, ids))
         ids, places = ids[order], places[order]
         new_doc = np.concatenate([[True], (ids[1:] != ids[:-1]) | (places[1:] >> 32 != places[:-1] >> 32)])
@@ -150,22 +153,26 @@ def _joined_up(window: int) -> Callable[[pa.Table], pa.Table]:
     return joined_up
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        n_words, n_removed = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-        kept = batch.column(1)
-        changed: dict[int, bytes] = {}
-        has_repeats = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
-        _, offsets = text_bytes(kept)
-        for words in word_blocks(kept, VISIBLE):
-            rows = slice(words.first_row, words.first_row + words.rows)
-            n_words[rows] = np.diff(words.bounds)
-            for at in words.first_row + np.flatnonzero(has_repeats[rows]):
-                firsts, lasts = (batch.column(i)[int(at)].values.to_numpy() for i in (2, 3))
-                n_removed[at] = (lasts - firsts + 1).sum()
-                base = words.bounds[at - words.first_row]
-                edges = [offsets[at], *np.column_stack([words.starts[base + firsts], words.ends[base + lasts]]).ravel(), offsets[at + 1]]
-                changed[int(at)] = b"".join(words.data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True))
-        if changed:
-            kept = pa.array([changed[i] if i in changed else x.as_buffer().to_pybytes() if x.is_valid else None for i, x in enumerate(kept)], pa.binary()).cast(pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words), pa.array(n_removed), kept], names=[batch.schema.names[0], "n_words", "n_removed", "kept"])
+def _cut(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            n_words, n_removed = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            kept = batch.column(1)
+            changed: dict[int, bytes] = {}
+            copied = batch.column(4).to_numpy(zero_copy_only=False)
+            has_repeats = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
+            _, offsets = text_bytes(kept)
+            for words in word_blocks(kept, VISIBLE):
+                rows = slice(words.first_row, words.first_row + words.rows)
+                n_words[rows] = np.diff(words.bounds)
+                for at in words.first_row + np.flatnonzero(has_repeats[rows] | copied[rows] & (n_words[rows] >= window)):
+                    firsts, lasts = (np.array([0]), n_words[at : at + 1] - 1) if copied[at] else (batch.column(i)[int(at)].values.to_numpy() for i in (2, 3))
+                    n_removed[at] = (lasts - firsts + 1).sum()
+                    base = words.bounds[at - words.first_row]
+                    edges = [offsets[at], *np.column_stack([words.starts[base + firsts], words.ends[base + lasts]]).ravel(), offsets[at + 1]]
+                    changed[int(at)] = b"".join(words.data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True))
+            if changed:
+                kept = pa.array([changed[i] if i in changed else x.as_buffer().to_pybytes() if x.is_valid else None for i, x in enumerate(kept)], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words), pa.array(n_removed), kept], names=[batch.schema.names[0], "n_words", "n_removed", "kept"])
+
+    return cut

@@ -34,6 +34,19 @@ def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
 
 
+def mark_copies(rows: DataFrame) -> DataFrame:
+    """Tell by a column `copied` which rows (id, text) have the whole text of a row with a smaller id.
+
+    Texts are equal if both of their 64-bit hashes are. Only texts that several ids have are looked up, which are few
+    even where most rows are copies. Rows without an id or text are no copies.
+    """
+    hashed = rows.withColumns({"_h0": F.xxhash64("text"), "_h1": F.xxhash64(F.lit(1), "text")})
+    shared = (hashed.where("id is not null and text is not null").groupBy("_h0", "_h1").agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
+              .where("_first < _last").drop("_last"))
+    marked = hashed.join(broadcast_if_small(stored(shared, "shared-texts"), 32), ["_h0", "_h1"], "left")
+    return marked.select(*rows.columns, F.coalesce(F.col("id") > F.col("_first"), F.lit(False)).alias("copied"))
+
+
 def schema_of(fields: list[StructField], more: str) -> StructType:
     """A schema of these fields and others written as DDL."""
     return StructType([*fields, *StructType.fromDDL(more)])

@@ -334,6 +334,27 @@ def test_repeats_with_repeated_and_missing_ids(spark):
     assert sorted((r["doc_id"] or 0, r["kept"].strip()) for r in found) == [(0, text), (1, text), (1, text), (2, "end"), (2, "start")]
 
 
+def test_whole_copies_take_no_part_in_the_search_for_repeats(spark, monkeypatch):
+    text, short = " ".join(f"w{i}" for i in range(20)), " ".join(f"s{i}" for i in range(12))
+    rows = [(i, f" {text} ") for i in range(1, 40)] + [(i, short) for i in range(40, 50)] + [(50, text + " end"), (None, f" {text} ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    searched = []
+    search = repeats.repeated_passages
+    monkeypatch.setattr(repeats, "repeated_passages", lambda found, *args: searched.append(found.count()) or search(found, *args))
+    found = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
+    assert searched == [4]
+    assert {i: (r["n_words"], r["n_removed"], r["kept"]) for i, r in found.items()} == {
+        None: (20, 0, f" {text} "), 1: (20, 0, f" {text} "), 50: (21, 20, " end"),
+        **{i: (20, 20, "  ") for i in range(2, 40)}, **{i: (12, 0, short) for i in range(40, 50)}}
+
+
+def test_repeats_within_a_task_leave_it_in_few_batches():
+    text = " ".join(f"w{i}" for i in range(2000))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50), pa.int64()), pa.array([f"{i} {text}" for i in range(50)]), pa.array([0] * 50, pa.int32())], names=["id", "text", "variant"])
+    sent = list(repeats._suffixes(13, 8, 6)(iter([batch])))
+    assert len(sent) == 2 and sent[1].num_rows <= 64
+
+
 def test_toxicity(spark):
     rng = random.Random(6)
     rows = []
