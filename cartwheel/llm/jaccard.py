@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import group_starts, packed, part_bits, runs, unpacked
 from cartwheel.llm.graphs import components
-from cartwheel.llm.tables import broadcast_if_small, schema_of, stored
+from cartwheel.llm.tables import broadcast_if_small, mark_copies, schema_of, stored
 from cartwheel.llm.words import VISIBLE, mix, small_batches, windows, word_blocks
 
 #: Keys that a task sorts at a time; text whose keys go to one task; shingles that are compared in one task.
@@ -46,9 +46,10 @@ def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4, id_c
     ids = sets.select("id", "s0", "s1").join(first.select("s0", "s1", "rep"), ["s0", "s1"]).select("id", "rep")
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sharing = _sharing(rows, shingle, percent, size, whole_cells=True)
+    texts = mark_copies(rows).where("not copied").select("id", "text")  # all keys of a copy would be shared
+    sharing = _sharing(texts, shingle, percent, size, whole_cells=True)
     if not first.where("thin").isEmpty():  # a set that fell into too few cells: single shingles serve for all
-        sharing = sharing.unionByName(_sharing(rows, shingle, percent, size, whole_cells=False))
+        sharing = sharing.unionByName(_sharing(texts, shingle, percent, size, whole_cells=False))
     groups = sharing.join(ids, "id").select("tile", F.col("rep").alias("id")).distinct()
     groups = stored(_sliced(stored(groups, "tiles")), "sliced-tiles")
     bits = part_bits(groups.count() * 128, 32 << 20)
