@@ -34,6 +34,11 @@ def _ts(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """A side of a join whose rows meet the other's in a shuffle, never on the driver."""
+    return side.hint("merge")
+
+
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per table, the snapshot with the latest commit (ties: largest id).
 
@@ -213,16 +218,16 @@ def snapshot_changes(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     the parent has expired. ``rows_kept`` tells for a ``replace`` whether it added as many rows as it removed.
     """
     known = snapshots.select(F.col("snapshot_id").alias("parent_snapshot_id"), F.lit(True).alias("known"))
-    commits = snapshots.join(known, "parent_snapshot_id", "left")
+    commits = snapshots.join(_shuffled(known), "parent_snapshot_id", "left")
     children = commits.where("known").select(F.col("snapshot_id").alias("child"), F.col("parent_snapshot_id").alias("snapshot_id"))
     own = files.select("snapshot_id", "file_path", F.col("record_count").alias("now"), F.lit(None).cast("bigint").alias("before"))
-    old = files.join(children, "snapshot_id").select(F.col("child").alias("snapshot_id"), "file_path", F.lit(None).cast("bigint").alias("now"), F.col("record_count").alias("before"))
+    old = files.join(_shuffled(children), "snapshot_id").select(F.col("child").alias("snapshot_id"), "file_path", F.lit(None).cast("bigint").alias("now"), F.col("record_count").alias("before"))
     per_file = own.unionByName(old).groupBy("snapshot_id", "file_path").agg(F.max("now").alias("now"), F.max("before").alias("before"))
     added, removed = F.col("before").isNull(), F.col("now").isNull()
     names = ["added_files", "removed_files", "added_records", "removed_records"]
     changes = per_file.groupBy("snapshot_id").agg(*(x.alias(n) for n, x in zip(names, (
         F.count_if(added), F.count_if(removed), F.sum(F.when(added, F.col("now"))), F.sum(F.when(removed, F.col("before")))), strict=True)))
     comparable = F.col("parent_snapshot_id").isNull() | F.col("known").isNotNull()
-    figures = commits.join(changes, "snapshot_id", "left").select(
+    figures = commits.join(_shuffled(changes), "snapshot_id", "left").select(
         "snapshot_id", "table_name", "committed_at", "operation", *(F.when(comparable, F.coalesce(n, F.lit(0))).cast("bigint").alias(n) for n in names))
     return figures.withColumn("rows_kept", F.when(F.col("operation") == "replace", F.col("added_records") == F.col("removed_records")))

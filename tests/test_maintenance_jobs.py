@@ -13,6 +13,8 @@ from cartwheel.sources.csv_io import read_feed, write_feed
 from cartwheel.sources.lake import read_first_existing
 from cartwheel.sources.schemas import BRONZE_SCHEMA, FEED_WITH_BATCH_SCHEMA
 
+UTC_DAY = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
 NOW = dt.datetime(2026, 4, 29)
 ROOT = "s3a://lake/warehouse"
 
@@ -263,3 +265,25 @@ def test_observed_report_equals_a_report_over_written_silver(spark, tmp_path, od
         observed = sorted(map(tuple, failed.report.collect()))
     written = sorted(map(tuple, quality.quality_report(spark.read.parquet(str(tmp_path / "silver"))).collect()))
     assert observed == written
+
+
+def _inventories(spark):
+    snapshots = spark.createDataFrame(
+        [(1, "shop.events", None, UTC_DAY, "append"), (2, "shop.events", 1, UTC_DAY + dt.timedelta(hours=1), "replace")],
+        "snapshot_id long, table_name string, parent_snapshot_id long, committed_at timestamp, operation string")
+    files = spark.createDataFrame([(1, "s3a://lake/shop/events/a", 10, 5), (2, "s3a://lake/shop/events/b", 10, 5)],
+                                  "snapshot_id long, file_path string, file_size_bytes long, record_count long")
+    listing = spark.createDataFrame([("s3a://lake/shop/events/c", 10, UTC_DAY)], "file_path string, file_size_bytes long, modified_at timestamp")
+    return snapshots, files, listing
+
+
+def _broadcasts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
+def test_change_log_sends_no_inventory_through_the_driver(spark):
+    snapshots, files, _ = _inventories(spark)
+    changes = maintenance.snapshot_changes(snapshots, files)
+    rows = {r["snapshot_id"]: r for r in changes.collect()}
+    assert (rows[2]["added_files"], rows[2]["removed_files"], rows[2]["rows_kept"]) == (1, 1, True)
+    assert _broadcasts(changes) == 0
