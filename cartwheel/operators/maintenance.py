@@ -8,8 +8,9 @@ audits return candidates; they delete nothing.
 Every step joins or groups on a unique or near-unique key (snapshot id, file
 path), so no single table -- however many snapshots or files it has -- lands
 in one task as raw rows; per-table results are aggregates with a partial step
-before the shuffle. Small sides of joins are left to adaptive execution,
-which broadcasts them only after measuring them.
+before the shuffle. No side of a join is broadcast: file paths compress so well
+that an inventory of 10 MB on disk, which Spark would take for small, can fill the
+driver's memory once it is read.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """
     latest = snapshots.groupBy("table_name").agg(F.max("committed_at").alias("committed_at"))
     return snapshots.select("table_name", "committed_at", "snapshot_id") \
-        .join(latest, ["table_name", "committed_at"]) \
+        .join(_shuffled(latest), ["table_name", "committed_at"]) \
         .groupBy("table_name").agg(F.max("snapshot_id").alias("current_snapshot_id"))
 
 
@@ -57,13 +58,13 @@ def expired_snapshots(snapshots: DataFrame, cutoff: dt.datetime | str) -> DataFr
     """Snapshots committed before ``cutoff`` that are not their table's current one."""
     current = current_snapshots(snapshots).select(F.col("current_snapshot_id").alias("snapshot_id"))
     return snapshots.where(F.col("committed_at") < _ts(cutoff)) \
-        .join(current, "snapshot_id", "left_anti") \
+        .join(_shuffled(current), "snapshot_id", "left_anti") \
         .select("snapshot_id", "table_name", "committed_at")
 
 
 def _flag_expiring(snapshots: DataFrame, cutoff) -> DataFrame:
     expiring = expired_snapshots(snapshots, cutoff).select("snapshot_id", F.lit(True).alias("expiring"))
-    return snapshots.select("snapshot_id", "table_name").join(expiring, "snapshot_id", "left") \
+    return snapshots.select("snapshot_id", "table_name").join(_shuffled(expiring), "snapshot_id", "left") \
         .select("snapshot_id", "table_name", F.coalesce("expiring", F.lit(False)).alias("expiring"))
 
 
@@ -74,7 +75,7 @@ def expired_files(snapshots: DataFrame, snapshot_files: DataFrame, cutoff: dt.da
     Each path reports the smallest table name and the largest size listed.
     """
     listed = snapshot_files.select("snapshot_id", "file_path", "file_size_bytes") \
-        .join(_flag_expiring(snapshots, cutoff), "snapshot_id")
+        .join(_shuffled(_flag_expiring(snapshots, cutoff)), "snapshot_id")
     # Hash-aggregate the listings per (path, table) first; the smallest table
     # name (a string, which needs a sort-based aggregate) is then taken over
     # one row per pair instead of one per listing.
@@ -112,7 +113,7 @@ def orphan_files(listing: DataFrame, snapshot_files: DataFrame, older_than: dt.d
     referenced = snapshot_files.select("file_path").distinct()
     table, inside = _locate(F.col("file_path"), root)
     candidates = listing.where(F.col("modified_at") < _ts(older_than)) \
-        .join(referenced, "file_path", "left_anti") \
+        .join(_shuffled(referenced), "file_path", "left_anti") \
         .where(~inside.rlike(r"(^|/)[_.]"))
     cols = ["file_path", "file_size_bytes", "modified_at"]
     if with_table:
@@ -130,7 +131,7 @@ def compaction_plan(snapshots: DataFrame, snapshot_files: DataFrame,
     """
     current = current_snapshots(snapshots).withColumnRenamed("current_snapshot_id", "snapshot_id")
     files = snapshot_files.select("snapshot_id", "file_path", "file_size_bytes") \
-        .join(current, "snapshot_id") \
+        .join(_shuffled(current), "snapshot_id") \
         .groupBy("table_name", "snapshot_id", "file_path") \
         .agg(F.max("file_size_bytes").alias("size"))
     small = F.col("size") < F.lit(SMALL_FRACTION * target_bytes)
@@ -149,7 +150,7 @@ def compaction_plan(snapshots: DataFrame, snapshot_files: DataFrame,
         "table_name", F.col("snapshot_id").alias("current_snapshot_id"), "files_before",
         "bytes_before", "candidate_files", after.alias("files_after"))
     # Tables whose current snapshot lists no files still get a row.
-    empty = current.join(per_table.select("table_name"), "table_name", "left_anti").select(
+    empty = current.join(_shuffled(per_table.select("table_name")), "table_name", "left_anti").select(
         "table_name", F.col("snapshot_id").alias("current_snapshot_id"),
         F.lit(0).cast("bigint").alias("files_before"), F.lit(0).cast("bigint").alias("bytes_before"),
         F.lit(0).cast("bigint").alias("candidate_files"), F.lit(0).cast("bigint").alias("files_after"))
@@ -178,8 +179,8 @@ def table_maintenance(snapshots: DataFrame, snapshot_files: DataFrame, listing:
         .agg(F.count(F.lit(1)).alias("orphan_files"))
     compaction = compaction_plan(snapshots, snapshot_files, target_bytes) \
         .select("table_name", "files_before", "files_after", "bytes_before")
-    joined = tables.join(n_snap, "table_name", "left").join(n_files, "table_name", "left") \
-        .join(n_orphans, "table_name", "left").join(compaction, "table_name", "left")
+    joined = tables.join(_shuffled(n_snap), "table_name", "left").join(_shuffled(n_files), "table_name", "left") \
+        .join(_shuffled(n_orphans), "table_name", "left").join(_shuffled(compaction), "table_name", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "table_name",
@@ -203,8 +204,8 @@ def missing_files(snapshots: DataFrame, snapshot_files: DataFrame, listing: Data
     reading the table today fails. Listings of unknown snapshots are ignored.
     """
     current = current_snapshots(snapshots).select(F.col("current_snapshot_id").alias("snapshot_id"), F.lit(True).alias("current"))
-    known = snapshots.select("snapshot_id", "table_name").join(current, "snapshot_id", "left")
-    missing = snapshot_files.join(listing.select("file_path"), "file_path", "left_anti").join(known, "snapshot_id")
+    known = snapshots.select("snapshot_id", "table_name").join(_shuffled(current), "snapshot_id", "left")
+    missing = snapshot_files.join(_shuffled(listing.select("file_path")), "file_path", "left_anti").join(_shuffled(known), "snapshot_id")
     return missing.groupBy("file_path").agg(
         F.min("table_name").alias("table_name"), F.count_distinct("snapshot_id").alias("snapshot_count"),
         F.coalesce(F.bool_or("current"), F.lit(False)).alias("in_current"), F.max("record_count").alias("record_count"))

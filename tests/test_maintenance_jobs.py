@@ -287,3 +287,11 @@ def test_change_log_sends_no_inventory_through_the_driver(spark):
     rows = {r["snapshot_id"]: r for r in changes.collect()}
     assert (rows[2]["added_files"], rows[2]["removed_files"], rows[2]["rows_kept"]) == (1, 1, True)
     assert _broadcasts(changes) == 0
+
+
+def test_maintenance_sends_no_inventory_through_the_driver(spark):
+    inventories, later = _inventories(spark), UTC_DAY + dt.timedelta(days=9)
+    audits = maintenance.table_maintenance(*inventories, later, later, "s3a://lake")
+    assert audits.collect() == [("shop.events", 1, 1, 1, 1, 1, "ok")]
+    assert _broadcasts(audits) == 0
+    assert _broadcasts(maintenance.missing_files(*inventories)) == 0
