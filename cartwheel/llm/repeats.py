@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import group_starts, packed, part_bits, runs, unpacked
 from cartwheel.llm.tables import broadcast_if_small, mark_copies, schema_of, stored
-from cartwheel.llm.words import VISIBLE, mix, small_batches, text_bytes, windows, word_blocks
+from cartwheel.llm.words import VISIBLE, Words, mix, small_batches, text_bytes, windows, word_blocks
 
 #: Suffixes that a task sorts at a time, text whose suffixes make one subtree, and text whose repeats are joined up together.
 SORTED_AT_ONCE, SUBTREE_TEXT_BYTES, BUCKET_TEXT_BYTES = 1 << 20, 4 << 20, 16 << 20
+#: Numbers that a task hands over at a time, so that neither Python nor the JVM holds all that it has sorted once more.
+SENT_AT_ONCE = 1 << 18
 
 _PARTS = "part int, suffixes binary"
 _REPEATS = "bucket int, repeats binary"
@@ -67,26 +69,32 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
 
 def _suffixes(window: int, bits: int, bucket_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def send(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        paths, ids, places, later = _by_node(held)
-        first = ~later
-        yield _dealt("part", "suffixes", (paths[first] >> np.uint64(64 - bits)).astype(np.int32), paths[first], ids[first], places[first])
+        *columns, later = _by_node(held)
+        repeats = [x[later] for x in columns[1:]]
         if later.any():
-            buckets, *repeats = _by_bucket(ids[later], places[later], bucket_bits)
-            yield _dealt("part", "suffixes", -1 - buckets, *repeats)
+            for i in range(3):
+                columns[i] = columns[i][~later]
+        yield from _dealt("part", "suffixes", (columns[0] >> np.uint64(64 - bits)).astype(np.int32), *columns)
+        columns.clear()
+        buckets, *repeats = _by_bucket(*repeats, bucket_bits)
+        yield from _dealt("part", "suffixes", -1 - buckets, *repeats)
+
+    def suffixes_of(words: Words, all_ids: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, ...]:
+        paths = windows(words.hashes, window)
+        row = words.row_of_word()[: len(paths)]
+        at = np.arange(len(paths))
+        inside = at + window <= words.bounds[row + 1]
+        row, at = row[inside], at[inside]
+        doc = words.first_row + row
+        return paths[inside], all_ids[doc], (variants[doc] << 32) | (at - words.bounds[row])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in small_batches(batches):
             all_ids, variants = batch.column(0).to_numpy(), batch.column(2).to_numpy().astype(np.int64)
             for words in word_blocks(batch.column(1), VISIBLE):
-                paths = windows(words.hashes, window)
-                row = words.row_of_word()[: len(paths)]
-                at = np.arange(len(paths))
-                inside = at + window <= words.bounds[row + 1]
-                row, at = row[inside], at[inside]
-                doc = words.first_row + row
-                held.append((paths[inside], all_ids[doc], (variants[doc] << 32) | (at - words.bounds[row])))
-                count += len(row)
+                held.append(suffixes_of(words, all_ids, variants))
+                count += len(held[-1][0])
                 if count >= SORTED_AT_ONCE:
                     yield from send(held)
                     held, count = [], 0
@@ -97,11 +105,13 @@ def _suffixes(window: int, bits: int, bucket_bits: int) -> Callable[[Iterator[pa
 
 
 def _by_node(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Suffixes (path, id, place) in the order of their paths, and which of them have one of a smaller id at the same node."""
-    paths = np.concatenate([x[0] for x in held])
-    order = np.argsort(paths, kind="stable")
-    paths = paths[order]
-    ids, places = (np.concatenate([x[i].view(np.int64) for x in held])[order] for i in (1, 2))
+    """Suffixes (path, id, place) in the order of their paths, and which of them have one of a smaller id at the same node. Empties `held`."""
+    columns = [np.concatenate([x[i] for x in held]) for i in range(3)]
+    held.clear()
+    order = np.argsort(columns[0], kind="stable")
+    for i in range(3):
+        columns[i] = columns[i][order]
+    paths, ids, places = columns[0], columns[1].view(np.int64), columns[2].view(np.int64)
     starts = group_starts(paths)
     smallest = np.minimum.reduceat(ids, starts) if len(ids) else ids
     return paths, ids, places, ids > np.repeat(smallest, np.diff(np.append(starts, len(ids))))
@@ -114,11 +124,13 @@ def _by_bucket(ids: np.ndarray, places: np.ndarray, bits: int) -> tuple[np.ndarr
     return buckets[order], ids[order], places[order]
 
 
-def _dealt(key: str, value: str, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def _dealt(key: str, value: str, keys: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each run of equal keys, with its stretch of all columns as one value: many small rows would cost more than what they hold."""
     cuts = runs(keys)
-    values = [packed(np.concatenate([x[c].view(np.uint64) for x in columns])) for c in cuts]
-    return pa.RecordBatch.from_arrays([pa.array(keys[[c.start for c in cuts]], pa.int32()), pa.array(values, pa.binary())], names=[key, value])
+    ends = np.array([c.stop for c in cuts], np.int64) * len(columns)
+    for some in runs(ends // SENT_AT_ONCE):
+        values = [packed(np.concatenate([x[c].view(np.uint64) for x in columns])) for c in cuts[some]]
+        yield pa.RecordBatch.from_arrays([pa.array(keys[[c.start for c in cuts[some]]], pa.int32()), pa.array(values, pa.binary())], names=[key, value])
 
 
 def _columns(table: pa.Table, name: str, count: int) -> list[np.ndarray]:
@@ -132,7 +144,7 @@ def _subtree(bucket_bits: int) -> Callable[[pa.Table], pa.Table]:
         if part < 0:  # repeats that a task has found among its own texts
             return pa.table({"bucket": pa.array([-1 - part] * len(table), pa.int32()), "repeats": table.column("suffixes")})
         _, ids, places, later = _by_node(_columns(table, "suffixes", 3))
-        return pa.Table.from_batches([_dealt("bucket", "repeats", *_by_bucket(ids[later], places[later], bucket_bits))])
+        return pa.Table.from_batches(_dealt("bucket", "repeats", *_by_bucket(ids[later], places[later], bucket_bits)), pa.schema({"bucket": pa.int32(), "repeats": pa.binary()}))
 
     return subtree
 

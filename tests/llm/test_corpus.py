@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -355,6 +356,19 @@ def test_repeats_within_a_task_leave_it_in_few_batches():
     assert len(sent) == 2 and sent[1].num_rows <= 64
 
 
+def test_a_task_holds_its_sorted_words_once():
+    texts = pa.array([" ".join(map(str, range(i * 3000, i * 3000 + 3000))) for i in range(350)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(350), pa.int64()), texts, pa.array([0] * 350, pa.int32())], names=["id", "text", "variant"])
+    tracemalloc.start()
+    try:
+        sizes = [x.nbytes for x in repeats._suffixes(13, 8, 6)(iter([batch]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) > 24 * 350 * 2988 and max(sizes) < 4 << 20
+    assert peak < 4 * sum(sizes)
+
+
 def test_toxicity(spark):
     rng = random.Random(6)
     rows = []
