@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.money import exact_sum
 from cartwheel.operators import live, maintenance, refine, sales
 from cartwheel.plans.batch import compact_table, feed_csv_roundtrip
-from cartwheel.sources.csv_io import read_feed, spread_by_batch, write_feed
+from cartwheel.sources.csv_io import read_feed, spread_by_batch, write_feed, write_whole_feed
 from cartwheel.sources.files import write_note
 from cartwheel.sources.schemas import BRONZE_SCHEMA, FEED_WITH_BATCH_SCHEMA
 from cartwheel.streaming import jobs
@@ -111,6 +111,30 @@ def test_a_large_batch_of_the_feed_is_written_by_many_tasks(spark, tmp_path):
     assert read_feed(spark, f"{tmp_path}/feed").count() == 4000
 
 
+def test_many_batches_of_the_feed_start_no_process_each(spark, tmp_path):
+    started = lambda: int(next(line for line in open("/proc/stat") if line.startswith("processes")).split()[1])
+    feed = spark.range(3000).selectExpr("'2026' event_timestamp", "'Home' category", "1.0D price", "'u' user_id", "id batch_id")
+    before = started()
+    found = feed_csv_roundtrip(spark, feed, f"{tmp_path}/feed")
+    assert started() - before < 3000
+    assert found.select("batch_id").distinct().count() == found.count() == 3000
+    assert len(list(tmp_path.glob("feed/batch_id=*/*.csv"))) == 3000
+
+
+def test_a_whole_feed_is_stored_as_its_batches_are(spark, tmp_path):
+    rows = [("", None, float("nan"), 'q"uote', 1), (None, None, -0.0, None, 2), ("a,b", "line\nbreak\r\n", 5e-324, "Ünï ✓", 3),
+            (" lead", "trail ", float("-inf"), "#c", -4), ("#c", "null", 1e300, 'é,"' * 30_000, None)]
+    feed = spark.createDataFrame(rows, FEED_WITH_BATCH_SCHEMA)
+    write_feed(feed, f"{tmp_path}/single")
+    write_whole_feed(feed, f"{tmp_path}/whole")
+    stored = lambda name: {p.parent.name: p.read_bytes() for p in tmp_path.glob(f"{name}/*/*.csv")}
+    assert len(stored("whole")) == 5 and stored("whole") == stored("single")
+    write_whole_feed(feed.where("batch_id = 3"), f"{tmp_path}/whole")  # replaces that batch
+    found = read_feed(spark, f"{tmp_path}/whole").collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, rows))
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["single", "whole"]
+
+
 def test_compaction_splits_a_large_file(spark, tmp_path):
     spark.range(400_000).withColumn("x", F.rand(1)).coalesce(1).write.parquet(f"{tmp_path}/one")
     result = compact_table(spark, f"{tmp_path}/one", f"{tmp_path}/many", target_bytes=1 << 20)
