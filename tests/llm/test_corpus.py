@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from cartwheel.llm import archives, contamination, jaccard, licenses, neighbours, packing, quality, repeats, token_counts, toxicity
 from cartwheel.llm.graphs import components
-from cartwheel.llm.queries import tokenizer
+from cartwheel.llm.queries import read, tokenizer
 from cartwheel.llm.words import ALPHANUMERIC, word_blocks
 
 DOCS = "doc_id long, text string, n_words string, id string, path string"  # the last three clash with names that operators use
@@ -397,6 +397,20 @@ def test_toxicity(spark):
     assert len({r["score"] for r in toxicity.score_toxicity(docs, unlearned).collect()}) == 1
 
 
+def test_long_texts_reach_python_in_small_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    session.range(0, 400, 1, 1).select("id", F.repeat(F.lit("word "), 20_000).alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [len(batch)], "bytes": [batch.nbytes]})
+
+    found = read(session, str(tmp_path), "documents").mapInArrow(sizes, "rows long, bytes long").toPandas()
+    assert found["rows"].sum() == 400
+    assert found["bytes"].max() < 5 << 20
+
+
 def test_maximal_segments():
     rng = np.random.default_rng(8)
     for _ in range(200):
